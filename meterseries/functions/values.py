@@ -62,7 +62,14 @@ def bad_reason(c: Column | str) -> Column:
 
 
 def _jvm_text(x: float) -> str:
-    """Shortest round-trip digits of ``x``, laid out as the JVM prints doubles."""
+    """Shortest round-trip digits of ``x``, laid out as the JVM prints doubles.
+
+    ``repr`` of a Python float is the shortest digit string that reads back
+    as the same double; this only moves the decimal point and exponent.
+    Self-contained (no module globals) so it ships to executors by value.
+    """
+    import math
+
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
@@ -70,7 +77,13 @@ def _jvm_text(x: float) -> str:
     if x == 0.0:
         return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
     sign = "-" if x < 0 else ""
-    digits, exponent = _shortest_digits(abs(x))
+    r = repr(abs(x))
+    mant, _, e = r.partition("e")
+    whole, _, frac = mant.partition(".")
+    all_digits = whole + frac
+    stripped = all_digits.lstrip("0")
+    exponent = (int(e) if e else 0) + len(whole) - 1 - (len(all_digits) - len(stripped))
+    digits = stripped.rstrip("0") or "0"
     if 1e-3 <= abs(x) < 1e7:
         point = exponent + 1
         if point <= 0:
@@ -80,37 +93,19 @@ def _jvm_text(x: float) -> str:
         else:
             text = digits[:point] + "." + digits[point:]
         return sign + text
-    frac = digits[1:] or "0"
-    return f"{sign}{digits[0]}.{frac}E{exponent}"
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exponent}"
 
 
-def _shortest_digits(ax: float) -> tuple[str, int]:
-    """Significant digits and decimal exponent of the shortest repr of ``ax``.
+def _format_udf():
+    fmt = _jvm_text
 
-    ``repr`` of a Python float is the shortest digit string that reads back
-    as the same double.
-    """
-    r = repr(ax)
-    if "e" in r:
-        m, e = r.split("e")
-        exp = int(e)
-    else:
-        m, exp = r, 0
-    if "." in m:
-        whole, frac = m.split(".")
-    else:
-        whole, frac = m, ""
-    digits = (whole + frac).lstrip("0")
-    # exponent of the first significant digit
-    lead_zeros = len(whole + frac) - len((whole + frac).lstrip("0"))
-    exp = exp + len(whole) - 1 - lead_zeros
-    digits = digits.rstrip("0") or "0"
-    return digits, exp
-
-
-@F.pandas_udf(T.StringType())
-def _format_batch(xs: pd.Series) -> pd.Series:
-    return xs.map(_jvm_text)
+    def format_batch(xs: pd.Series) -> pd.Series:
+        return xs.map(fmt)
+
+    # Defined in a closure so that the function and its helper are pickled by value.
+    format_batch.__module__ = "__main__"
+    fmt.__module__ = "__main__"
+    return F.pandas_udf(format_batch, T.StringType())
 
 
 def format_value(c: Column | str, exact: bool = True) -> Column:
@@ -124,4 +119,4 @@ def format_value(c: Column | str, exact: bool = True) -> Column:
     c = _col(c).cast("double")
     if not exact:
         return c.cast("string")
-    return F.when(c.isNotNull(), _format_batch(c))
+    return F.when(c.isNotNull(), _format_udf()(c))

@@ -366,10 +366,10 @@ def series_titles(latest: DataFrame, rooms: DataFrame) -> DataFrame:
 # Rewriting documents
 
 
-def result_descriptor(title: Column, table: Column, total: Column) -> Column:
+def result_descriptor(title: Column, tag_id: Column, table: Column, total: Column) -> Column:
     """The output descriptor of a stored result, shaped like every other output."""
     return F.struct(
-        F.struct(title.alias("title"), F.lit(None).cast("string").alias("tag_id"),
+        F.struct(title.alias("title"), tag_id.alias("tag_id"),
                  F.struct(F.lit("fetch_more").alias("type"), total.cast("string").alias("total"),
                           F.lit(None).cast("string").alias("range_from"),
                           F.lit(None).cast("string").alias("range_to")).alias("fetch_strategy")).alias("chart"),
@@ -387,7 +387,7 @@ def set_outputs(latest: DataFrame, updates: DataFrame) -> DataFrame:
     grouped into one map per flow and joined to the documents by
     ``context_id``; each body map is then rewritten in place with
     ``transform_values``.  The new descriptor keeps the old first output's
-    chart title.
+    chart title and tag.
     """
     per_flow = updates.groupBy("context_id").agg(
         F.map_from_entries(F.collect_list(F.struct(
@@ -397,7 +397,8 @@ def set_outputs(latest: DataFrame, updates: DataFrame) -> DataFrame:
     def rewrite(kind: str) -> Column:
         def one(k: Column, v: Column) -> Column:
             u = F.try_element_at(F.col("_u"), k)
-            new = F.array(result_descriptor(F.get(v["outputs"], 0)["chart"]["title"], u["table_name"], u["total"]))
+            old = F.get(v["outputs"], 0)["chart"]
+            new = F.array(result_descriptor(old["title"], old["tag_id"], u["table_name"], u["total"]))
             return F.when(u.isNotNull(), v.withField("outputs", new)).otherwise(v)
         return F.transform_values(F.col("flow.body")[kind], one)
 

@@ -41,11 +41,11 @@ def heavy_meters(readings: DataFrame, share: float = 0.01) -> DataFrame:
     tolerance an approximate answer would be held to.
     """
     per_meter = readings.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    total = per_meter.agg(F.sum("_n").alias("_N")).withColumn("_k", F.lit(1))
+    total = per_meter.agg(F.sum("_n").alias("_total")).withColumn("_k", F.lit(1))
     return (per_meter.join(F.broadcast(total), "_k")
-            .where(F.col("_n") >= F.lit(share) * F.col("_N"))
+            .where(F.col("_n") >= F.lit(share) * F.col("_total"))
             .select("entity_id", F.col("_n").cast("double").alias("n_approx"),
-                    (F.col("_n") / F.col("_N")).alias("share")))
+                    (F.col("_n") / F.col("_total")).alias("share")))
 
 
 def robust_anomalies(current: DataFrame, k: float = 10.0) -> DataFrame:
