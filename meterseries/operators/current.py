@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 
 from meterseries.functions.values import is_good, parse_value
 
-# Tie-breaks for readings: latest last_update, then largest value text, timestamp, entity_id.
-READING_ORDER = (
-    F.col("last_update").desc_nulls_last(),
-    F.col("value").desc_nulls_last(),
-    F.col("timestamp").desc_nulls_last(),
-    F.col("entity_id").desc_nulls_last(),
-)
+def reading_order() -> tuple[Column, ...]:
+    """Tie-breaks for readings: latest last_update, then largest value text, timestamp, entity_id."""
+    return (F.col("last_update").desc_nulls_last(), F.col("value").desc_nulls_last(),
+            F.col("timestamp").desc_nulls_last(), F.col("entity_id").desc_nulls_last())
 
-# Tie-breaks for daily rows: latest last_update, then largest id.
-DAY_ORDER = (
-    F.col("last_update").desc_nulls_last(),
-    F.col("id").desc_nulls_last(),
-)
+
+def day_order() -> tuple[Column, ...]:
+    """Tie-breaks for daily rows: latest last_update, then largest id."""
+    return F.col("last_update").desc_nulls_last(), F.col("id").desc_nulls_last()
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: tuple[Column, ...]) -> DataFrame:
@@ -41,7 +37,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: tuple[Column, ...]) ->
 
 def current_readings_all(readings: DataFrame) -> DataFrame:
     """One current row per reading id, good or bad, with ``good`` and parsed ``value_num``."""
-    cur = latest_per_key(readings, ["id"], READING_ORDER)
+    cur = latest_per_key(readings, ["id"], reading_order())
     return cur.withColumn("good", is_good("value")).withColumn("value_num", parse_value("value"))
 
 
@@ -56,7 +52,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
 
 def current_day_values_all(day_values: DataFrame) -> DataFrame:
     """One current row per (entity_id, timestamp), good or bad, with ``good`` and ``value_num``."""
-    cur = latest_per_key(day_values, ["entity_id", "timestamp"], DAY_ORDER)
+    cur = latest_per_key(day_values, ["entity_id", "timestamp"], day_order())
     return cur.withColumn("good", is_good("value")).withColumn("value_num", parse_value("value"))
 
 
@@ -64,3 +60,30 @@ def current_day_values(day_values: DataFrame) -> DataFrame:
     """Current daily rows with a good value: ``entity_id, timestamp, id, value (double), last_update``."""
     cur = current_day_values_all(day_values).where("good")
     return cur.select("entity_id", "timestamp", "id", F.col("value_num").alias("value"), "last_update")
+
+
+# Reference SQL (DuckDB dialect) for the same rules, used to check the DataFrame plans.
+GOOD_SQL = r"regexp_full_match(trim(value), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+
+# Current readings with a good value, as CTE ``cur_good(id, entity_id, value, timestamp, last_update)``.
+CURRENT_READINGS_SQL = r"""
+cur_all AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_update DESC NULLS LAST,
+             value DESC NULLS LAST, "timestamp" DESC NULLS LAST, entity_id DESC NULLS LAST) AS rn
+    FROM readings) WHERE rn = 1
+), cur_good AS (
+  SELECT id, entity_id, CAST(trim(value) AS DOUBLE) AS value, "timestamp", last_update
+  FROM cur_all WHERE """ + GOOD_SQL + r"""
+)"""
+
+# Current daily rows, all and good only, as CTEs ``day_all`` (with ``value_num``) and ``day_good``.
+CURRENT_DAY_VALUES_SQL = r"""
+day_all AS (
+  SELECT *, CASE WHEN """ + GOOD_SQL + r""" THEN CAST(trim(value) AS DOUBLE) END AS value_num FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, "timestamp"
+             ORDER BY last_update DESC NULLS LAST, id DESC NULLS LAST) AS rn
+    FROM day_values) WHERE rn = 1
+), day_good AS (
+  SELECT entity_id, "timestamp", id, value_num AS value, last_update FROM day_all WHERE value_num IS NOT NULL
+)"""

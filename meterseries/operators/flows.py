@@ -51,7 +51,21 @@ SECRET_FLOW_DDL = (f"context struct<body:struct<source:map<string,{SECRET_NODE_D
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-OUTPUT_TYPE = T._parse_datatype_string(OUTPUT_DDL)
+_STR = T.StringType()
+
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
+
+
+# The output descriptor type, field for field the same as OUTPUT_DDL.
+OUTPUT_TYPE = _struct(
+    chart=_struct(title=_STR, tag_id=_STR,
+                  fetch_strategy=_struct(type=_STR, total=_STR, range_from=_STR, range_to=_STR)),
+    database=_struct(type=_STR, params=_struct(ip=_STR, port=_STR, dbname=_STR, table=_STR,
+                                               where=_struct(entity_id=_STR, start=_STR, end=_STR))),
+)
+VIEW_TYPE = _struct(id=_STR, type=_STR, upstream=T.ArrayType(_STR))
 
 
 def as_long(c: Column) -> Column:
@@ -256,7 +270,7 @@ def dangling_predecessors(latest: DataFrame) -> DataFrame:
 def view_mismatch(latest: DataFrame) -> DataFrame:
     """Nodes whose predecessor set differs from their drawn upstream set."""
     empty = F.array().cast("array<string>")
-    view = F.coalesce(F.col("flow.header.view"), F.array().cast(T.ArrayType(T._parse_datatype_string(VIEW_DDL))))
+    view = F.coalesce(F.col("flow.header.view"), F.array().cast(T.ArrayType(VIEW_TYPE)))
     ids = F.array_distinct(F.concat(all_node_ids(F.col("flow")), F.transform(view, lambda v: v["id"])))
     per_doc = latest.select("context_id", "flow", F.explode(ids).alias("node_id"))
     pre = F.coalesce(lookup_node(F.col("flow"), F.col("node_id"))["pre"], empty)

@@ -7,11 +7,108 @@ from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_month
 from meterseries.operators import quality, rollups, stats
-from meterseries.operators.current import current_day_values_all, current_readings
+from meterseries.operators.current import (CURRENT_DAY_VALUES_SQL, CURRENT_READINGS_SQL, GOOD_SQL,
+                                          current_day_values_all, current_readings)
 from meterseries.sources.tables import read_day_values, read_rooms, read_saved_series, scan_readings
 from meterseries.workspace import new_location
 
 
+# Reference SQL (DuckDB dialect) for the jobs below, used to check the DataFrame plans.
+_WITH_CURRENT = "WITH " + CURRENT_READINGS_SQL
+_LOCAL_DAY = '("timestamp" - ("timestamp" + 28800000) % 86400000)'
+
+DAILY_FROM_FEED_SQL = _WITH_CURRENT + f"""
+SELECT min(id) AS id, entity_id, {_LOCAL_DAY} AS "timestamp", sum(value) AS value, count(*) AS n_readings
+FROM cur_good GROUP BY entity_id, {_LOCAL_DAY}"""
+
+HOURLY_ENERGY_SQL = _WITH_CURRENT + """
+SELECT entity_id, "timestamp" // 3600000 * 3600000 AS hour_start, sum(value) AS value, count(*) AS n,
+       min(value) AS min_value, max(value) AS max_value
+FROM cur_good GROUP BY ALL"""
+
+MONTHLY_ENERGY_SQL = _WITH_CURRENT + """
+SELECT entity_id, strftime(epoch_ms("timestamp" + 28800000), '%Y-%m') AS month, sum(value) AS value, count(*) AS n
+FROM cur_good GROUP BY ALL"""
+
+LOAD_PROFILE_SQL = _WITH_CURRENT + """
+SELECT entity_id, CAST((("timestamp" + 28800000) // 3600000) % 24 AS INTEGER) AS hour_of_day,
+       count(*) AS n, avg(value) AS mean_value
+FROM cur_good GROUP BY ALL"""
+
+COVERAGE_SQL = _WITH_CURRENT + """
+, per AS (
+  SELECT entity_id, count(*) AS n, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+         count(DISTINCT ("timestamp" + 28800000) // 86400000) AS n_days
+  FROM cur_good GROUP BY entity_id
+)
+SELECT r.room_id, coalesce(p.n, 0) AS n, p.first_ts, p.last_ts, coalesce(p.n_days, 0) AS n_days
+FROM rooms r LEFT JOIN per p ON p.entity_id = r.room_id"""
+
+RECONCILE_SQL = _WITH_CURRENT + ", " + CURRENT_DAY_VALUES_SQL + f"""
+, feed AS (SELECT entity_id, {_LOCAL_DAY} AS "timestamp", sum(value) AS feed_value FROM cur_good GROUP BY ALL)
+SELECT coalesce(f.entity_id, d.entity_id) AS entity_id, coalesce(f."timestamp", d."timestamp") AS "timestamp",
+       f.feed_value, d.value_num AS day_value, d.value_num - f.feed_value AS diff
+FROM feed f FULL JOIN day_all d ON f.entity_id = d.entity_id AND d."timestamp" = f."timestamp"
+"""
+
+QUARANTINE_SQL = f"""
+SELECT id, entity_id, value, "timestamp",
+       CASE WHEN value IS NULL THEN 'null' WHEN trim(value) = '' THEN 'empty' ELSE 'not_a_number' END AS reason
+FROM readings WHERE value IS NULL OR NOT {GOOD_SQL}"""
+
+VALUE_PARSE_TABLE_SQL = f"""
+SELECT value, count(*) AS n, CASE WHEN {GOOD_SQL} THEN CAST(trim(value) AS DOUBLE) END AS parsed
+FROM readings GROUP BY value"""
+
+UNKNOWN_METERS_SQL = """
+SELECT entity_id, count(*) AS n_rows, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM readings WHERE entity_id NOT IN (SELECT room_id FROM rooms) GROUP BY entity_id"""
+
+ID_SUGGESTIONS_SQL = """
+WITH un AS (
+  SELECT entity_id, count(*) AS n_rows FROM readings
+  WHERE entity_id NOT IN (SELECT room_id FROM rooms) GROUP BY entity_id
+)
+SELECT u.entity_id,
+       coalesce((SELECT min(room_id) FROM rooms WHERE room_id = trim(u.entity_id)),
+                CASE WHEN regexp_full_match(trim(u.entity_id), '[0-9]+') THEN
+                  (SELECT min(room_id) FROM rooms WHERE regexp_full_match(room_id, '[0-9]+')
+                     AND TRY_CAST(room_id AS HUGEINT) = TRY_CAST(trim(u.entity_id) AS HUGEINT)) END) AS candidate_room_id,
+       u.n_rows
+FROM un u"""
+
+LATENESS_SQL = """
+WITH d AS (SELECT entity_id, epoch_ms(last_update) - "timestamp" AS delay FROM readings)
+SELECT entity_id, count(*) AS n_rows, count(*) FILTER (WHERE delay > 3600000) AS n_late,
+       max(delay) AS max_delay_ms, count(*) FILTER (WHERE delay > 3600000) / count(*) AS share_late
+FROM d GROUP BY entity_id"""
+
+REPEATED_IDS_SQL = """
+SELECT id, count(*) AS n_rows,
+       count(DISTINCT {'e': entity_id, 'v': value, 't': "timestamp", 'l': last_update, 's': timestamp_str}) AS n_distinct,
+       min(last_update) AS first_update, max(last_update) AS last_update,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1 AS value_changed
+FROM readings GROUP BY id HAVING count(*) > 1"""
+
+STORED_TABLES_SUMMARY_SQL = f"""
+SELECT table_name, count(*) AS n_rows, max(pos) AS max_pos,
+       CASE WHEN max(pos) >= 1 THEN max(pos) - count(DISTINCT pos) FILTER (WHERE pos >= 1) ELSE 0 END AS missing_pos,
+       count(*) FILTER (WHERE value IS NULL OR NOT {GOOD_SQL}) AS n_bad,
+       sum(CAST(trim(value) AS DOUBLE)) FILTER (WHERE {GOOD_SQL}) AS total
+FROM saved_series GROUP BY table_name"""
+
+HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT entity_id, count(*) AS n FROM readings GROUP BY entity_id), t AS (SELECT sum(n) AS total FROM c)
+SELECT entity_id, CAST(n AS DOUBLE) AS n_approx, n / total AS share FROM c, t WHERE n >= 0.01 * total"""
+
+ANOMALIES_SQL = _WITH_CURRENT + """
+, med AS (SELECT entity_id, median(value) AS med FROM cur_good GROUP BY entity_id)
+, dev AS (SELECT g.*, m.med, abs(g.value - m.med) AS ad FROM cur_good g JOIN med m USING (entity_id))
+, mad AS (SELECT entity_id, median(ad) AS mad FROM dev GROUP BY entity_id)
+SELECT id, entity_id, "timestamp", value, (value - med) / mad AS score
+FROM dev JOIN mad USING (entity_id) WHERE mad > 0 AND ad > 10 * mad"""
+
+
 def _current(spark: SparkSession, root: str) -> DataFrame:
     return current_readings(scan_readings(spark, root))
 

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_day_number
-from meterseries.operators.current import current_readings_all
+from meterseries.operators.current import CURRENT_READINGS_SQL, current_readings_all
 from meterseries.sources.tables import READINGS, scan_readings
 from meterseries.workspace import new_location
 
 RAW_COLUMNS = [f.name for f in READINGS.fields]
+
+# Reference SQL (DuckDB dialect): the clean table equals the current good rows, whatever the batches.
+CLEAN_FEED_SQL = "WITH " + CURRENT_READINGS_SQL + " SELECT * FROM cur_good"
 CLEAN_COLUMNS = ["id", "entity_id", "value", "timestamp", "last_update"]
 
 

@@ -17,10 +17,10 @@ from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_ra
                                          set_outputs, KINDS)
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
+from meterseries.plans.series_jobs import series_order
 from meterseries.sources.store import read_store, store_series
 
 ARITHMETIC = {"operator/add": "add", "operator/minus": "minus"}
-SERIES_ORDER = ("timestamp", "id", F.col("value").asc_nulls_first())
 
 
 def operand_specs(latest: DataFrame, node_types: tuple[str, ...] = tuple(ARITHMETIC)) -> DataFrame:
@@ -53,7 +53,7 @@ def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataF
         cond = (rows["entity_id"] == s["_e"]) & time_range(s["start_ms"], s["end_ms"], "left")
         part = rows.join(s, cond, "inner").select(*keys, "id", "timestamp", "value")
         sliced = part if sliced is None else sliced.unionByName(part)
-    numbered = with_position(sliced, by=keys, order_by=SERIES_ORDER).select(*keys, "pos", "value")
+    numbered = with_position(sliced, by=keys, order_by=series_order()).select(*keys, "pos", "value")
     from_store = (specs.where(~F.col("has_where")).select(*keys, "table_name")
                   .join(stored.select("table_name", "pos", "value"), "table_name", "inner")
                   .select(*keys, "pos", "value"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterseries.operators.arithmetic import align_by_position, series_add, series_minus, time_aligned_add
-from meterseries.operators.current import current_day_values
+from meterseries.operators.current import CURRENT_DAY_VALUES_SQL, current_day_values
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import (filter_entity, filter_time_range, project_column,
                                           read_literal_slices, select_rooms)
@@ -27,15 +27,106 @@ FEBRUARY_END_MS = 1740758400000
 # The three central-plant meters combined by the flagship sum, in operand order.
 PLANT_ROOMS = ("0001", "0002", "0003")
 
-# Numbering order of a series: time, then row id, then value text (NULL first) for corrections.
-SERIES_ORDER = ("timestamp", "id", F.col("value").asc_nulls_first())
+# Reference SQL (DuckDB dialect) for the jobs below, used to check the DataFrame plans.
+_GOOD = r"regexp_full_match(trim(value), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+_PARSED = f"CASE WHEN {_GOOD} THEN CAST(trim(value) AS DOUBLE) END"
+
+_PLANT_OPERANDS_SQL = f"""
+WITH specs(operand, entity_id) AS (VALUES (0, '0001'), (1, '0002'), (2, '0003')),
+idx AS (
+  SELECT operand, {_PARSED} AS v,
+         row_number() OVER (PARTITION BY operand ORDER BY "timestamp", id, value NULLS FIRST) AS pos
+  FROM readings JOIN specs USING (entity_id)
+  WHERE "timestamp" >= 1735660800000 AND "timestamp" < 1738339200000
+)"""
+
+PLANT_SUM_SQL = _PLANT_OPERANDS_SQL + """
+SELECT pos, CASE WHEN count(v) = 3 THEN list_reduce(list(v ORDER BY operand), lambda a, b: a + b) END AS value
+FROM idx GROUP BY pos HAVING count(*) = 3"""
+
+PLANT_DIFFERENCE_SQL = _PLANT_OPERANDS_SQL + """
+SELECT pos, CASE WHEN count(v) = 3 THEN list_reduce(list(v ORDER BY operand), lambda a, b: a - b) END AS value
+FROM idx GROUP BY pos HAVING count(*) = 3"""
+
+PLANT_SUM_PREVIEW_SQL = PLANT_SUM_SQL + " ORDER BY pos LIMIT 50"
+
+PAIRED_PLANT_METERS_SQL = """
+WITH idx AS (
+  SELECT entity_id, value, row_number() OVER (PARTITION BY entity_id ORDER BY "timestamp", id, value NULLS FIRST) AS pos
+  FROM readings WHERE entity_id IN ('0002', '0003')
+    AND "timestamp" >= 1735660800000 AND "timestamp" < 1738339200000
+)
+SELECT l.pos, l.value AS left_value, r.value AS right_value
+FROM idx l JOIN idx r ON l.pos = r.pos AND l.entity_id = '0002' AND r.entity_id = '0003'"""
+
+JANUARY_SLICES_SQL = """
+WITH specs AS (
+  SELECT 0 AS operand, '0001' AS entity_id
+  UNION ALL SELECT 1, (SELECT min(entity_id) FROM readings WHERE length(entity_id) = 13)
+  UNION ALL SELECT 2, '0001'
+)
+SELECT s.operand, r.id, r.value, r."timestamp" FROM readings r JOIN specs s ON r.entity_id = s.entity_id
+WHERE r."timestamp" >= 1735660800000 AND r."timestamp" < 1738339200000"""
+
+POSITIONS_BY_ENTITY_SQL = """
+SELECT entity_id, row_number() OVER (PARTITION BY entity_id ORDER BY "timestamp", id, value NULLS FIRST) AS pos,
+       id, "timestamp", value
+FROM readings"""
+
+JANUARY_COUNTS_SQL = """
+SELECT entity_id, count(*) AS n FROM readings
+WHERE "timestamp" >= 1735660800000 AND "timestamp" < 1738339200000 GROUP BY entity_id"""
+
+DAILY_EXTENTS_SQL = """
+SELECT entity_id, count(*) AS total, min("timestamp") AS range_from, max("timestamp") AS range_to
+FROM day_values GROUP BY entity_id"""
+
+DAILY_IN_ORDER_SQL = """
+SELECT entity_id, "timestamp", id, value, last_update FROM day_values ORDER BY entity_id, "timestamp", id"""
+
+PLANT_INTAKE_READINGS_SQL = "SELECT * FROM readings WHERE entity_id IN ('0001', '0002')"
+
+FEBRUARY_READINGS_SQL = 'SELECT * FROM readings WHERE "timestamp" >= 1738339200000 AND "timestamp" < 1740758400000'
+
+VALUE_TEXTS_SQL = "SELECT id, value FROM readings"
+
+ALL_READINGS_SQL = "SELECT * FROM readings"
+
+PLANT_BUILDING_READINGS_SQL = """
+SELECT r.id, r.entity_id, r.value, r."timestamp", m.floor_id, m.room_name
+FROM readings r JOIN rooms m ON r.entity_id = m.room_id
+WHERE m.build_id = (SELECT build_id FROM rooms WHERE room_id = '0001')"""
+
+BUILDING_POSITION_SUMS_SQL = f"""
+WITH ops AS (
+  SELECT build_id, room_id, row_number() OVER (PARTITION BY build_id ORDER BY room_id) - 1 AS operand,
+         count(*) OVER (PARTITION BY build_id) AS n
+  FROM rooms
+), idx AS (
+  SELECT o.build_id, o.operand, o.n, {_PARSED} AS v,
+         row_number() OVER (PARTITION BY o.build_id, o.operand ORDER BY d."timestamp", d.id, d.value NULLS FIRST) AS pos
+  FROM day_values d JOIN ops o ON d.entity_id = o.room_id
+)
+SELECT build_id, pos,
+       CASE WHEN count(v) = count(*) THEN list_reduce(list(v ORDER BY operand), lambda a, b: a + b) END AS value
+FROM idx GROUP BY build_id, pos, n HAVING count(*) = n"""
+
+PLANT_SUM_BY_DAY_SQL = "WITH " + CURRENT_DAY_VALUES_SQL + """
+, ops(operand, entity_id) AS (VALUES (0, '0001'), (1, '0002'), (2, '0003'))
+SELECT "timestamp", list_reduce(list(value ORDER BY operand), lambda a, b: a + b) AS value
+FROM day_good JOIN ops USING (entity_id) GROUP BY "timestamp" HAVING count(*) = 3"""
+
+
+def series_order() -> tuple:
+    """Numbering order of a series: time, then row id, then value text (NULL first) for corrections."""
+    return "timestamp", "id", F.col("value").asc_nulls_first()
 
 
 def numbered_operands(readings: DataFrame, specs: list[tuple[str, int, int]]) -> DataFrame:
     """``operand, pos, value`` for a literal list of ``(entity_id, start_ms, end_ms)`` specs."""
     sliced = read_literal_slices(readings, specs)
     return with_position(sliced.select("operand", "id", "timestamp", "value"),
-                         by=("operand",), order_by=SERIES_ORDER).select("operand", "pos", "value")
+                         by=("operand",), order_by=series_order()).select("operand", "pos", "value")
 
 
 def _plant_specs() -> list[tuple[str, int, int]]:
@@ -83,7 +174,7 @@ def january_slices(spark: SparkSession, root: str) -> DataFrame:
 def positions_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Every reading numbered 1..n within its meter in time order: ``entity_id, pos, id, timestamp, value``."""
     readings = scan_readings(spark, root).select("entity_id", "id", "timestamp", "value")
-    return with_position(readings, by=("entity_id",), order_by=SERIES_ORDER) \
+    return with_position(readings, by=("entity_id",), order_by=series_order()) \
         .select("entity_id", "pos", "id", "timestamp", "value")
 
 
@@ -143,7 +234,7 @@ def building_position_sums(spark: SparkSession, root: str) -> DataFrame:
     n = rooms.groupBy("build_id").agg(F.count(F.lit(1)).alias("n"))
     daily = read_day_values(spark, root).select("entity_id", "id", "timestamp", "value")
     indexed = with_position(daily.join(operands, "entity_id", "inner"),
-                            by=("build_id", "operand"), order_by=SERIES_ORDER)
+                            by=("build_id", "operand"), order_by=series_order())
     return series_add(indexed.select("build_id", "operand", "pos", "value"), n, by=("build_id",))
 
 

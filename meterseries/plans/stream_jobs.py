@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.functions.values import is_good, parse_value
+from meterseries.operators.current import CURRENT_READINGS_SQL
 from meterseries.operators.runs import failed_runs_hourly
 from meterseries.sources.tables import table_path
 from meterseries.streaming import feeds
@@ -18,6 +19,38 @@ from meterseries.workspace import new_location
 
 CLEAN = ["id", "entity_id", "value", "timestamp", "last_update"]
 
+# Reference SQL (DuckDB dialect) for the final tables the streams converge to.
+UPSERTED_FEED_SQL = "WITH " + CURRENT_READINGS_SQL + " SELECT * FROM cur_good"
+
+STREAMED_HOURLY_SQL = "WITH " + CURRENT_READINGS_SQL + """
+SELECT entity_id, "timestamp" // 3600000 * 3600000 AS hour_start, sum(value) AS value, count(*) AS n
+FROM cur_good GROUP BY ALL"""
+
+STREAMED_LAST_VALUES_SQL = "WITH " + CURRENT_READINGS_SQL + """
+SELECT entity_id, id, "timestamp", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY "timestamp" DESC, id DESC) AS rn FROM cur_good)
+WHERE rn = 1"""
+
+DEDUPLICATED_FEED_SQL = "SELECT DISTINCT * FROM readings"
+
+_RUNS = "WITH s AS (SELECT * REPLACE (upper(trim(status)) AS status) FROM node_runs)"
+
+RUN_STATUSES_SQL = _RUNS + """
+SELECT run_id, context_id, node_id, node_type, status, start_at, end_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY status IN ('SUCCESS', 'FAILED') DESC,
+                               reported_at DESC NULLS LAST, (status = 'FAILED') DESC) AS rn FROM s)
+WHERE rn = 1"""
+
+FAILURES_PER_HOUR_SQL = _RUNS + """
+, last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY reported_at DESC NULLS LAST) AS rn
+    FROM s WHERE status = 'FAILED') WHERE rn = 1
+)
+SELECT node_type, date_trunc('hour', strptime(end_at, '%Y-%m-%d %H:%M:%S')) AS hour_start,
+       count(DISTINCT run_id) AS n_failed
+FROM last GROUP BY ALL"""
+
 
 def _current(spark: SparkSession, root: str, out: str) -> DataFrame:
     return feeds.stream_current_readings(spark, table_path(root, "readings"), f"{out}/changelog", f"{out}/checkpoint")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterseries.functions.clock import hour_start
-from meterseries.operators.current import READING_ORDER, latest_per_key
+from meterseries.operators.current import latest_per_key, reading_order
 from meterseries.operators.runs import report_order, with_status
 from meterseries.sources.tables import NODE_RUNS, READINGS
 
@@ -98,8 +98,8 @@ def stream_current_readings(spark: SparkSession, source: str, table: str, checkp
     or bad; callers parse and filter.
     """
     stream = file_stream(spark, source, READINGS, max_files_per_trigger)
-    changelog_stream(stream, ["id"], READING_ORDER, table, checkpoint)
-    return current_from_changelog(spark, table, ["id"], READING_ORDER, READINGS)
+    changelog_stream(stream, ["id"], reading_order(), table, checkpoint)
+    return current_from_changelog(spark, table, ["id"], reading_order(), READINGS)
 
 
 def stream_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -136,24 +136,22 @@ def last_value_per_meter(current: DataFrame) -> DataFrame:
 # --- the node-run log -------------------------------------------------------------------
 
 
-RUN_ORDER = report_order()
-
-
 def stream_run_status(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert run reports by run_id; return each run's chosen report (status normalised)."""
     stream = file_stream(spark, source, NODE_RUNS, max_files_per_trigger)
-    changelog_stream(stream, ["run_id"], RUN_ORDER, table, checkpoint, prepare=with_status)
-    return current_from_changelog(spark, table, ["run_id"], RUN_ORDER, NODE_RUNS)
+    changelog_stream(stream, ["run_id"], report_order(), table, checkpoint, prepare=with_status)
+    return current_from_changelog(spark, table, ["run_id"], report_order(), NODE_RUNS)
 
 
-FAILED_ORDER = (F.col("reported_at").desc_nulls_last(),)
+def _latest_report() -> tuple[Column, ...]:
+    return (F.col("reported_at").desc_nulls_last(),)
 
 
 def stream_failed_runs(spark: SparkSession, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each failed run's latest FAILED report from the log stream; return them."""
     stream = file_stream(spark, source, NODE_RUNS, max_files_per_trigger)
-    changelog_stream(stream, ["run_id"], FAILED_ORDER, table, checkpoint,
+    changelog_stream(stream, ["run_id"], _latest_report(), table, checkpoint,
                      prepare=lambda b: with_status(b).where(F.col("status") == "FAILED"))
-    return current_from_changelog(spark, table, ["run_id"], FAILED_ORDER, NODE_RUNS)
+    return current_from_changelog(spark, table, ["run_id"], _latest_report(), NODE_RUNS)
