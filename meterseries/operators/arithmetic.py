@@ -32,7 +32,7 @@ def _numeric(df: DataFrame, column: str, on_bad: str) -> Column:
     return F.col(column).cast("double")
 
 
-def fold_series(indexed: DataFrame, n_operands: int | DataFrame, op: str = "add",
+def fold_series(indexed: DataFrame, n_operands: int | DataFrame, op: str | None = "add",
                 by: Sequence[str] = (), on_bad: str = "null", value: str = "value") -> DataFrame:
     """Fold N positional series into one: ``by..., pos, value`` (double).
 
@@ -41,10 +41,14 @@ def fold_series(indexed: DataFrame, n_operands: int | DataFrame, op: str = "add"
     is the number of operands, taken from the specs and never from the rows
     found: an int, or a table ``by..., n`` when groups differ.  A position
     is kept only when all N operands have it.  ``op`` is ``add`` or
-    ``minus`` (first operand minus the others, in operand order).
+    ``minus`` (first operand minus the others, in operand order); with
+    ``op=None`` the ``n_operands`` table carries an ``op`` column per group,
+    so groups with different operations fold in one aggregation.
     """
-    if op not in OPS:
+    if op is not None and op not in OPS:
         raise ValueError(f"op must be one of {sorted(OPS)}, not {op!r}")
+    if op is None and isinstance(n_operands, int):
+        raise ValueError("op=None needs an n_operands table with an op column")
     v = _numeric(indexed, value, on_bad)
     grouped = indexed.groupBy(*by, "pos").agg(
         F.count(F.lit(1)).alias("_k"),
@@ -52,11 +56,18 @@ def fold_series(indexed: DataFrame, n_operands: int | DataFrame, op: str = "add"
     if isinstance(n_operands, int):
         kept = grouped.where(F.col("_k") == F.lit(n_operands))
     else:
-        kept = grouped.join(n_operands.select(*by, F.col("n").alias("_n")), list(by), "inner") \
+        extra = [F.col("op").alias("_op")] if op is None else []
+        kept = grouped.join(n_operands.select(*by, F.col("n").alias("_n"), *extra), list(by), "inner") \
             .where(F.col("_k") == F.col("_n"))
     xs = F.col("_xs")
+
+    def step(acc: Column, x: Column) -> Column:
+        if op is not None:
+            return OPS[op](acc, x["v"])
+        return F.when(F.col("_op") == "minus", acc - x["v"]).otherwise(acc + x["v"])
+
     folded = F.aggregate(F.slice(xs, 2, F.greatest(F.size(xs) - 1, F.lit(0))),
-                         F.get(xs, 0)["v"].cast("double"), lambda acc, x: OPS[op](acc, x["v"]))
+                         F.get(xs, 0)["v"].cast("double"), step)
     return kept.select(*by, F.col("pos").cast("long").alias("pos"), folded.alias("value"))
 
 

@@ -120,7 +120,7 @@ def daily_from_feed(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or new_location(spark, "daily_rollup")
     daily = rollups.daily_rollup(_current(spark, root)).withColumn("month", local_month("timestamp"))
-    daily.write.mode("errorifexists").partitionBy("month").parquet(out)
+    daily.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(out)
     return spark.read.parquet(out).select("id", "entity_id", "timestamp", "value", "n_readings")
 
 

@@ -1,11 +1,13 @@
 """Land the meter feed as a clean table, and merge later batches into it.
 
-A landed table is two Parquet folders under one location:
+A landed table is one Parquet dataset with two parts:
 
-* ``clean``: one row per reading id whose current value is good, with the
-  parsed ``value`` and the original ``value_text`` (kept so that later
-  merges can apply the same tie-breaks), partitioned by local day;
-* ``quarantine``: the current rows of ids whose value is bad.
+* ``kind=clean``: one row per reading id whose current value is good, with
+  the parsed ``value`` and the original ``value_text`` (kept so that later
+  merges can apply the same tie-breaks);
+* ``kind=quarantine``: the current rows of ids whose value is bad;
+
+both partitioned by local day and written in one pass.
 
 A merge unions the landed rows with a new batch and picks the current row
 per id again.  The rule is a maximum under a fixed order, so the result does
@@ -32,29 +34,41 @@ CLEAN_COLUMNS = ["id", "entity_id", "value", "timestamp", "last_update"]
 
 
 def land(current_all: DataFrame, out: str) -> None:
-    """Write current rows (from :func:`current_readings_all`) as ``clean`` and ``quarantine``."""
-    d = current_all.withColumn("local_day", F.date_from_unix_date(local_day_number("timestamp").cast("int")))
-    (d.where("good")
-     .select("id", "entity_id", F.col("value_num").alias("value"), F.col("value").alias("value_text"),
-             "timestamp", "last_update", "timestamp_str", "local_day")
-     .write.mode("errorifexists").partitionBy("local_day").parquet(f"{out}/clean"))
-    d.where(~F.col("good")).select(*RAW_COLUMNS).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    """Write current rows (from :func:`current_readings_all`) in one pass, split into ``kind`` and local day.
+
+    ``kind=clean`` holds ids whose current value is good, ``kind=quarantine``
+    the others.  A rebalance before the write lets adaptive execution split a
+    large day over several tasks and merge small days, so files stay near the
+    advisory size whatever the skew.
+    """
+    d = current_all.select(
+        "id", "entity_id", F.col("value_num").alias("value"), F.col("value").alias("value_text"),
+        "timestamp", "last_update", "timestamp_str",
+        F.when(F.col("good"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.date_from_unix_date(local_day_number("timestamp").cast("int")).alias("local_day"))
+    (d.hint("rebalance", "kind", "local_day")
+     .write.mode("errorifexists").partitionBy("kind", "local_day").parquet(out))
+
+
+def _landed(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out)
 
 
 def read_clean(spark: SparkSession, out: str) -> DataFrame:
     """The clean table: ``id, entity_id, value (double), timestamp, last_update``."""
-    return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
+    return _landed(spark, out).where(F.col("kind") == "clean").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(READINGS).parquet(f"{out}/quarantine")
+    """Current rows whose value is bad, in the raw feed's shape."""
+    return _landed(spark, out).where(F.col("kind") == "quarantine").select(
+        "id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
 
 
 def landed_rows(spark: SparkSession, out: str) -> DataFrame:
     """All current rows of a landed table in the raw feed's shape (text values)."""
-    clean = spark.read.parquet(f"{out}/clean").select(
+    return _landed(spark, out).select(
         "id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
-    return clean.unionByName(read_quarantine(spark, out))
 
 
 def ingest(readings: DataFrame, out: str) -> DataFrame:

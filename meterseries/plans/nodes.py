@@ -19,6 +19,7 @@ from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
 from meterseries.sources.store import read_store, store_series
+from meterseries.workspace import checkpoint_root
 
 ARITHMETIC = {"operator/add": "add", "operator/minus": "minus"}
 
@@ -60,6 +61,28 @@ def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataF
     return numbered.unionByName(from_store)
 
 
+def _materialized(specs: DataFrame) -> DataFrame:
+    """Write a small document-derived table once to the shared checkpoint folder.
+
+    Every branch of a node job (slices per table, stored operands, operand
+    counts, rewritten documents) reads it, so the documents are parsed once
+    instead of once per branch.
+    """
+    checkpoint_root(specs.sparkSession)
+    return specs.checkpoint(eager=True)
+
+
+def fold_nodes(specs: DataFrame, tables: dict[str, DataFrame], stored: DataFrame,
+               op: str | None = None) -> DataFrame:
+    """Fold every node's operands in one aggregation: ``context_id, node_id, pos, value``."""
+    values = operand_values(specs, tables, stored)
+    by = ("context_id", "node_id")
+    n = specs.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.when(F.col("node_type") == "operator/minus", "minus").otherwise("add")).alias("op"))
+    return fold_series(values, n, op, by=by)
+
+
 def run_arithmetic_nodes(latest: DataFrame, tables: dict[str, DataFrame], stored: DataFrame,
                          node_types: tuple[str, ...] = tuple(ARITHMETIC), op: str | None = None) -> DataFrame:
     """Positional results of every add/minus node: ``context_id, node_id, pos, value``.
@@ -68,30 +91,15 @@ def run_arithmetic_nodes(latest: DataFrame, tables: dict[str, DataFrame], stored
     decides.  A node's operand count comes from its descriptors, so an empty
     operand empties its result.
     """
-    specs = operand_specs(latest, node_types)
-    values = operand_values(specs, tables, stored)
-    by = ("context_id", "node_id")
-    n = specs.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    kinds = specs.select(*by, "node_type").distinct()
-    out = None
-    for node_type, fold_op in ARITHMETIC.items():
-        if node_type not in node_types:
-            continue
-        chosen = kinds.where(F.col("node_type") == node_type).select(*by)
-        vals = values.join(chosen, list(by), "left_semi")
-        part = fold_series(vals, n.join(chosen, list(by), "left_semi"), op or fold_op, by=by)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return fold_nodes(_materialized(operand_specs(latest, node_types)), tables, stored, op)
 
 
 def run_one_node(flow_docs: DataFrame, context_id: str, node_id: str, tables: dict[str, DataFrame],
                  stored: DataFrame, op: str) -> DataFrame:
     """``pos, value`` of one node of one flow's latest valid version, folded with ``op``."""
     latest = latest_flows(flow_docs.where(F.col("context_id") == F.lit(context_id)))
-    specs = operand_specs(latest).where(F.col("node_id") == F.lit(node_id))
-    values = operand_values(specs, tables, stored)
-    n = specs.groupBy("context_id", "node_id").agg(F.count(F.lit(1)).alias("n"))
-    return fold_series(values, n, op, by=("context_id", "node_id")).select("pos", "value")
+    specs = _materialized(operand_specs(latest).where(F.col("node_id") == F.lit(node_id)))
+    return fold_nodes(specs, tables, stored, op).select("pos", "value")
 
 
 def by_day_rows(flow_docs: DataFrame, context_id: str, node_id: str, day_values: DataFrame) -> DataFrame:
@@ -163,7 +171,7 @@ def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataF
     table and its row count, and written as JSON text under ``docs_root``
     without credentials.  Returns ``context_id, node_id, table_name, total``.
     """
-    latest = latest_flows(flow_docs)
+    latest = _materialized(latest_flows(flow_docs))
     nodes = (flow_nodes_raw(latest).where((F.col("kind") == "operator") & F.col("node.type").isin(list(ARITHMETIC)))
              .select("context_id", "node_id",
                      F.concat(F.lit("r_"), F.substring(F.sha2(F.concat_ws("/", F.lit(run_tag), "context_id", "node_id"),

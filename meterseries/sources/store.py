@@ -27,12 +27,14 @@ def new_table_name(prefix: str = "") -> str:
 def store_series(series: DataFrame, store_root: str, table_column: str = "table_name") -> None:
     """Append series ``table_name, pos, value`` to the store, one partition per table name.
 
-    Double values are stored as the JVM prints them; text is stored as is.
+    Double values are stored as the JVM's own cast prints them (text that
+    reads back as the same double); text is stored as is.
     """
     value = F.col("value")
     if not isinstance(series.schema["value"].dataType, T.StringType):
-        value = format_value("value")
+        value = format_value("value", exact=False)
     (series.select(F.col(table_column).alias("table_name"), F.col("pos").cast("long"), value.alias("value"))
+     .hint("rebalance", "table_name")
      .write.mode("append").partitionBy("table_name").parquet(store_root))
 
 
