@@ -66,19 +66,20 @@ def late_readings(readings: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
 def duplicate_versions(readings: DataFrame) -> DataFrame:
     """Reading ids seen more than once: rows, distinct versions, update span, whether the value changed.
 
-    Distinct whole rows are counted with NULLs equal to each other (a struct
-    of all columns); a NULL value text counts as a value of its own.
+    Rows are first collapsed to distinct whole rows with their copy count
+    (a hash aggregation, NULLs equal to each other), then aggregated per id.
+    Both steps combine map-side, and no distinct aggregate multiplies the
+    rows.  A NULL value text counts as a value of its own.
     """
-    whole_row = F.struct(*[F.col(c) for c in readings.columns])
-    per_id = readings.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(whole_row).alias("n_distinct"),
+    versions = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = versions.groupBy("id").agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
         F.min("last_update").alias("first_update"), F.max("last_update").alias("last_update"),
-        F.count_distinct("value").alias("_texts"),
-        F.max(F.col("value").isNull().cast("int")).alias("_null_text"))
-    changed = (F.col("_texts") + F.col("_null_text")) > 1
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.count("value").alias("_texts"))
+    changed = (F.col("_lo") != F.col("_hi")) | ((F.col("_texts") > 0) & (F.col("_texts") < F.col("n_distinct")))
     return per_id.where(F.col("n_rows") > 1).select(
-        "id", "n_rows", "n_distinct", "first_update", "last_update", changed.alias("value_changed"))
+        "id", F.col("n_rows").cast("long"), "n_distinct", "first_update", "last_update",
+        F.coalesce(changed, F.lit(False)).alias("value_changed"))
 
 
 def format_values(saved_series: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ so a hot meter does not grow it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_day_start
@@ -48,16 +48,43 @@ def heavy_meters(readings: DataFrame, share: float = 0.01) -> DataFrame:
                     (F.col("_n") / F.col("_total")).alias("share")))
 
 
+def exact_median(df: DataFrame, by: list[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Exact median of ``value`` per ``by`` group (mean of the two middle values for even counts).
+
+    No task ever holds a whole group.  Rows are range-partitioned on
+    ``(by..., value)``, whose sampled boundaries split a hot group by value;
+    each partition counts its rows per group, a running sum over those
+    counts (one row per partition and group) gives every partition's rank
+    offset, and rows are ranked within their partition.  The median is the
+    mean of the rows at the two middle ranks.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.select(*by, F.col(value).alias("_v"))
+              .repartitionByRange(n_parts, *[F.col(c) for c in by], F.col("_v"))
+              .withColumn("_pid", F.spark_partition_id()))
+    counts = ranged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_c").over(Window.partitionBy(*by)).alias("_n"))
+    local = Window.partitionBy(*by, "_pid").orderBy("_v")
+    ranked = (ranged.withColumn("_r", F.row_number().over(local)).join(offsets, [*by, "_pid"])
+              .withColumn("_rank", F.col("_off") + F.col("_r")))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.ceil((F.col("_n") + 1) / 2)
+    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return middle.groupBy(*by).agg(F.avg("_v").alias("median"))
+
+
 def robust_anomalies(current: DataFrame, k: float = 10.0) -> DataFrame:
     """Readings more than ``k`` median absolute deviations from their meter's median.
 
-    Medians are exact (``median``: mean of the two middle values for even n).
-    Both are per-meter aggregations; the per-meter table is joined back to
-    the readings.
+    Medians are exact (mean of the two middle values for even n) and
+    computed by :func:`exact_median`, so a meter holding a large share of
+    the feed is ranked across many tasks.
     """
-    med = current.groupBy("entity_id").agg(F.median("value").alias("med"))
+    med = exact_median(current, ["entity_id"], "value").withColumnRenamed("median", "med")
     dev = current.join(med, "entity_id").withColumn("_ad", F.abs(F.col("value") - F.col("med")))
-    mad = dev.groupBy("entity_id").agg(F.median("_ad").alias("mad"))
+    mad = exact_median(dev, ["entity_id"], "_ad").withColumnRenamed("median", "mad")
     return (dev.join(mad, "entity_id").where((F.col("mad") > 0) & (F.col("_ad") > k * F.col("mad")))
             .select("id", "entity_id", "timestamp", "value",
                     ((F.col("value") - F.col("med")) / F.col("mad")).alias("score")))

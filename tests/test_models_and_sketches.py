@@ -73,3 +73,18 @@ def test_heavy_meters_threshold(spark, data_dir):
             assert abs(heavy[r.entity_id].n_approx - r["count"]) <= 0.001 * total
         elif r["count"] < 0.009 * total:
             assert r.entity_id not in heavy
+
+
+def test_exact_median_splits_hot_groups(spark):
+    import random
+    from meterseries.operators.stats import exact_median
+
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3001)] + [("hot", 7.0)] * 500
+    rows += [("even", 1.0), ("even", 4.0), ("one", 2.5)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v", partitions=7).collect()}
+    for key in ("hot", "even", "one"):
+        vs = sorted(v for k, v in rows if k == key)
+        n = len(vs)
+        assert got[key] == (vs[(n - 1) // 2] + vs[n // 2]) / 2
