@@ -17,6 +17,99 @@ from meterseries.sources.tables import (read_day_values, read_flow_docs, read_ro
 from meterseries.workspace import new_location
 
 
+# Reference SQL (DuckDB dialect) for the jobs below, used to check the DataFrame plans.
+_PARSED_DOCS_SQL = """
+parsed AS (
+  SELECT context_id, "lock", fetched_at, doc,
+         coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT'
+                       AND json_type(doc, '$.context') = 'OBJECT' END, false) AS valid
+  FROM flow_docs
+)"""
+_LATEST_SQL = "WITH " + _PARSED_DOCS_SQL + """
+, latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY context_id ORDER BY "lock" DESC) AS rn FROM parsed WHERE valid)
+  WHERE rn = 1
+), nodes AS (
+  SELECT context_id, kind, node_id, json_extract(doc, '$.context.body.' || kind || '."' || node_id || '"') AS node, doc
+  FROM (SELECT context_id, kind, doc,
+               unnest(coalesce(json_keys(doc, '$.context.body.' || kind), [])) AS node_id
+        FROM latest, (VALUES ('source'), ('operator'), ('sink')) AS k(kind))
+), keys AS (SELECT DISTINCT context_id, node_id FROM nodes)"""
+
+FETCHED_DOCUMENTS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+SELECT context_id, "lock", fetched_at, valid,
+       CASE WHEN valid THEN json_extract_string(doc, '$.context.header.flow_id') END AS flow_id,
+       CASE WHEN valid THEN CAST(len(coalesce(json_keys(doc, '$.context.body.operator'), [])) AS INTEGER) END AS n_operators,
+       CASE WHEN valid THEN CAST(len(coalesce(json_keys(doc, '$.context.body.source'), [])) AS INTEGER) END AS n_sources,
+       CASE WHEN valid THEN CAST(len(coalesce(json_keys(doc, '$.context.body.sink'), [])) AS INTEGER) END AS n_sinks
+FROM parsed"""
+
+DOCUMENT_VERSIONS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+SELECT context_id, count(*) AS n_fetches, count(DISTINCT "lock") AS n_versions,
+       count(*) FILTER (WHERE NOT valid) AS n_malformed, max("lock") AS max_lock,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM parsed GROUP BY context_id"""
+
+OUTPUTS_TABLE_SQL = _LATEST_SQL + """
+, outs AS (
+  SELECT context_id, node_id, i AS out_index, json_extract(node, '$.outputs[' || i || ']') AS o
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS i FROM nodes)
+)
+SELECT context_id, node_id, CAST(out_index AS INTEGER) AS out_index,
+       json_extract_string(o, '$.database.type') AS db_type,
+       json_extract_string(o, '$.database.params.dbname') AS dbname,
+       json_extract_string(o, '$.database.params.table') AS table_name,
+       json_extract_string(o, '$.database.params.where.entity_id') AS entity_id,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.start') AS BIGINT) AS start_ms,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.end') AS BIGINT) AS end_ms,
+       json_extract_string(o, '$.chart.title') AS title,
+       TRY_CAST(json_extract_string(o, '$.chart.fetch_strategy.total') AS BIGINT) AS total
+FROM outs"""
+
+EDGES_TABLE_SQL = _LATEST_SQL + """
+, e AS (
+  SELECT context_id, node_id AS to_id, i AS pre_index, json_extract_string(node, '$.pre[' || i || ']') AS from_id
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.pre'), 0) AS BIGINT))) AS i FROM nodes)
+)
+SELECT e.context_id, e.to_id, CAST(e.pre_index AS INTEGER) AS pre_index, e.from_id, k.node_id IS NOT NULL AS known
+FROM e LEFT JOIN keys k ON k.context_id = e.context_id AND k.node_id = e.from_id"""
+
+DANGLING_LINKS_SQL = "SELECT DISTINCT context_id, to_id AS node_id, from_id AS pre_id FROM (" + EDGES_TABLE_SQL + \
+    ") WHERE NOT known"
+
+STORED_CREDENTIALS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+, nodes AS (
+  SELECT context_id, json_extract(doc, '$.context.body.' || kind || '."' || node_id || '"') AS node
+  FROM (SELECT context_id, kind, doc, unnest(coalesce(json_keys(doc, '$.context.body.' || kind), [])) AS node_id
+        FROM parsed, (VALUES ('source'), ('operator'), ('sink')) AS k(kind) WHERE valid)
+), outs AS (
+  SELECT context_id, json_extract(node, '$.outputs[' || i || '].database.params') AS p
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS i FROM nodes)
+)
+SELECT json_extract_string(p, '$.user') AS "user", json_extract_string(p, '$.ip') AS host,
+       count(*) AS n_descriptors, count(DISTINCT context_id) AS n_contexts
+FROM outs WHERE coalesce(length(json_extract_string(p, '$.passwd')), 0) > 0 GROUP BY ALL"""
+
+ROOMS_IN_FLOWS_SQL = _LATEST_SQL + """
+, src AS (SELECT context_id, node_id, json_extract_string(node, '$.entity.id') AS room_id FROM nodes WHERE kind = 'source')
+SELECT s.room_id, count(DISTINCT s.context_id) AS n_flows, count(DISTINCT (s.context_id, s.node_id)) AS n_nodes,
+       any_value(r.build_id) AS build_id, any_value(r.project_id) AS project_id
+FROM src s LEFT JOIN rooms r ON r.room_id = s.room_id WHERE s.room_id IS NOT NULL GROUP BY s.room_id"""
+
+TABLE_READERS_SQL = _LATEST_SQL + """
+, pre AS (
+  SELECT context_id, node_id, json_extract_string(node, '$.pre[' || i || ']') AS pre_id
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.pre'), 0) AS BIGINT))) AS i FROM nodes)
+), reads AS (
+  SELECT p.context_id, p.node_id, json_extract_string(q.node, '$.outputs[' || j || '].database.params.table') AS t
+  FROM pre p JOIN (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS j
+                   FROM nodes) q ON q.context_id = p.context_id AND q.node_id = p.pre_id
+)
+SELECT t AS table_name, count(DISTINCT context_id) AS n_flows, count(DISTINCT (context_id, node_id)) AS n_nodes
+FROM reads WHERE t IS NOT NULL GROUP BY t"""
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return FL.latest_flows(read_flow_docs(spark, root))
 
@@ -106,7 +199,8 @@ def stored_operands(spark: SparkSession, root: str) -> DataFrame:
 
 def total_checks(spark: SparkSession, root: str) -> DataFrame:
     """Recorded totals of stored-result descriptors against the stored tables' row counts."""
-    outs = FL.stored_outputs(_latest(spark, root)).where(F.col("doc_total").isNotNull())
+    outs = FL.stored_outputs(_latest(spark, root)).where(F.col("doc_total").isNotNull() &
+                                                         F.col("table_name").isNotNull())
     st = _stored_stats(read_saved_series(spark, root)).select("table_name", F.col("n_rows").alias("_n"))
     n = F.coalesce("_n", F.lit(0))
     return (outs.join(st, "table_name", "left")
@@ -231,7 +325,11 @@ def plant_building_rooms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Publish the stored result behind the first sink whose source table exists; return what was written."""
+    """Publish the stored result behind the first sink whose source table exists; return what was written.
+
+    The sink's document, with the predecessor's descriptor republished as
+    the sink's output, is written beside the target as ``<target>_flow``.
+    """
     docs = read_flow_docs(spark, root)
     saved = read_saved_series(spark, root)
     latest = FL.latest_flows(docs)
@@ -241,7 +339,12 @@ def first_sink(spark: SparkSession, root: str, target: str | None = None) -> Dat
     row = have.select("context_id", "node_id").orderBy("context_id", "node_id").first()
     if row is None:
         return spark.createDataFrame([], "pos long, value double")
-    return nodes.publish(docs, row["context_id"], row["node_id"], saved, target or new_location(spark, "sink"))
+    target = target or new_location(spark, "sink")
+    written = nodes.publish(docs, row["context_id"], row["node_id"], saved, target)
+    flow = nodes.republished_flow(docs, row["context_id"], row["node_id"])
+    flow.select(F.to_json(F.struct("context_id", F.col("flow").alias("context"))).alias("value")) \
+        .write.mode("overwrite").text(f"{target}_flow")
+    return written
 
 
 def all_node_results(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,12 @@ def daily_forecast(spark: SparkSession, root: str) -> DataFrame:
     return seasonal_forecast(current_day_values(read_day_values(spark, root)))
 
 
+def daily_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out mean absolute error of the daily forecast and of the same-weekday baseline."""
+    cur = current_day_values(read_day_values(spark, root))
+    return forecast_errors(cur, seasonal_forecast(cur))
+
+
 def run_features(runs: DataFrame, latest: DataFrame) -> DataFrame:
     """One row per finished run: node type, input count, recorded input rows, duration in seconds."""
     fin = with_status(runs).where(F.col("status").isin("SUCCESS", "FAILED"))

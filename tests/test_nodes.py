@@ -154,3 +154,7 @@ def test_sink_replaces_its_target(spark, data_dir, scratch):
     first = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
     again = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
     assert first == again > 0
+    doc = json.loads(spark.read.text(f"{scratch}/t_flow").first().value)
+    sinks = doc["context"]["body"]["sink"]
+    assert any(len(node.get("outputs") or []) == 1 for node in sinks.values())
+    assert "passwd" not in json.dumps(doc) and '"ip"' not in json.dumps(doc)

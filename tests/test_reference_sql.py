@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from frames import diff_frames
-from meterseries.plans import daily_jobs, feed_jobs, ingest, run_jobs, series_jobs, stream_jobs
+from meterseries.plans import daily_jobs, feed_jobs, flow_jobs, ingest, run_jobs, series_jobs, stream_jobs
 
 TABLES = ["readings", "day_values", "rooms", "flow_docs", "node_runs", "saved_series"]
 
@@ -62,6 +62,14 @@ CASES = [
     (stream_jobs.deduplicated_feed, stream_jobs.DEDUPLICATED_FEED_SQL),
     (stream_jobs.run_statuses, stream_jobs.RUN_STATUSES_SQL),
     (stream_jobs.failures_per_hour, stream_jobs.FAILURES_PER_HOUR_SQL),
+    (flow_jobs.fetched_documents, flow_jobs.FETCHED_DOCUMENTS_SQL),
+    (flow_jobs.document_versions, flow_jobs.DOCUMENT_VERSIONS_SQL),
+    (flow_jobs.outputs_table, flow_jobs.OUTPUTS_TABLE_SQL),
+    (flow_jobs.edges_table, flow_jobs.EDGES_TABLE_SQL),
+    (flow_jobs.dangling_links, flow_jobs.DANGLING_LINKS_SQL),
+    (flow_jobs.stored_credentials, flow_jobs.STORED_CREDENTIALS_SQL),
+    (flow_jobs.rooms_in_flows, flow_jobs.ROOMS_IN_FLOWS_SQL),
+    (flow_jobs.table_readers, flow_jobs.TABLE_READERS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
