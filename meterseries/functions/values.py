@@ -10,8 +10,10 @@ they stay inside whole-stage code generation.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,10 +68,7 @@ def _jvm_text(x: float) -> str:
 
     ``repr`` of a Python float is the shortest digit string that reads back
     as the same double; this only moves the decimal point and exponent.
-    Self-contained (no module globals) so it ships to executors by value.
     """
-    import math
-
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
@@ -96,16 +95,14 @@ def _jvm_text(x: float) -> str:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exponent}"
 
 
-def _format_udf():
-    fmt = _jvm_text
+def _format_batch(xs: pd.Series) -> pd.Series:
+    return xs.map(_jvm_text)
 
-    def format_batch(xs: pd.Series) -> pd.Series:
-        return xs.map(fmt)
 
-    # Defined in a closure so that the function and its helper are pickled by value.
-    format_batch.__module__ = "__main__"
-    fmt.__module__ = "__main__"
-    return F.pandas_udf(format_batch, T.StringType())
+def _format_udf():
+    # Ship this module's helpers to executors by value, so they need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return F.pandas_udf(_format_batch, T.StringType())
 
 
 def format_value(c: Column | str, exact: bool = True) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_month
 from meterseries.operators import quality, rollups, stats

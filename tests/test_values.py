@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from meterseries.functions.values import bad_reason, format_value, is_good, parse_value
 
@@ -30,22 +30,34 @@ def test_parse_and_reasons(spark):
 
 
 def jvm_layout(x: float) -> str:
-    """Independent rule: shortest round-trip digits, plain in [1e-3, 1e7), else d.dddE<exp>."""
+    """Independent rule: shortest round-trip digits, plain in [1e-3, 1e7), else d.dddE<exp>.
+
+    For each digit count the two neighbouring decimals are tried, so the
+    shortest string is found even where plain rounding does not read back.
+    """
     if x == 0:
         return "-0.0" if math.copysign(1, x) < 0 else "0.0"
+    exact = Decimal(abs(x))
     digits, exp = None, None
     for k in range(1, 18):
-        text = f"{abs(x):.{k - 1}e}"
-        if float(text) == abs(x):
-            m, e = text.split("e")
-            digits, exp = m.replace(".", "").rstrip("0") or "0", int(e)
+        e = exact.adjusted()
+        unit = Decimal(1).scaleb(e - k + 1)
+        found = [c for c in (exact.quantize(unit, ROUND_FLOOR), exact.quantize(unit, ROUND_CEILING))
+                 if float(c) == abs(x)]
+        if found:
+            best = min(found, key=lambda c: abs(c - exact))
+            sign_, ds, ex = best.as_tuple()
+            text = "".join(map(str, ds)).rstrip("0") or "0"
+            digits, exp = text, ex + len(ds) - 1
             break
     sign = "-" if x < 0 else ""
     if 1e-3 <= abs(x) < 1e7:
-        s = f"{abs(x):.{max(0, len(digits) - exp - 1)}f}"
-        if "." not in s:
-            s += ".0"
-        return sign + s
+        if exp >= 0:
+            whole = (digits + "0" * (exp + 1))[:exp + 1]
+            frac = digits[exp + 1:] or "0"
+        else:
+            whole, frac = "0", "0" * (-exp - 1) + digits
+        return f"{sign}{whole}.{frac}"
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp}"
 
 
@@ -63,3 +75,8 @@ def test_format_matches_independent_rule_and_round_trips(spark, xs):
     for r in rows:
         assert r.t == jvm_layout(r.x)
         assert float(r.t) == r.x
+
+
+def test_power_of_two_tie_is_shortest(spark):
+    df = spark.createDataFrame([(2.0 ** -24,)], "x double")
+    assert df.select(format_value("x")).first()[0] == "5.960464477539063E-8"
