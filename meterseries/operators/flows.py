@@ -450,3 +450,16 @@ def public_flow(flow: Column) -> Column:
 def node_count(flow: Column) -> Column:
     """Total number of nodes over the three body maps."""
     return sum((F.coalesce(F.size(flow["body"][k]), F.lit(0)) for k in KINDS), F.lit(0)).cast("int")
+
+
+def write_flows(latest: DataFrame, path: str) -> None:
+    """Write each flow as one JSON document under a new folder ``path``, without hosts or credentials.
+
+    The document keeps ``context_id`` and ``context.{lock, header, body}``;
+    the write fails if ``path`` exists, so a job never writes over its input.
+    """
+    doc = F.to_json(F.struct(F.col("context_id"), F.struct(
+        F.col("lock").alias("lock"), F.col("flow.header").alias("header"),
+        F.col("flow.body").alias("body")).alias("context")))
+    (latest.select("context_id", "lock", public_flow(F.col("flow")).alias("flow"))
+     .select(doc.alias("value")).write.mode("errorifexists").text(path))

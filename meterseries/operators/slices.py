@@ -118,3 +118,15 @@ def select_rooms(readings: DataFrame, rooms: DataFrame, build_id: str) -> DataFr
         F.col("room_id").alias("entity_id"), "floor_id", "room_name")
     return readings.join(chosen, "entity_id", "inner").select(
         "id", "entity_id", "value", "timestamp", "floor_id", "room_name")
+
+
+def by_day(daily: DataFrame, entities: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """The daily filter: each chosen entity's daily rows strictly inside ``(start_ms, end_ms)``, in time order.
+
+    ``entities`` holds ``entity_id`` (and optionally ``name``); both bounds
+    are exclusive.  Rows are tagged ``tag_id = 'by_day'`` and come ordered by
+    entity, time and id.  The daily table is not aggregated.
+    """
+    chosen = entities.select("entity_id").distinct()
+    rows = daily.where(time_range(start_ms, end_ms, "neither")).join(chosen, "entity_id", "left_semi")
+    return rows.withColumn("tag_id", F.lit("by_day")).orderBy("entity_id", "timestamp", "id")

@@ -220,12 +220,7 @@ def saved_documents(spark: SparkSession, root: str, out: str | None = None) -> D
     Returns ``context_id, flow_id, lock, n_nodes, has_secret`` from the written text.
     """
     out = out or new_location(spark, "flows")
-    latest = _latest(spark, root)
-    doc = F.to_json(F.struct(F.col("context_id"), F.struct(
-        F.col("lock").alias("lock"), F.col("flow.header").alias("header"),
-        F.col("flow.body").alias("body")).alias("context")))
-    (latest.select(FL.public_flow(F.col("flow")).alias("flow"), "context_id", "lock")
-     .select(doc.alias("value")).write.mode("errorifexists").text(out))
+    FL.write_flows(_latest(spark, root), out)
     text = spark.read.text(out)
     parsed = text.select(
         F.from_json("value", "context_id string, context struct<lock:long, header:struct<flow_id:string>>")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterseries.functions.values import parse_value
 from meterseries.operators.arithmetic import fold_series
 from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, public_flow,
-                                         set_outputs, KINDS)
+                                         set_outputs, write_flows, KINDS)
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
@@ -183,8 +183,5 @@ def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataF
         .agg(F.count(F.lit(1)).alias("_n"))
     updates = (nodes.join(written, "table_name", "left")
                .select("context_id", "node_id", "table_name", F.coalesce("_n", F.lit(0)).cast("long").alias("total")))
-    docs = set_outputs(latest, updates).select("context_id", "lock", public_flow(F.col("flow")).alias("flow"))
-    docs.select(F.to_json(F.struct(F.struct(F.col("flow.header").alias("header"), F.col("flow.body").alias("body"),
-                                            F.col("lock").alias("lock")).alias("context"))).alias("value")) \
-        .write.mode("errorifexists").text(docs_root)
+    write_flows(set_outputs(latest, updates), docs_root)
     return updates

@@ -129,3 +129,22 @@ def test_fold_equals_python_left_fold(spark, series):
     got = values(series_minus(df, len(series)))
     assert got == expected
     assert values(series_minus(df.repartition(5), len(series))) == expected
+
+
+def test_by_day_excludes_both_bounds_and_orders(spark):
+    from meterseries.operators.slices import by_day
+
+    daily = spark.createDataFrame([(3, "a", "1", 20), (1, "a", "1", 10), (2, "a", "1", 15), (4, "b", "1", 15),
+                                   (5, "c", "1", 15)], "id long, entity_id string, value string, timestamp long")
+    chosen = spark.createDataFrame([("b",), ("a",)], "entity_id string")
+    rows = by_day(daily, chosen, 10, 20).collect()
+    assert [(r.entity_id, r.timestamp, r.tag_id) for r in rows] == [("a", 15, "by_day"), ("b", 15, "by_day")]
+
+
+def test_series_title_joins_names_in_operand_order(spark):
+    from meterseries.operators.summary import series_title
+
+    specs = spark.createDataFrame([("n", 1, "0002"), ("n", 0, "0001"), ("n", 2, "9999")],
+                                  "node string, operand int, entity_id string")
+    names = spark.createDataFrame([("0001", "Main"), ("0002", "Süd")], "entity_id string, name string")
+    assert series_title(specs, names, "-", by=("node",)).first().title == "Main - Süd - 9999"
