@@ -82,33 +82,27 @@ def lineage_rooms(latest: DataFrame) -> DataFrame:
 def node_depth(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Longest chain of links back to a node without links: ``context_id, node_id, depth``.
 
-    Nodes on a cycle, or reached from one, get NULL.  The rest form a DAG
-    closed under predecessors; their depth is relaxed round by round until
-    nothing changes, which takes the longest chain plus one rounds.
+    Depths are assigned in layers: a node gets ``1 + max`` of its linked
+    predecessors' depths once all of them have one.  Nodes on a cycle, or
+    reached from one, never qualify and get NULL.  The number of rounds is
+    the longest chain plus one.
     """
-    nodes = flow_nodes_raw(latest).select("context_id", "node_id").distinct()
-    edges = links(latest)
-    reach = reachability(edges)
-    on_cycle = reach.where(F.col("src") == F.col("dst")).select("context_id", "src")
-    tainted = (reach.join(on_cycle, ["context_id", "src"], "left_semi")
-               .select("context_id", F.col("dst").alias("node_id"))
-               .unionByName(on_cycle.select("context_id", F.col("src").alias("node_id"))).distinct())
-    good = _checkpoint(nodes.join(tainted, ["context_id", "node_id"], "left_anti"))
-    good_edges = _checkpoint(edges.join(good.select("context_id", F.col("node_id").alias("dst")),
-                                        ["context_id", "dst"], "left_semi"))
-    depth = _checkpoint(good.withColumn("depth", F.lit(0)))
+    nodes = _checkpoint(flow_nodes_raw(latest).select("context_id", "node_id").distinct())
+    edges = _checkpoint(links(latest).select("context_id", F.col("src").alias("pre_id"), F.col("dst").alias("node_id")))
+    roots = nodes.join(edges.select("context_id", "node_id").distinct(), ["context_id", "node_id"], "left_anti")
+    depth = _checkpoint(roots.withColumn("depth", F.lit(0)))
     for _ in range(max_rounds):
-        from_pre = (good_edges.join(depth.select("context_id", F.col("node_id").alias("src"), "depth"),
-                                    ["context_id", "src"], "inner")
-                    .groupBy("context_id", F.col("dst").alias("node_id"))
-                    .agg((F.max("depth") + 1).alias("_d")))
-        nxt = _checkpoint(good.join(from_pre, ["context_id", "node_id"], "left")
-                          .select("context_id", "node_id", F.coalesce("_d", F.lit(0)).alias("depth")))
-        changed = nxt.join(depth.withColumnRenamed("depth", "_old"), ["context_id", "node_id"]) \
-            .where(F.col("depth") != F.col("_old"))
-        depth = nxt
-        if changed.isEmpty():
+        waiting = edges.join(depth.select("context_id", "node_id"), ["context_id", "node_id"], "left_anti")
+        known = depth.select("context_id", F.col("node_id").alias("pre_id"), F.col("depth").alias("_d"))
+        ready = (waiting.join(known, ["context_id", "pre_id"], "left")
+                 .groupBy("context_id", "node_id")
+                 .agg(F.count(F.lit(1)).alias("_k"), F.count("_d").alias("_kd"), F.max("_d").alias("_md"))
+                 .where(F.col("_k") == F.col("_kd"))
+                 .select("context_id", "node_id", (F.col("_md") + 1).alias("depth")))
+        ready = _checkpoint(ready)
+        if ready.isEmpty():
             break
+        depth = _checkpoint(depth.unionByName(ready))
     return (nodes.join(depth, ["context_id", "node_id"], "left")
             .select("context_id", "node_id", F.col("depth").cast("int")))
 
