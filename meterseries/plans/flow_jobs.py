@@ -110,6 +110,106 @@ SELECT t AS table_name, count(DISTINCT context_id) AS n_flows, count(DISTINCT (c
 FROM reads WHERE t IS NOT NULL GROUP BY t"""
 
 
+_WALL = "strptime(NULLIF({0}, ''), '%Y-%m-%d %H:%M:%S')"
+
+NODES_TABLE_SQL = _LATEST_SQL + f"""
+, views AS (
+  SELECT context_id, json_extract_string(v, '$.id') AS vid, json_extract_string(v, '$.type') AS vtype
+  FROM (SELECT context_id, unnest(json_extract(doc, '$.context.header.view[*]')) AS v FROM latest)
+)
+SELECT n.context_id, n.kind, n.node_id,
+       coalesce(json_extract_string(n.node, '$.type'),
+                (SELECT min(vtype) FROM views w WHERE w.context_id = n.context_id AND w.vid = n.node_id)) AS node_type,
+       CAST(coalesce(json_array_length(n.node, '$.pre'), 0) AS INTEGER) AS n_pre,
+       json_extract_string(n.node, '$.entity.id') AS entity_id,
+       json_extract_string(n.node, '$.job.status') AS job_status,
+       {_WALL.format("json_extract_string(n.node, '$.job.start_at')")} AS job_start,
+       {_WALL.format("json_extract_string(n.node, '$.job.end_at')")} AS job_end
+FROM nodes n"""
+
+_INPUT_ROWS_SQL = _LATEST_SQL + """
+, pre AS (
+  SELECT context_id, node_id, i AS pre_index, json_extract_string(node, '$.pre[' || i || ']') AS pre_id
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.pre'), 0) AS BIGINT))) AS i
+        FROM nodes WHERE kind = 'operator')
+), pred AS (
+  SELECT context_id, node_id, j AS out_index, json_extract(node, '$.outputs[' || j || ']') AS o
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS j FROM nodes)
+), inp AS (
+  SELECT p.context_id, p.node_id, p.pre_index, p.pre_id, q.out_index, q.o
+  FROM pre p LEFT JOIN pred q ON q.context_id = p.context_id AND q.node_id = p.pre_id
+), numbered AS (
+  SELECT *, CASE WHEN o IS NOT NULL THEN row_number() OVER (PARTITION BY context_id, node_id, o IS NOT NULL
+                                                           ORDER BY pre_index, out_index) - 1 END AS operand
+  FROM inp
+)"""
+
+INPUTS_TABLE_SQL = _INPUT_ROWS_SQL + """
+SELECT context_id, node_id, CAST(pre_index AS INTEGER) AS pre_index, pre_id, CAST(out_index AS INTEGER) AS out_index,
+       CAST(operand AS INTEGER) AS operand, json_extract_string(o, '$.database.params.table') AS table_name,
+       json_extract_string(o, '$.database.params.where.entity_id') AS entity_id,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.start') AS BIGINT) AS start_ms,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.end') AS BIGINT) AS end_ms
+FROM numbered"""
+
+SPECS_TABLE_SQL = _INPUT_ROWS_SQL + """
+SELECT context_id, node_id, CAST(operand AS INTEGER) AS operand,
+       'jdbc:' || json_extract_string(o, '$.database.type') || '://' || json_extract_string(o, '$.database.params.ip')
+         || ':' || json_extract_string(o, '$.database.params.port') || '/'
+         || json_extract_string(o, '$.database.params.dbname') AS url,
+       json_extract_string(o, '$.database.params.table') AS table_name,
+       json_extract_string(o, '$.database.params.where.entity_id') AS entity_id,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.start') AS BIGINT) AS start_ms,
+       TRY_CAST(json_extract_string(o, '$.database.params.where.end') AS BIGINT) AS end_ms
+FROM numbered WHERE o IS NOT NULL"""
+
+RUN_WALL_TIMES_SQL = _LATEST_SQL + f"""
+, j AS (
+  SELECT context_id, {_WALL.format("json_extract_string(node, '$.job.start_at')")} AS s,
+         {_WALL.format("json_extract_string(node, '$.job.end_at')")} AS e
+  FROM nodes
+)
+SELECT context_id, count(*) AS n_jobs, date_diff('second', min(s), max(e)) AS wall_s,
+       sum(date_diff('second', s, e)) AS busy_s, date_diff('second', min(s), max(e)) - sum(date_diff('second', s, e)) AS idle_s
+FROM j WHERE s IS NOT NULL AND e IS NOT NULL GROUP BY context_id"""
+
+REUSED_NODE_IDS_SQL = _LATEST_SQL + """
+SELECT node_id, count(DISTINCT context_id) AS n_flows,
+       coalesce(list_sort(list(DISTINCT json_extract_string(node, '$.type'))
+                          FILTER (WHERE json_extract_string(node, '$.type') IS NOT NULL)), []) AS node_types
+FROM nodes GROUP BY node_id HAVING count(DISTINCT context_id) > 1"""
+
+_STORED_OUTPUTS_SQL = _LATEST_SQL + """
+, outs AS (
+  SELECT context_id, node_id, j AS out_index, json_extract(node, '$.outputs[' || j || ']') AS o
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS j FROM nodes)
+), stored AS (
+  SELECT context_id, node_id, CAST(out_index AS INTEGER) AS out_index,
+         json_extract_string(o, '$.database.params.table') AS table_name,
+         TRY_CAST(json_extract_string(o, '$.chart.fetch_strategy.total') AS BIGINT) AS doc_total
+  FROM outs WHERE json_extract(o, '$.database.params.where') IS NULL
+), st AS (
+  SELECT table_name, count(*) AS n_rows, max(pos) AS max_pos,
+         count(*) FILTER (WHERE value IS NULL OR NOT regexp_full_match(trim(value),
+                          '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) AS n_bad
+  FROM saved_series GROUP BY table_name
+)"""
+
+STORED_OPERANDS_SQL = _STORED_OUTPUTS_SQL + """
+SELECT s.context_id, s.node_id, s.out_index, s.table_name, coalesce(t.n_rows, 0) AS n_rows, t.max_pos,
+       coalesce(t.n_bad, 0) AS n_bad
+FROM stored s LEFT JOIN st t USING (table_name) WHERE s.table_name IS NOT NULL"""
+
+TOTAL_CHECKS_SQL = _STORED_OUTPUTS_SQL + """
+SELECT s.context_id, s.node_id, s.out_index, s.table_name, s.doc_total, coalesce(t.n_rows, 0) AS n_rows,
+       coalesce(t.n_rows, 0) - s.doc_total AS diff, t.n_rows IS NULL AS missing
+FROM stored s LEFT JOIN st t USING (table_name) WHERE s.table_name IS NOT NULL AND s.doc_total IS NOT NULL"""
+
+INGEST_DOCUMENTS_SQL = _LATEST_SQL + """
+SELECT l.context_id, l."lock", l.fetched_at, json_extract_string(l.doc, '$.context.header.flow_id') AS flow_id,
+       (SELECT count(*) FROM keys k WHERE k.context_id = l.context_id) AS n_nodes
+FROM latest l"""
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return FL.latest_flows(read_flow_docs(spark, root))
 

@@ -158,3 +158,25 @@ def test_sink_replaces_its_target(spark, data_dir, scratch):
     sinks = doc["context"]["body"]["sink"]
     assert any(len(node.get("outputs") or []) == 1 for node in sinks.values())
     assert "passwd" not in json.dumps(doc) and '"ip"' not in json.dumps(doc)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_view_mismatch_matches_a_plain_walk(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    expected = set()
+    for cid, ctx in latest_docs(root).items():
+        body = ctx.get("body") or {}
+        maps = [body.get(k) or {} for k in ("source", "operator", "sink")]
+        view = (ctx.get("header") or {}).get("view") or []
+        ids = set().union(*[set(m) for m in maps]) | {v.get("id") for v in view}
+        for i in ids:
+            pre = set(next((m[i].get("pre") or [] for m in maps if i in m), []))
+            up = set()
+            for v in view:
+                if v.get("id") == i:
+                    up |= set(v.get("upstream") or [])
+            if pre != up:
+                expected.add((cid, i, tuple(sorted(pre - up)), tuple(sorted(up - pre))))
+    got = {(r.context_id, r.node_id, tuple(r.only_pre), tuple(r.only_view))
+           for r in flow_jobs.view_differences(spark, root).collect()}
+    assert got == expected

@@ -70,6 +70,14 @@ CASES = [
     (flow_jobs.stored_credentials, flow_jobs.STORED_CREDENTIALS_SQL),
     (flow_jobs.rooms_in_flows, flow_jobs.ROOMS_IN_FLOWS_SQL),
     (flow_jobs.table_readers, flow_jobs.TABLE_READERS_SQL),
+    (flow_jobs.nodes_table, flow_jobs.NODES_TABLE_SQL),
+    (flow_jobs.inputs_table, flow_jobs.INPUTS_TABLE_SQL),
+    (flow_jobs.specs_table, flow_jobs.SPECS_TABLE_SQL),
+    (flow_jobs.run_wall_times, flow_jobs.RUN_WALL_TIMES_SQL),
+    (flow_jobs.reused_node_ids, flow_jobs.REUSED_NODE_IDS_SQL),
+    (flow_jobs.stored_operands, flow_jobs.STORED_OPERANDS_SQL),
+    (flow_jobs.total_checks, flow_jobs.TOTAL_CHECKS_SQL),
+    (flow_jobs.ingest_documents, flow_jobs.INGEST_DOCUMENTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
