@@ -210,6 +210,66 @@ SELECT l.context_id, l."lock", l.fetched_at, json_extract_string(l.doc, '$.conte
        (SELECT count(*) FROM keys k WHERE k.context_id = l.context_id) AS n_nodes
 FROM latest l"""
 
+PLANT_BUILDING_ROOMS_SQL = """
+SELECT room_id AS entity_id, room_name AS name FROM rooms
+WHERE (project_id, build_id) = (SELECT (project_id, build_id) FROM rooms WHERE room_id = '0001')"""
+
+FIRST_BY_DAY_NODE_SQL = _LATEST_SQL + """
+, chosen AS (
+  SELECT context_id, node_id, node FROM nodes
+  WHERE kind = 'operator' AND json_extract_string(node, '$.type') = 'filter/by_day'
+  ORDER BY context_id, node_id LIMIT 1
+), outs AS (
+  SELECT i AS out_index, json_extract(node, '$.outputs[' || i || ']') AS o
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS i FROM chosen)
+)
+SELECT CAST(o.out_index AS INTEGER) AS out_index, json_extract_string(o.o, '$.chart.title') AS title,
+       d.id, d.entity_id, d.value, d."timestamp"
+FROM outs o JOIN day_values d
+  ON d.entity_id = json_extract_string(o.o, '$.database.params.where.entity_id')
+ AND d."timestamp" > TRY_CAST(json_extract_string(o.o, '$.database.params.where.start') AS BIGINT)
+ AND d."timestamp" < TRY_CAST(json_extract_string(o.o, '$.database.params.where.end') AS BIGINT)
+WHERE json_extract(o.o, '$.database.params.where') IS NOT NULL
+ORDER BY out_index, d."timestamp", d.id"""
+
+TITLES_SQL = _INPUT_ROWS_SQL + """
+, ops AS (
+  SELECT context_id, node_id, CASE json_extract_string(node, '$.type') WHEN 'operator/add' THEN ' + ' ELSE ' - ' END AS sym
+  FROM nodes WHERE kind = 'operator' AND json_extract_string(node, '$.type') IN ('operator/add', 'operator/minus')
+), named AS (
+  SELECT n.context_id, n.node_id, n.operand,
+         CASE WHEN json_extract(n.o, '$.database.params.where') IS NOT NULL
+              THEN coalesce(r.room_name, json_extract_string(n.o, '$.database.params.where.entity_id'))
+              ELSE coalesce(json_extract_string(n.o, '$.chart.title'), '?') END AS name
+  FROM numbered n LEFT JOIN rooms r ON r.room_id = json_extract_string(n.o, '$.database.params.where.entity_id')
+  WHERE n.o IS NOT NULL
+)
+SELECT o.context_id, o.node_id,
+       coalesce(CASE WHEN o.sym = ' + '
+                     THEN (SELECT string_agg(name, ' + ' ORDER BY operand) FROM named m
+                           WHERE m.context_id = o.context_id AND m.node_id = o.node_id)
+                     ELSE (SELECT string_agg(name, ' - ' ORDER BY operand) FROM named m
+                           WHERE m.context_id = o.context_id AND m.node_id = o.node_id) END, '') AS title
+FROM ops o"""
+
+OUTPUTS_AFTER_UPDATE_SQL = _LATEST_SQL + """
+SELECT context_id, kind, node_id,
+       CASE WHEN is_op THEN 1 ELSE CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS INTEGER) END AS n_outputs,
+       CASE WHEN is_op THEN 'r_' || node_id ELSE json_extract_string(node, '$.outputs[0].database.params.table') END
+         AS first_table,
+       CASE WHEN is_op THEN CAST(coalesce(json_array_length(node, '$.pre'), 0) AS BIGINT)
+            ELSE TRY_CAST(json_extract_string(node, '$.outputs[0].chart.fetch_strategy.total') AS BIGINT) END
+         AS first_total
+FROM (SELECT *, kind = 'operator' AND coalesce(json_extract_string(node, '$.type') IN ('operator/add', 'operator/minus'),
+                                               false) AS is_op FROM nodes)"""
+
+SAVED_DOCUMENTS_SQL = _LATEST_SQL + """
+SELECT l.context_id, json_extract_string(l.doc, '$.context.header.flow_id') AS flow_id, l."lock",
+       CAST((SELECT count(*) FROM nodes n WHERE n.context_id = l.context_id) AS INTEGER) AS n_nodes,
+       false AS has_secret
+FROM latest l"""
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return FL.latest_flows(read_flow_docs(spark, root))
 

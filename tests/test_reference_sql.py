@@ -78,6 +78,11 @@ CASES = [
     (flow_jobs.stored_operands, flow_jobs.STORED_OPERANDS_SQL),
     (flow_jobs.total_checks, flow_jobs.TOTAL_CHECKS_SQL),
     (flow_jobs.ingest_documents, flow_jobs.INGEST_DOCUMENTS_SQL),
+    (flow_jobs.plant_building_rooms, flow_jobs.PLANT_BUILDING_ROOMS_SQL),
+    (flow_jobs.first_by_day_node, flow_jobs.FIRST_BY_DAY_NODE_SQL),
+    (flow_jobs.titles, flow_jobs.TITLES_SQL),
+    (flow_jobs.outputs_after_update, flow_jobs.OUTPUTS_AFTER_UPDATE_SQL),
+    (flow_jobs.saved_documents, flow_jobs.SAVED_DOCUMENTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
