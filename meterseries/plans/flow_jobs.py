@@ -270,6 +270,62 @@ SELECT l.context_id, json_extract_string(l.doc, '$.context.header.flow_id') AS f
 FROM latest l"""
 
 
+_NODE_VALUES_SQL = _INPUT_ROWS_SQL + """
+, ops AS (
+  SELECT context_id, node_id, CASE json_extract_string(node, '$.type') WHEN 'operator/minus' THEN 'minus' ELSE 'add' END AS op
+  FROM nodes WHERE kind = 'operator' AND json_extract_string(node, '$.type') IN ('operator/add', 'operator/minus')
+), specs AS (
+  SELECT n.context_id, n.node_id, n.operand, json_extract_string(n.o, '$.database.params.table') AS table_name,
+         json_extract(n.o, '$.database.params.where') IS NOT NULL AS has_where,
+         json_extract_string(n.o, '$.database.params.where.entity_id') AS entity_id,
+         TRY_CAST(json_extract_string(n.o, '$.database.params.where.start') AS BIGINT) AS start_ms,
+         TRY_CAST(json_extract_string(n.o, '$.database.params.where.end') AS BIGINT) AS end_ms
+  FROM numbered n JOIN ops USING (context_id, node_id) WHERE n.o IS NOT NULL
+), n_ops AS (SELECT context_id, node_id, count(*) AS n FROM specs GROUP BY ALL
+), src AS (
+  SELECT 'readings' AS t, id, entity_id, value, "timestamp" FROM readings
+  UNION ALL SELECT 'day_values', id, entity_id, value, "timestamp" FROM day_values
+), vals AS (
+  SELECT s.context_id, s.node_id, s.operand, r.value,
+         row_number() OVER (PARTITION BY s.context_id, s.node_id, s.operand
+                            ORDER BY r."timestamp", r.id, r.value NULLS FIRST) AS pos
+  FROM specs s JOIN src r ON r.t = s.table_name AND r.entity_id = s.entity_id
+   AND r."timestamp" >= s.start_ms AND r."timestamp" < s.end_ms
+  WHERE s.has_where
+  UNION ALL
+  SELECT s.context_id, s.node_id, s.operand, v.value, v.pos
+  FROM specs s JOIN saved_series v ON v.table_name = s.table_name WHERE NOT s.has_where
+), parsed_vals AS (
+  SELECT context_id, node_id, operand, pos,
+         CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(trim(value) AS DOUBLE) END AS v
+  FROM vals
+), folded AS (
+  SELECT p.context_id, p.node_id, p.pos, o.op,
+         CASE WHEN count(p.v) = count(*) THEN list_reduce(list(p.v ORDER BY p.operand), lambda a, b: a + b) END AS plus,
+         CASE WHEN count(p.v) = count(*) THEN list_reduce(list(p.v ORDER BY p.operand), lambda a, b: a - b) END AS less
+  FROM parsed_vals p JOIN ops o USING (context_id, node_id) JOIN n_ops c USING (context_id, node_id)
+  GROUP BY p.context_id, p.node_id, p.pos, o.op, c.n HAVING count(*) = c.n
+)"""
+
+ALL_NODE_RESULTS_SQL = _NODE_VALUES_SQL + """
+SELECT context_id, node_id, pos, CASE op WHEN 'minus' THEN less ELSE plus END AS value FROM folded"""
+
+
+def _first_node_result_sql(node_type: str, column: str) -> str:
+    return _NODE_VALUES_SQL + f"""
+, chosen AS (
+  SELECT context_id, node_id FROM nodes
+  WHERE kind = 'operator' AND json_extract_string(node, '$.type') = '{node_type}'
+  ORDER BY context_id, node_id LIMIT 1
+)
+SELECT f.pos, f.{column} AS value FROM folded f JOIN chosen USING (context_id, node_id)"""
+
+
+FIRST_ADD_NODE_SQL = _first_node_result_sql("operator/add", "plus")
+FIRST_MINUS_NODE_SQL = _first_node_result_sql("operator/minus", "less")
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return FL.latest_flows(read_flow_docs(spark, root))
 

@@ -83,6 +83,9 @@ CASES = [
     (flow_jobs.titles, flow_jobs.TITLES_SQL),
     (flow_jobs.outputs_after_update, flow_jobs.OUTPUTS_AFTER_UPDATE_SQL),
     (flow_jobs.saved_documents, flow_jobs.SAVED_DOCUMENTS_SQL),
+    (flow_jobs.all_node_results, flow_jobs.ALL_NODE_RESULTS_SQL),
+    (flow_jobs.first_add_node, flow_jobs.FIRST_ADD_NODE_SQL),
+    (flow_jobs.first_minus_node, flow_jobs.FIRST_MINUS_NODE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
