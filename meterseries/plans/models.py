@@ -92,8 +92,12 @@ def run_features(runs: DataFrame, latest: DataFrame) -> DataFrame:
                     F.col("duration_s").cast("double").alias("duration_s")))
 
 
-def run_duration_model(spark: SparkSession, root: str, test_fraction: float = 0.25, seed: int = 7) -> DataFrame:
-    """Fit a gradient-boosted regression of run duration on node type and inputs; predict held-out runs.
+def run_duration_model(spark: SparkSession, root: str, test_fraction: float = 0.25) -> DataFrame:
+    """Fit a linear regression of run duration on node type and inputs; predict held-out runs.
+
+    Node type is one-hot encoded next to the input count and the recorded
+    input rows.  On the run log a linear fit matched boosted trees on
+    held-out runs and did not overfit small logs, at a fraction of the cost.
 
     Runs are split by a hash of ``run_id`` (stable across reruns).  Returns
     ``run_id, node_type, n_inputs, input_rows, duration_s, predicted_s, split``
@@ -101,7 +105,7 @@ def run_duration_model(spark: SparkSession, root: str, test_fraction: float = 0.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.regression import LinearRegression
 
     feats = run_features(read_node_runs(spark, root), latest_flows(read_flow_docs(spark, root)))
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(1000)) < int(test_fraction * 1000)
@@ -110,8 +114,8 @@ def run_duration_model(spark: SparkSession, root: str, test_fraction: float = 0.
         StringIndexer(inputCol="node_type", outputCol="_type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_type_ix"], outputCols=["_type_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_type_vec", "n_inputs", "input_rows"], outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="duration_s", predictionCol="predicted_s",
-                     maxIter=30, maxDepth=3, seed=seed),
+        LinearRegression(featuresCol="_features", labelCol="duration_s", predictionCol="predicted_s",
+                         regParam=0.01),
     ])
     model = pipe.fit(data.where(F.col("split") == "train"))
     return model.transform(data).select("run_id", "node_type", "n_inputs", "input_rows", "duration_s",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterseries.operators.current import current_day_values, current_readings
@@ -28,8 +29,9 @@ def test_forecast_never_reads_held_out_values(spark, data_dir):
     assert a == b
 
 
-def test_duration_model_beats_the_mean_on_held_out_runs(spark, data_dir):
-    out = models.run_duration_model(spark, os.path.join(data_dir, "sf0.1"))
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_duration_model_beats_the_mean_on_held_out_runs(spark, data_dir, folder):
+    out = models.run_duration_model(spark, os.path.join(data_dir, folder))
     train_mean = out.where("split = 'train'").agg(F.avg("duration_s")).first()[0]
     test = out.where("split = 'test'")
     err = test.agg(F.avg(F.abs(F.col("predicted_s") - F.col("duration_s"))).alias("m"),
