@@ -11,7 +11,7 @@ recovered from storage instead of recomputed from the first round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterseries.operators.flows import flow_nodes_raw, is_node
@@ -107,6 +107,17 @@ def node_depth(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .select("context_id", "node_id", F.col("depth").cast("int")))
 
 
+def run_order(latest: DataFrame) -> DataFrame:
+    """A run order of every flow: ``context_id, step, node_id, depth``, predecessors first.
+
+    Nodes are ordered by depth, then node id; ``step`` counts from 1 within
+    each flow.  Nodes on or after a cycle have no depth and no step.
+    """
+    depths = node_depth(latest).where(F.col("depth").isNotNull())
+    w = Window.partitionBy("context_id").orderBy("depth", "node_id")
+    return depths.select("context_id", F.row_number().over(w).cast("int").alias("step"), "node_id", "depth")
+
+
 def flow_components(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Group flows linked through shared node ids: ``context_id, component, size``.
 

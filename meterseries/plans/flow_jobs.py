@@ -477,6 +477,11 @@ def depths(spark: SparkSession, root: str) -> DataFrame:
     return graph.node_depth(_latest(spark, root))
 
 
+def run_orders(spark: SparkSession, root: str) -> DataFrame:
+    """A predecessors-first run order of every flow's latest version."""
+    return graph.run_order(_latest(spark, root))
+
+
 def cycles(spark: SparkSession, root: str) -> DataFrame:
     return graph.flow_cycles(_latest(spark, root))
 

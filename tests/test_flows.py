@@ -147,3 +147,12 @@ def test_components_follow_chains(spark):
                               ("d", 1, t, tiny(["w"]))])
     comps = {r.context_id: (r.component, r.size) for r in graph.flow_components(FL.latest_flows(docs)).collect()}
     assert comps == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+
+
+def test_run_order_puts_predecessors_first(spark):
+    import datetime as dt
+    t = dt.datetime(2025, 7, 1)
+    latest = FL.latest_flows(docs_frame(spark, [("c1", 1, t, doc(lock=1))]))
+    order = {r.node_id: r.step for r in graph.run_order(latest).collect()}
+    assert sorted(order.values()) == list(range(1, 6))
+    assert order["r1"] < order["d"] < order["m"] < order["s"] and order["r2"] < order["d"]
