@@ -11,7 +11,7 @@ from meterseries.functions.values import is_good, parse_value
 from meterseries.operators import flows as FL
 from meterseries.operators import graph
 from meterseries.plans import nodes
-from meterseries.sources.store import materialize, sink_table
+from meterseries.sources.store import materialize, sink_table, write_version
 from meterseries.sources.tables import (read_day_values, read_flow_docs, read_rooms, read_saved_series,
                                         scan_readings)
 from meterseries.workspace import new_location
@@ -544,7 +544,7 @@ def first_sink(spark: SparkSession, root: str, target: str | None = None) -> Dat
     """Publish the stored result behind the first sink whose source table exists; return what was written.
 
     The sink's document, with the predecessor's descriptor republished as
-    the sink's output, is written beside the target as ``<target>_flow``.
+    the sink's output, is written as a new version of ``<target>_flow``.
     """
     docs = read_flow_docs(spark, root)
     saved = read_saved_series(spark, root)
@@ -558,8 +558,8 @@ def first_sink(spark: SparkSession, root: str, target: str | None = None) -> Dat
     target = target or new_location(spark, "sink")
     written = nodes.publish(docs, row["context_id"], row["node_id"], saved, target)
     flow = nodes.republished_flow(docs, row["context_id"], row["node_id"])
-    flow.select(F.to_json(F.struct("context_id", F.col("flow").alias("context"))).alias("value")) \
-        .write.mode("overwrite").text(f"{target}_flow")
+    write_version(flow.select(F.to_json(F.struct("context_id", F.col("flow").alias("context"))).alias("value")),
+                  f"{target}_flow", fmt="text")
     return written
 
 

@@ -18,7 +18,7 @@ from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_ra
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
-from meterseries.sources.store import read_store, store_series
+from meterseries.sources.store import read_store, sink_table, store_series
 from meterseries.workspace import checkpoint_root
 
 ARITHMETIC = {"operator/add": "add", "operator/minus": "minus"}
@@ -141,13 +141,15 @@ def publish(flow_docs: DataFrame, context_id: str, node_id: str, saved_series: D
             target: str) -> DataFrame:
     """Run a sink node: write its predecessor's stored result to ``target`` (replacing it), read back.
 
-    Returns ``pos, value`` (double) as written.
+    Each run adds a newer version of ``target`` (see
+    :func:`meterseries.sources.store.sink_table`), so a rerun replaces what
+    readers of the table see without removing files.  Returns ``pos, value``
+    (double) as written.
     """
     src = sink_source_table(flow_docs, context_id, node_id).select("table_name")
     rows = (saved_series.join(src, "table_name", "inner")
             .select(F.col("pos").cast("long"), parse_value("value").alias("value")))
-    rows.write.mode("overwrite").parquet(target)
-    return rows.sparkSession.read.schema("pos long, value double").parquet(target)
+    return sink_table(rows, target, mode="overwrite")
 
 
 def republished_flow(flow_docs: DataFrame, context_id: str, node_id: str) -> DataFrame:

@@ -8,8 +8,10 @@ be read back as an operand of later steps.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +59,44 @@ def materialize(series: DataFrame, store_root: str, table_name: str | None = Non
         F.lit(name).alias("table_name"), F.lit(STORE_DBNAME).alias("dbname"), "total", "max_pos")
 
 
+def write_version(df: DataFrame, table: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version folder of the table at ``table``; returns the folder.
+
+    Versions are named by write time, so the newest sorts last.  Nothing
+    already under ``table`` is touched.
+    """
+    path = f"{table}/version={time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return path
+
+
+def _versions(spark: SparkSession, table: str, fmt: str) -> DataFrame | None:
+    try:
+        return spark.read.format(fmt).load(table).select("version").distinct()
+    except AnalysisException:
+        return None
+
+
+def read_latest_version(spark: SparkSession, table: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The newest version of a versioned table (see :func:`write_version`)."""
+    versions = _versions(spark, table, fmt)
+    newest = versions.agg(F.max("version")).first()[0] if versions is not None else None
+    if newest is None:
+        raise FileNotFoundError(f"no version of {table}")
+    return spark.read.schema(schema).format(fmt).load(f"{table}/version={newest}")
+
+
 def sink_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
-    """Write a result table at ``path`` (failing if it exists unless ``mode`` says otherwise); read it back."""
-    df.write.mode(mode).format(fmt).save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    """Write a result table at ``path`` and read back what was written.
+
+    The table is a set of versions.  By default the write fails if the table
+    already exists; ``mode="overwrite"`` replaces it by adding a newer
+    version, which is all that :func:`read_latest_version` then returns.  No
+    existing file is removed.
+    """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
+    if mode == "errorifexists" and _versions(df.sparkSession, path, fmt) is not None:
+        raise FileExistsError(f"table {path} already exists")
+    written = write_version(df, path, fmt)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(written)

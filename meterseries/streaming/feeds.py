@@ -6,11 +6,11 @@ where it left off.
 
 *Upserts* (current reading per id, current status per run) use a changelog
 sink: each micro-batch first reduces its rows to the best row per key, then
-``foreachBatch`` writes them to the changelog folder ``batch_id=<n>``,
-overwriting only that folder.  A replayed batch (after a failure between
-the write and the commit) rewrites the same folder, so it is never counted
-twice.  The current table is the best row per key over the whole changelog,
-picked by the same order-independent rule that the batch jobs use.  So the
+``foreachBatch`` appends them to the changelog folder ``batch_id=<n>``.  The
+current table is the best row per key over the whole changelog, picked by
+the same order-independent rule that the batch jobs use.  That rule is a
+maximum, so a replayed batch (after a failure between the write and the
+commit) only adds copies of rows already there and changes nothing.  So the
 result does not depend on how the stream was cut into micro-batches, and
 rows that arrive days late still replace older versions.  The changelog
 holds one row per key per batch; :func:`compact` folds it into a snapshot.
@@ -66,7 +66,7 @@ def changelog_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[Col
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         best = latest_per_key(rows, list(keys), tuple(order))
-        best.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        best.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterseries.plans import ingest
 from meterseries.sources.jdbc import scan_jdbc, sink_jdbc
-from meterseries.sources.store import materialize, read_store, sink_table
+from meterseries.sources.store import materialize, read_latest_version, read_store, sink_table
 from meterseries.sources.tables import read_saved_series, scan_readings
 
 
@@ -42,9 +42,10 @@ def test_materialize_and_sink(spark, data_dir, scratch):
     assert back.exceptAll(series).count() == 0 and series.exceptAll(back).count() == 0
     out = sink_table(series, f"{scratch}/t")
     assert out.count() == series.count()
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         sink_table(series, f"{scratch}/t")
     assert sink_table(series.limit(3), f"{scratch}/t", mode="overwrite").count() == 3
+    assert read_latest_version(spark, f"{scratch}/t", series.schema).count() == 3
 
 
 def test_merge_converges_and_is_idempotent(spark, data_dir, scratch):

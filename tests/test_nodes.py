@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterseries.plans import flow_jobs, nodes
-from meterseries.sources.store import read_store
+from meterseries.sources.store import read_latest_version, read_store
 from meterseries.sources.tables import read_flow_docs, read_saved_series
 
 GOOD = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
@@ -154,6 +154,7 @@ def test_sink_replaces_its_target(spark, data_dir, scratch):
     first = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
     again = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
     assert first == again > 0
+    assert read_latest_version(spark, f"{scratch}/t", "pos long, value double").count() == first
     doc = json.loads(spark.read.text(f"{scratch}/t_flow").first().value)
     sinks = doc["context"]["body"]["sink"]
     assert any(len(node.get("outputs") or []) == 1 for node in sinks.values())
