@@ -326,6 +326,41 @@ FIRST_ADD_NODE_SQL = _first_node_result_sql("operator/add", "plus")
 FIRST_MINUS_NODE_SQL = _first_node_result_sql("operator/minus", "less")
 
 
+_REACH_SQL = "WITH RECURSIVE " + _LATEST_SQL[len("WITH "):] + """
+, links AS (
+  SELECT DISTINCT p.context_id, p.src, p.dst FROM (
+    SELECT context_id, node_id AS dst, json_extract_string(node, '$.pre[' || i || ']') AS src
+    FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.pre'), 0) AS BIGINT))) AS i FROM nodes)
+  ) p JOIN keys k ON k.context_id = p.context_id AND k.node_id = p.src
+), reach(context_id, src, dst) AS (
+  SELECT context_id, src, dst FROM links
+  UNION
+  SELECT r.context_id, r.src, l.dst FROM reach r JOIN links l ON l.context_id = r.context_id AND l.src = r.dst
+)"""
+
+CYCLES_SQL = _REACH_SQL + """
+SELECT DISTINCT context_id, src AS node_id FROM reach WHERE src = dst"""
+
+LINEAGE_SQL = _REACH_SQL + """
+, info AS (
+  SELECT context_id, node_id, CASE WHEN kind = 'source' THEN json_extract_string(node, '$.entity.id') END AS entity,
+         node
+  FROM nodes
+), wheres AS (
+  SELECT context_id, node_id, json_extract_string(node, '$.outputs[' || j || '].database.params.where.entity_id') AS room
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(node, '$.outputs'), 0) AS BIGINT))) AS j FROM info)
+)
+SELECT DISTINCT context_id, node_id, room_id FROM (
+  SELECT context_id, node_id, entity AS room_id FROM info
+  UNION ALL
+  SELECT r.context_id, r.dst, i.entity FROM reach r JOIN info i ON i.context_id = r.context_id AND i.node_id = r.src
+  WHERE r.src <> r.dst
+  UNION ALL
+  SELECT r.context_id, r.dst, w.room FROM reach r JOIN wheres w ON w.context_id = r.context_id AND w.node_id = r.src
+  WHERE r.src <> r.dst
+) WHERE room_id IS NOT NULL"""
+
+
 def _latest(spark: SparkSession, root: str) -> DataFrame:
     return FL.latest_flows(read_flow_docs(spark, root))
 

@@ -156,3 +156,24 @@ def test_run_order_puts_predecessors_first(spark):
     order = {r.node_id: r.step for r in graph.run_order(latest).collect()}
     assert sorted(order.values()) == list(range(1, 6))
     assert order["r1"] < order["d"] < order["m"] < order["s"] and order["r2"] < order["d"]
+
+
+def test_cycle_and_lineage_sql_agree_on_a_cyclic_flow(spark):
+    import datetime as dt
+
+    import duckdb
+    import pandas as pd
+
+    from frames import diff_frames
+    from meterseries.plans.flow_jobs import CYCLES_SQL, LINEAGE_SQL
+
+    cyclic = json.loads(doc(lock=1))
+    cyclic["context"]["body"]["operator"]["d"]["pre"].append("m")
+    t = dt.datetime(2025, 7, 1)
+    rows = [("c1", 1, t, doc(lock=1)), ("c3", 1, t, json.dumps(cyclic))]
+    latest = FL.latest_flows(docs_frame(spark, rows))
+    flow_docs = pd.DataFrame(rows, columns=["context_id", "lock", "fetched_at", "doc"])
+    con = duckdb.connect()
+    con.register("flow_docs", flow_docs)
+    assert diff_frames(graph.flow_cycles(latest).toPandas(), con.sql(CYCLES_SQL).df()) is None
+    assert diff_frames(graph.lineage_rooms(latest).toPandas(), con.sql(LINEAGE_SQL).df()) is None

@@ -86,6 +86,8 @@ CASES = [
     (flow_jobs.all_node_results, flow_jobs.ALL_NODE_RESULTS_SQL),
     (flow_jobs.first_add_node, flow_jobs.FIRST_ADD_NODE_SQL),
     (flow_jobs.first_minus_node, flow_jobs.FIRST_MINUS_NODE_SQL),
+    (flow_jobs.cycles, flow_jobs.CYCLES_SQL),
+    (flow_jobs.lineage, flow_jobs.LINEAGE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
