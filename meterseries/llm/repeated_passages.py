@@ -66,7 +66,7 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 _PACK = pa.schema([("shard", pa.int32()), ("settled", pa.bool_()), ("values", pa.binary()), ("docs", pa.binary())])
 
 
-def _by_shard(values: np.ndarray, docs: np.ndarray, shards: int, settled: bool, turn: int):
+def _by_shard(values: np.ndarray, docs: np.ndarray, shards: int, settled: bool):
     """Arrays cut into one row per shard; settled ones are only passed through, so they go round by document."""
     shard = (docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) if settled else values >> np.uint64(1)) % np.uint64(shards)
     order = np.lexsort((docs, shard))
@@ -94,8 +94,8 @@ def _gather_minimizers(shards: int):
             later = np.ones(len(values), bool)
             later[first] = False
             # The lowest bit tells that the minimizer is known to be shared.
-            yield from _by_shard(values[first] & ~np.uint64(1) | several.astype(np.uint64), docs[first], shards, False, 0)
-            yield from _by_shard(values[later] & ~np.uint64(1), docs[later], shards, True, 0)
+            yield from _by_shard(values[first] & ~np.uint64(1) | several.astype(np.uint64), docs[first], shards, False)
+            yield from _by_shard(values[later] & ~np.uint64(1), docs[later], shards, True)
 
         for block in text_blocks(batches):
             _, rows, least = minimizers(Tokens(block.column("text"), WORDS))
@@ -109,8 +109,28 @@ def _gather_minimizers(shards: int):
     return gather
 
 
-def _shared_minimizers(table: pa.Table) -> pa.Table:
-    """Minimizers of a shard that more than one document has, by document."""
+def _parcels(values: np.ndarray, docs: np.ndarray, shards: int) -> pa.Table:
+    """A shard's findings about documents, in one row per group of documents and not one per document."""
+    group = docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) if len(docs) else np.zeros(0, np.uint64)
+    group = (group % np.uint64(shards)).astype(np.int32)
+    order = np.lexsort((docs, group))
+    edge = np.append(_starts(group[order]), len(order)) if len(order) else [0]
+    parts = [order[a:b] for a, b in zip(edge[:-1], edge[1:])]
+    return pa.table({"parcel": pa.array([group[x[0]] for x in parts], pa.int32()),
+                     "values": pa.array([values[x].tobytes() for x in parts], pa.binary()),
+                     "docs": pa.array([docs[x].tobytes() for x in parts], pa.binary())})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All findings about each document: ``owner, found``."""
+    values, docs = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("values", "docs"))
+    order = np.argsort(docs, kind="stable")
+    first = _starts(docs[order])
+    return pa.table({"owner": docs[order][first], "found": lists(values[order], np.diff(np.append(first, len(docs))), pa.int64())})
+
+
+def _shared_minimizers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Minimizers of a shard that more than one document has, with the documents."""
     values, docs = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("values", np.uint64), ("docs", np.int64)))
     settled = np.repeat(table.column("settled").to_numpy(), [len(x) // 8 for x in table.column("values").to_pylist()])
     done_values, done_docs = values[settled], docs[settled]
@@ -124,11 +144,7 @@ def _shared_minimizers(table: pa.Table) -> pa.Table:
         shared = (docs[first] != docs[first + size - 1]) | (np.maximum.reduceat(known, first) > 0)
         keep = np.repeat(shared, size)
         plain, docs = plain[keep], docs[keep]
-    plain, docs = np.concatenate([plain, done_values]), np.concatenate([docs, done_docs])
-    order = np.argsort(docs, kind="stable")
-    plain, docs = plain[order], docs[order]
-    first = _starts(docs) if len(docs) else docs
-    return pa.table({"owner": docs[first], "shared": lists(plain.view(np.int64), np.diff(np.append(first, len(docs))), pa.int64())})
+    return np.concatenate([plain, done_values]).view(np.int64), np.concatenate([docs, done_docs])
 
 
 # -- stretches of text around shared minimizers -----------------------------------------------------------------
@@ -176,7 +192,7 @@ def _gather_stretches(shards: int):
             tokens = Tokens(block.column("text"), WORDS)
             at, rows, least = minimizers(tokens)
             least &= ~np.uint64(1)
-            shared = block.column("shared")
+            shared = block.column("found")
             counts = np.diff(np.asarray(shared.offsets))
             salt = np.uint64(0xD6E8FEB86659FD93)
             wanted = np.sort(mix(np.asarray(shared.flatten()).view(np.uint64) + np.repeat(np.arange(len(counts)), counts).astype(np.uint64) * salt))
@@ -277,8 +293,8 @@ def earliest_owner(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, doc
     return ranges(starts, windows), result
 
 
-def _search_shard(table: pa.Table) -> pa.Table:
-    """Word ranges to remove from each document, as far as this shard can tell."""
+def _search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Word ranges to remove (start and end in one number), as far as this shard can tell, with their documents."""
     words, sizes, anchors, docs, places = (
         np.frombuffer(b"".join(table.column(c).to_pylist()), t)
         for c, t in (("words", np.uint32), ("sizes", np.int32), ("anchors", np.uint64), ("docs", np.int64), ("places", np.int32)))
@@ -323,10 +339,7 @@ def _search_shard(table: pa.Table) -> pa.Table:
                 begin.append(places[twin] + np.repeat(a, high - low))
                 end.append(places[twin] + np.repeat(b, high - low))
     owner, begin, end = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owner, begin, end))
-    order = np.lexsort((begin, owner))
-    owner, begin, end = owner[order], begin[order], end[order]
-    first = _starts(owner) if len(owner) else owner
-    return pa.table({"owner": owner[first], "ranges": lists(begin << 32 | end, np.diff(np.append(first, len(owner))), pa.int64())})
+    return begin << 32 | end, owner
 
 
 # -- removal ---------------------------------------------------------------------------------------------------
@@ -335,7 +348,7 @@ def _remove(batches):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
     for block in text_blocks(batches):
         total, removed, kept = [], [], []
-        for text, cuts in zip(block.column("text"), block.column("ranges")):
+        for text, cuts in zip(block.column("text"), block.column("found")):
             words = (text.as_py() or "").encode().split()
             total.append(len(words))
             if cuts.is_valid:
@@ -358,17 +371,22 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Rows without an id are left as they are, and remove nothing from others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = texts.where("doc_id is not null")
     shards = max(1, -(-total_bytes(texts) // SHARD_BYTES))
-    packed = known.mapInArrow(_gather_minimizers(shards), "shard int, settled boolean, values binary, docs binary")
-    shared = (packed.groupBy("shard").applyInArrow(_shared_minimizers, "owner long, shared array<long>")
-              .groupBy("owner").agg(F.flatten(F.collect_list("shared")).alias("shared")))
-    stretches = texts.join(shared, F.col("doc_id") == F.col("owner")).select("doc_id", "text", "shared").mapInArrow(
-        _gather_stretches(shards), "shard int, words binary, sizes binary, anchors binary, docs binary, places binary, settled binary")
-    cuts = (stretches.groupBy("shard").applyInArrow(_search_shard, "owner long, ranges array<long>")
-            .groupBy("owner").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-    return texts.join(cuts, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "ranges").mapInArrow(
-        _remove, "doc_id long, n_words long, n_removed long, kept binary")
+
+    def per_document(packed: DataFrame, find) -> DataFrame:
+        return (packed.groupBy("shard").applyInArrow(lambda t: _parcels(*find(t), shards), "parcel int, values binary, docs binary")
+                .groupBy("parcel").applyInArrow(_by_document, "owner long, found array<long>"))
+
+    def with_texts(found: DataFrame, how: str) -> DataFrame:
+        # Null-safe in both joins, so that the plan is the same for the texts and Spark shuffles them once.
+        return texts.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), how).select("doc_id", "text", "found")
+
+    shared = per_document(texts.where("doc_id is not null").mapInArrow(
+        _gather_minimizers(shards), "shard int, settled boolean, values binary, docs binary"), _shared_minimizers)
+    cuts = per_document(with_texts(shared, "inner").mapInArrow(
+        _gather_stretches(shards), "shard int, words binary, sizes binary, anchors binary, docs binary, places binary, settled binary"),
+        _search_shard)
+    return with_texts(cuts, "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept binary")
 
 
 def documents_without_passages(spark: SparkSession, warehouse: str) -> DataFrame:
