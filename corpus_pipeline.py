@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.llm import decontamination, language, line_chunks, mixing, near_duplicates
-from meterseries.llm.frames import stored
+from meterseries.workspace import new_location
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix in training order: a row for each time a document is read, with its position and number of words."""
-    return mixing.training_order(mixing.mix(docs, keep=tuple(c for c in docs.columns if c != "doc_id")))
+    own = ("doc_id", "size", "source_size", "target", "taken", "readings", "position", "words")
+    return mixing.training_order(mixing.mix(docs, keep=tuple(c for c in docs.columns if c not in own)))
 
 
 STAGES = [
@@ -61,5 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_location(spark, name.replace(" ", "-"))
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)

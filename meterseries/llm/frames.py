@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterseries.workspace import new_location
+from meterseries.workspace import checkpoint_root
 
 
 def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
@@ -40,11 +40,14 @@ def sample(docs: DataFrame, size: int, seed: int = 0, by: Column | None = None)
     return docs.join(F.broadcast(ids), F.col("doc_id") == F.col("chosen"), "left_semi")
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write a table to the shared folder and return it as read from there, with its lineage cut."""
-    path = new_location(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared checkpoint folder, with their lineage cut.
+
+    Spark removes them when nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def total_bytes(docs: DataFrame, column: str = "text") -> int:

@@ -70,7 +70,7 @@ def components(links: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the longest path.  Nodes without
     links don't appear.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         found = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -82,5 +82,5 @@ def components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
         small = large.join(smallest, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = stored(small.unionByName(smallest.toDF("a", "b")).distinct(), "links")
+        edges = stored(small.unionByName(smallest.toDF("a", "b")).distinct())
     return edges.toDF("node", "component").unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -94,13 +94,16 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
     "Earlier" is by document id, then by place in the document.  Hashes only
     propose chunks; whether they are equal is decided by grouping their bytes.
+
+    Texts are joined by a merge join at any size: the other side grows with the
+    documents, so it is never worth planning for a broadcast.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keys = texts.mapInArrow(_chunk_keys, "doc_id long, chunk int, key long")
     often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key")
     wanted = keys.join(often, "key").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("chunk").alias("wanted"))
-    bodies = stored(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("owner"))).select("doc_id", "text", "wanted")
-                    .mapInArrow(_chunk_bodies, "doc_id long, chunk int, key long, body binary"), "chunks")
+    bodies = stored(texts.hint("merge").join(wanted, F.col("doc_id").eqNullSafe(F.col("owner"))).select("doc_id", "text", "wanted")
+                    .mapInArrow(_chunk_bodies, "doc_id long, chunk int, key long, body binary"))
     place = F.struct("doc_id", "chunk")
     first = (bodies.groupBy(F.col("key").alias("same_key"), F.col("body").alias("same_body"))
              .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"))
@@ -117,7 +120,7 @@ def remove_repeats(docs: DataFrame, counts: bool = False) -> DataFrame:
     ``n_removed`` (lines that aren't empty, before the removal).
     """
     found = repeated_chunks(docs)
-    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["repeats_in"]), "left")
+    joined = docs.hint("merge").join(found, docs["doc_id"].cast("long").eqNullSafe(found["repeats_in"]), "left")
     without = F.pandas_udf(_without, "text string, lines int, removed int")
     result = joined.select(*(docs[c] for c in docs.columns if c != "text"),
                            without(docs["text"].cast("string"), found["repeats"]).alias("text"))

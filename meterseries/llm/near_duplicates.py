@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     same document.  Rows without an id are kept if they have no partner with one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"))
     sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("member"), F.max("keys").alias("keys"))
 
     postings = sets.where("member is not null").select("member", F.explode("keys").alias("key"))
@@ -161,14 +161,15 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
               .select(F.col("member").alias("poster"), F.slice("posts", F.lit(1), F.size("posts") - MATCHES + 1).alias("posts")))
     met = stored(sets.join(rarest, F.col("member") == F.col("poster"))
                  .select("member", F.transform("keys", lambda k: (F.pmod(k, F.lit(1 << 16)) - (1 << 15)).cast("short")).alias("sketch"), F.explode("posts").alias("post"))
-                 .select("member", "sketch", "post.size", "post.key"), "postings")
+                 .select("member", "sketch", "post.size", "post.key"))
     candidates = in_blocks(met, "key", "member", "size", met.count()).groupBy("task").applyInArrow(_alike, "a long, b long")
     clusters = components(candidates)
 
     sizes = clusters.groupBy(F.col("component").alias("key")).agg(F.count(F.lit(1)).alias("size"))
     clustered = clusters.join(sizes, F.col("component") == F.col("key")).select("node", "key", "size")
-    full = stored(texts.join(clustered, F.col("doc_id") == F.col("node")).select("doc_id", "text", "key", "size")
-                  .mapInArrow(_full_sets, "member long, key long, size long, shingles binary"), "shingles")
+    # A merge join at any size: the clusters grow with the documents, so a broadcast is no plan to rely on.
+    full = stored(texts.hint("merge").join(clustered, F.col("doc_id") == F.col("node")).select("doc_id", "text", "key", "size")
+                  .mapInArrow(_full_sets, "member long, key long, size long, shingles binary"))
     links = in_blocks(full, "key", "member", "size", full.count()).groupBy("task").applyInArrow(_equal_enough(similarity), "a long, b long")
 
     found = (sets.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "member")

@@ -109,14 +109,14 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, tables: int = TA
     rows = rows.withColumn("vector", F.when(sound, F.transform("vector", lambda x: x + F.lit(0.0))))
     classes = stored(rows.where("vector is not null").groupBy("label", "vector")
                      .agg(F.min("vec_id").alias("member"), F.count(F.lit(1)).alias("copies"))
-                     .withColumn("dimension", F.size("vector")), "vectors")
-    hashed = stored(classes.mapInArrow(_hashed(tables), "member long, copies long, unit binary, keys array<long>"), "vectors")
+                     .withColumn("dimension", F.size("vector")))
+    hashed = stored(classes.mapInArrow(_hashed(tables), "member long, copies long, unit binary, keys array<long>"))
     posts = hashed.select("member", F.posexplode("keys").alias("turn", "key"))
     shared = posts.groupBy(F.col("key").alias("same")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     meeting = posts.join(shared, F.col("key") == F.col("same")).select(F.col("member").alias("who"), "turn", "key", "size")
     total = meeting.count()
     dealt = in_blocks(meeting, "key", "who", "size", total).join(hashed, F.col("who") == F.col("member")).drop("who", "size")
-    met = stored(dealt.groupBy("task").applyInArrow(_compare(cosine), "member long, links long, root long"), "links")
+    met = stored(dealt.groupBy("task").applyInArrow(_compare(cosine), "member long, links long, root long"))
     links = met.groupBy(F.col("member").alias("linked")).agg(F.sum("links").alias("links"))
     component = components(met.select(F.col("member").alias("a"), F.col("root").alias("b")))
     found = (classes.join(links, F.col("member") == F.col("linked"), "left").join(component, F.col("member") == F.col("node"), "left")
