@@ -10,6 +10,7 @@ prediction is rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterseries.llm.frames import batch, lists, sample
+from meterseries.llm.frames import batch, sample
 from meterseries.llm.words import text_blocks, text_bytes
 
 UNKNOWN = "und"
@@ -74,8 +75,8 @@ def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """Bucket counts of each document: ``lang, buckets, counts``; at most one entry per bucket."""
-    schema = pa.schema([("lang", pa.string()), ("buckets", pa.list_(pa.int32())), ("counts", pa.list_(pa.float32()))])
+    """Bucket counts of each document: ``lang, buckets, counts``, packed; at most one entry per bucket."""
+    schema = pa.schema([("lang", pa.string()), ("buckets", pa.binary()), ("counts", pa.binary())])
 
     def count(batches):
         for block in text_blocks(batches):
@@ -88,11 +89,11 @@ def _features(docs: DataFrame) -> DataFrame:
                 key = np.repeat(np.arange(block.num_rows) * BUCKETS, per_row) + buckets
                 totals += np.bincount(key, minlength=totals.size).reshape(totals.shape)
             rows, used = np.nonzero(totals)
-            per_row = np.bincount(rows, minlength=block.num_rows)
-            yield batch(schema, block.column("lang"), lists(used.astype(np.int32), per_row, pa.int32()),
-                        lists(totals[rows, used], per_row, pa.float32()))
+            ends = np.cumsum(np.bincount(rows, minlength=block.num_rows))[:-1]
+            yield batch(schema, block.column("lang"), [x.tobytes() for x in np.split(used.astype(np.uint16), ends)],
+                        [x.tobytes() for x in np.split(totals[rows, used], ends)])
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, buckets array<int>, counts array<float>")
+    return docs.select("lang", "text").mapInArrow(count, "lang string, buckets binary, counts binary")
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -108,15 +109,20 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, size: int
     document there is no model, and None is returned.
     """
     known = labelled.where("lang is not null and text is not null")
-    rows = _features(sample(known, per_language, seed, F.col("lang"))).where(F.size("buckets") > 0).toPandas()
-    if rows.empty:
+    rows = _features(sample(known, per_language, seed, F.col("lang"))).where(F.octet_length("buckets") > 0).collect()
+    if not rows:
         return None
-    rows = rows.iloc[np.argsort([hash_order(x, seed) for x in zip(rows["lang"], map(len, rows["buckets"]), map(sum, rows["counts"]))])]
-    languages = sorted(rows["lang"].unique())
-    x = np.zeros((len(rows), BUCKETS), np.float32)
-    for i, (buckets, counts) in enumerate(zip(rows["buckets"], rows["counts"])):
-        x[i, buckets] = np.asarray(counts) / sum(counts)
-    y = np.searchsorted(languages, rows["lang"].to_numpy(str))
+    rows.sort(key=lambda r: (zlib.crc32(r["buckets"] + r["counts"], seed), r["lang"]))  # an order that doesn't depend on tasks
+    languages = sorted({r["lang"] for r in rows})
+    y = np.array([languages.index(r["lang"]) for r in rows])
+
+    def shares(part: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(part), BUCKETS), np.float32)
+        for i, r in enumerate(part):
+            counts = np.frombuffer(rows[r]["counts"], np.float32)
+            x[i, np.frombuffer(rows[r]["buckets"], np.uint16)] = counts / counts.sum()
+        return x
+
     rng = np.random.default_rng(seed)
     held = np.arange(len(y)) % 5 == 0 if len(y) >= 50 else np.zeros(len(y), bool)
     train = np.flatnonzero(~held)
@@ -125,16 +131,17 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, size: int
     for epoch in range(epochs):
         rate = 1 - epoch / epochs
         for part in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            mean = x[part] @ embedding
+            x = shares(part)
+            mean = x @ embedding
             error = _softmax(mean @ weights + bias)
             error[np.arange(len(part)), y[part]] -= 1
             error /= len(part)
-            step = x[part].T @ (error @ weights.T)
+            step = x.T @ (error @ weights.T)
             weights -= 2 * rate * (mean.T @ error)
             bias -= 0.1 * rate * error.sum(0)
             embedding -= 200 * rate * step
     check = np.flatnonzero(held) if held.any() else train
-    logits = x[check] @ (embedding @ weights) + bias
+    logits = np.concatenate([shares(part) @ (embedding @ weights) for part in np.array_split(check, 1 + len(check) // 256)]) + bias
     right = logits.argmax(1) == y[check]
 
     def loss(sharpness: float) -> float:
@@ -147,13 +154,6 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, size: int
     return LanguageModel(list(languages), (embedding @ weights).astype(np.float32), bias, float(sharpness), accept)
 
 
-def hash_order(key: tuple, seed: int) -> int:
-    """A fixed pseudo-random order of rows that doesn't depend on how Spark returned them."""
-    import zlib
-
-    return zlib.crc32(repr((seed, *key)).encode())
-
-
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Predicted language of every whole text: ``doc_id, lang_pred, score, accepted``.
 

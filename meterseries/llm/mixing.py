@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts into which each source is cut for running sums; a part holds about 1/16384 of its documents.
-PARTS = 1 << 14
 
 
 def word_count(text: Column) -> Column:
@@ -82,22 +80,28 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
 
     Null texts have no words; null sources form one source.  Rows that repeat
     a document are separate documents of the same source.
+
+    Running sums are taken over 16384 parts of each source, and within each
+    part, so a source with most of the documents is spread over many tasks.
     """
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
-                        F.xxhash64("doc_id", "source").alias("turn"), F.struct(*keep, F.lit(0)).alias("kept_columns"))
-    sized = sized.withColumn("part", F.shiftrightunsigned("turn", 50).cast("int"))
-    thin = docs.select(F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
-                       F.shiftrightunsigned(F.xxhash64("doc_id", "source"), 50).cast("int").alias("part"))
-    parts = thin.groupBy("source", "part").agg(F.sum("size").alias("size"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # A key without nulls lets the join and the window below share one shuffle.
+    source = F.col("source").cast("string")
+    origin = F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("origin")
+    turn = F.xxhash64("doc_id", "source")
+    sized = docs.select("doc_id", origin, word_count(F.col("text")).alias("size"), turn.alias("turn"),
+                        F.shiftrightunsigned(turn, 50).alias("part"), F.struct(*keep, F.lit(0)).alias("kept_columns"))
+    parts = (docs.select(source.alias("source"), origin, F.shiftrightunsigned(turn, 50).alias("part"),
+                         word_count(F.col("text")).alias("size"))
+             .groupBy("source", "origin", "part").agg(F.sum("size").alias("size")))
+    before = Window.partitionBy("origin").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(parts, weights, share, most)
-    offsets = (parts.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
-               .select(F.col("source").alias("of"), F.col("part").alias("at"), "start"))
-    offsets = offsets.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(
+    offsets = parts.select("source", F.col("origin").alias("of"), F.col("part").alias("at"),
+                           F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    offsets = offsets.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
         "of", "at", "start", "source_size", "target",
         F.element_at(F.array(*(F.lit(float(x)) for x in tilts)), (F.col("rank") % len(tilts) + 1).cast("int")).alias("tilt"))
-    joined = sized.join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-    within = (Window.partitionBy("source", "part").orderBy("turn", "doc_id", "size")
+    joined = sized.join(offsets, (F.col("origin") == F.col("of")) & (F.col("part") == F.col("at")))
+    within = (Window.partitionBy("origin", "part").orderBy("turn", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     begin = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))
     whole = F.floor(F.col("target"))

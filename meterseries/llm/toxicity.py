@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterseries.llm.frames import batch, lists, sample
+from meterseries.llm.frames import batch, sample
 from meterseries.llm.words import PLAIN_WORDS, Tokens, mix, text_blocks
 
 #: Labelled documents that the models are fitted on.
-SAMPLE = 6000
+SAMPLE = 4000
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 #: Word features that one model may use.
@@ -119,13 +119,15 @@ def _score(x: _Sparse, dense: np.ndarray, chosen, w, v, b) -> np.ndarray:
     return _sigmoid(np.bincount(x.rows, weight[x.buckets], x.n) + dense @ v + b)
 
 
-def fit(labelled: DataFrame, categories: tuple[str, ...], size: int = SAMPLE, seed: int = 3) -> list[Link]:
-    """Train the chain on ``doc_id, text`` and a 0/1 column for each category, on at most ``size`` documents.
+def fit(labelled: DataFrame, categories: tuple[str, ...], seed: int = 3) -> list[Link]:
+    """Train the chain on ``doc_id, text`` and a 0/1 column for each category.
 
+    All rows are used, and their features are held by the driver, so pass a
+    bounded sample (see :func:`toxic_documents`).
     Rows in which a category is null are passed over.  Without labelled rows
     the chain is empty and every document gets probability 0.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("shape", pa.list_(pa.float64())), ("buckets", pa.list_(pa.int32()))]
+    schema = pa.schema([("doc_id", pa.int64()), ("shape", pa.list_(pa.float64())), ("buckets", pa.binary())]
                        + [(c, pa.float64()) for c in categories])
 
     def features(batches):
@@ -134,18 +136,18 @@ def fit(labelled: DataFrame, categories: tuple[str, ...], size: int = SAMPLE, se
             buckets, rows = _word_buckets(tokens)
             pairs = np.unique(rows * BUCKETS + buckets)
             yield batch(schema, block.column("doc_id"), list(_shapes(tokens)),
-                        lists((pairs % BUCKETS).astype(np.int32), np.bincount(pairs // BUCKETS, minlength=block.num_rows), pa.int32()),
+                        [x.tobytes() for x in np.split((pairs % BUCKETS).astype(np.int32), np.searchsorted(pairs // BUCKETS, np.arange(1, block.num_rows)))],
                         *(block.column(c) for c in categories))
 
     known = labelled.where(" and ".join(f"{c} is not null" for c in (*categories, "text", "doc_id")))
     known = known.select("doc_id", "text", *(F.col(c).cast("double").alias(c) for c in categories))
-    found = known.mapInArrow(features, "doc_id long, shape array<double>, buckets array<int>, "
+    found = known.mapInArrow(features, "doc_id long, shape array<double>, buckets binary, "
                              + ", ".join(f"{c} double" for c in categories)).toPandas()
     if found.empty:
         return []
     found = found.sort_values("doc_id", kind="stable", ignore_index=True).drop_duplicates("doc_id", ignore_index=True)
-    counts = found["buckets"].map(len).to_numpy()
-    x = _Sparse(np.repeat(np.arange(len(found)), counts), np.concatenate(found["buckets"].to_list()).astype(np.int64), len(found))
+    counts = found["buckets"].map(len).to_numpy() // 4
+    x = _Sparse(np.repeat(np.arange(len(found)), counts), np.frombuffer(b"".join(found["buckets"]), np.int32), len(found))
     dense = np.stack(found["shape"].to_list())
     fold = np.random.default_rng(seed).permutation(len(found)) % FOLDS
     chain = []
