@@ -77,13 +77,24 @@ def as_long(c: Column) -> Column:
 # Parsing and versions
 
 
+def is_json_object(text: str) -> Column:
+    """True when the whole text is one JSON object.
+
+    The JSON readers accept single quotes and anything after the first value.
+    Parsed as the only element of an array, such text fails or gives more than
+    one element; a stray bracket at the end is caught by the last character.
+    """
+    one = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))).try_cast("array<variant>")
+    return F.coalesce((F.size(one) == 1) & F.col(text).rlike(r"}[ \t\r\n]*\z"), F.lit(False))
+
+
 def parse_flows(flow_docs: DataFrame) -> DataFrame:
     """Parse every fetched document: ``context_id, lock, fetched_at, valid, flow, doc``.
 
     ``valid`` is true when the text is a JSON object whose ``context`` member
     is an object.  ``flow`` is the parsed ``context`` (NULL when not valid).
     """
-    parsed = F.from_json(F.col("doc"), FLOW_DDL, JSON_OPTIONS)
+    parsed = F.when(is_json_object("doc"), F.from_json(F.col("doc"), FLOW_DDL, JSON_OPTIONS))
     return (flow_docs.withColumn("_p", parsed)
             .select("context_id", "lock", "fetched_at",
                     F.col("_p.context").isNotNull().alias("valid"),
@@ -452,14 +463,76 @@ def node_count(flow: Column) -> Column:
     return sum((F.coalesce(F.size(flow["body"][k]), F.lit(0)) for k in KINDS), F.lit(0)).cast("int")
 
 
-def write_flows(latest: DataFrame, path: str) -> None:
-    """Write each flow as one JSON document under a new folder ``path``, without hosts or credentials.
+SECRETS = ("ip", "user", "passwd")
+_FIELDS = "map<string,variant>"
+
+
+def _put(fields: Column, key: str, value: Column) -> Column:
+    """The object with one member replaced; an object without that member stays as it is."""
+    return F.when(F.map_contains_key(fields, F.lit(key)), F.map_concat(
+        F.map_filter(fields, lambda k, _: k != key), F.create_map(F.lit(key), value))).otherwise(fields)
+
 
-    The document keeps ``context_id`` and ``context.{lock, header, body}``;
-    the write fails if ``path`` exists, so a job never writes over its input.
+def _without_secrets(output: Column) -> Column:
+    """An output descriptor without its connection's host, user and password."""
+    fields = output.try_cast(_FIELDS)
+    database = F.try_element_at(fields, F.lit("database")).try_cast(_FIELDS)
+    params = F.try_element_at(database, F.lit("params")).try_cast(_FIELDS)
+    cleaned = F.map_filter(params, lambda k, _: ~k.isin(*SECRETS))
+    return F.when(params.isNull(), output).otherwise(
+        F.to_variant_object(_put(fields, "database", F.to_variant_object(_put(database, "params", F.to_variant_object(cleaned))))))
+
+
+def _stored_output(old: Column, update: Column) -> Column:
+    """The list of outputs of a node whose result is stored: one descriptor with the old title and tag."""
+    def chart(name: str) -> Column:
+        return F.try_variant_get(old, f"$[0].chart.{name}", "string").alias(name)
+    descriptor = F.struct(
+        F.struct(chart("title"), chart("tag_id"), F.struct(F.lit("fetch_more").alias("type"), update["total"].alias("total"))
+                 .alias("fetch_strategy")).alias("chart"),
+        F.struct(F.lit("mysql").alias("type"), F.struct(F.lit("result_store").alias("dbname"), update["table_name"].alias("table"))
+                 .alias("params")).alias("database"))
+    return F.parse_json(F.to_json(F.array(descriptor), {"ignoreNullFields": "false"}))
+
+
+def edited_document(doc: Column, updates: Column) -> Column:
+    """Document text without credentials, and with new outputs for the operator nodes in the map ``updates``.
+
+    The document is edited as a VARIANT, so every other member keeps its value
+    and type, known to this library or not.
+    """
+    top = F.try_parse_json(doc).cast(_FIELDS)
+    context = top["context"].cast(_FIELDS)
+    body = F.try_element_at(context, F.lit("body")).cast("map<string,map<string,map<string,variant>>>")
+
+    def node(kind: Column, node_id: Column, fields: Column) -> Column:
+        old = F.try_element_at(fields, F.lit("outputs"))
+        cleaned = F.to_variant_object(F.transform(old.try_cast("array<variant>"), _without_secrets))
+        update = F.when(kind == "operator", F.try_element_at(updates, node_id))
+        return F.when(update.isNotNull(), F.map_concat(F.map_filter(fields, lambda k, _: k != "outputs"),
+                                                       F.create_map(F.lit("outputs"), _stored_output(old, update)))
+                      ).otherwise(_put(fields, "outputs", F.coalesce(cleaned, old)))
+
+    nodes = F.transform_values(body, lambda kind, m: F.transform_values(m, lambda i, fields: node(kind, i, fields)))
+    return F.to_json(_put(top, "context", F.to_variant_object(_put(context, "body", F.to_variant_object(nodes)))),
+                     {"ignoreNullFields": "false"})
+
+
+def write_flows(latest: DataFrame, path: str, updates: DataFrame | None = None) -> None:
+    """Write each flow's document, without credentials, as one row under a new folder ``path``.
+
+    ``latest`` has the document texts in ``doc``.  ``updates`` (``context_id,
+    node_id, table_name, total``) names operator nodes whose outputs become
+    one descriptor of a stored result.  The rows are JSON lines with
+    ``context_id`` and ``doc``, the document's text.  The write fails if
+    ``path`` exists, so a job never writes over its input.
     """
-    doc = F.to_json(F.struct(F.col("context_id"), F.struct(
-        F.col("lock").alias("lock"), F.col("flow.header").alias("header"),
-        F.col("flow.body").alias("body")).alias("context")))
-    (latest.select("context_id", "lock", public_flow(F.col("flow")).alias("flow"))
-     .select(doc.alias("value")).write.mode("errorifexists").text(path))
+    docs = latest.select("context_id", "lock", "doc")
+    update = F.struct("table_name", F.col("total").cast("long").alias("total"))
+    if updates is None:
+        docs = docs.withColumn("updates", F.lit(None).cast("map<string,struct<table_name:string,total:bigint>>"))
+    else:
+        docs = docs.join(updates.groupBy("context_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("node_id", update))).alias("updates")), "context_id", "left")
+    (docs.select("context_id", "lock", edited_document(F.col("doc"), F.col("updates")).alias("doc"))
+     .write.mode("errorifexists").json(path))

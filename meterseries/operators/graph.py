@@ -32,13 +32,13 @@ def links(latest: DataFrame) -> DataFrame:
     return e.where(is_node(F.col("flow"), F.col("src"))).select(*KEY).distinct()
 
 
-def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """All pairs ``(src, dst)`` within a context joined by a chain of one or more links."""
     e = _checkpoint(edges.select(*KEY))
     step_edges = e.select("context_id", F.col("src").alias("_mid"), F.col("dst").alias("_next"))
     reach = e
     delta = e
-    for _ in range(max_rounds):
+    while True:
         step = (delta.select("context_id", "src", F.col("dst").alias("_mid"))
                 .join(step_edges, ["context_id", "_mid"], "inner")
                 .select("context_id", "src", F.col("_next").alias("dst"))
@@ -79,7 +79,7 @@ def lineage_rooms(latest: DataFrame) -> DataFrame:
             .where(F.col("room_id").isNotNull()).distinct())
 
 
-def node_depth(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def node_depth(latest: DataFrame) -> DataFrame:
     """Longest chain of links back to a node without links: ``context_id, node_id, depth``.
 
     Depths are assigned in layers: a node gets ``1 + max`` of its linked
@@ -91,7 +91,7 @@ def node_depth(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     edges = _checkpoint(links(latest).select("context_id", F.col("src").alias("pre_id"), F.col("dst").alias("node_id")))
     roots = nodes.join(edges.select("context_id", "node_id").distinct(), ["context_id", "node_id"], "left_anti")
     depth = _checkpoint(roots.withColumn("depth", F.lit(0)))
-    for _ in range(max_rounds):
+    while True:
         waiting = edges.join(depth.select("context_id", "node_id"), ["context_id", "node_id"], "left_anti")
         known = depth.select("context_id", F.col("node_id").alias("pre_id"), F.col("depth").alias("_d"))
         ready = (waiting.join(known, ["context_id", "pre_id"], "left")
@@ -118,7 +118,7 @@ def run_order(latest: DataFrame) -> DataFrame:
     return depths.select("context_id", F.row_number().over(w).cast("int").alias("step"), "node_id", "depth")
 
 
-def flow_components(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def flow_components(latest: DataFrame) -> DataFrame:
     """Group flows linked through shared node ids: ``context_id, component, size``.
 
     Label propagation on the bipartite graph of contexts and node ids: each
@@ -128,7 +128,7 @@ def flow_components(latest: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     keys = _checkpoint(flow_nodes_raw(latest).select("context_id", "node_id").distinct())
     label = _checkpoint(latest.select("context_id").distinct().withColumn("label", F.col("context_id")))
-    for _ in range(max_rounds):
+    while True:
         key_label = keys.join(label, "context_id").groupBy("node_id").agg(F.min("label").alias("_kl"))
         via_keys = keys.join(key_label, "node_id").groupBy("context_id").agg(F.min("_kl").alias("_cl"))
         nxt = _checkpoint(label.join(via_keys, "context_id", "left")

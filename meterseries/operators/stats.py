@@ -48,31 +48,28 @@ def heavy_meters(readings: DataFrame, share: float = 0.01) -> DataFrame:
                     (F.col("_n") / F.col("_total")).alias("share")))
 
 
-def exact_median(df: DataFrame, by: list[str], value: str, partitions: int | None = None) -> DataFrame:
+def exact_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per ``by`` group (mean of the two middle values for even counts).
 
-    No task ever holds a whole group.  Rows are range-partitioned on
-    ``(by..., value)``, whose sampled boundaries split a hot group by value;
-    each partition counts its rows per group, a running sum over those
-    counts (one row per partition and group) gives every partition's rank
-    offset, and rows are ranked within their partition.  The median is the
-    mean of the rows at the two middle ranks.
+    Equal values are counted first, so a frequent value is one row.  The
+    values are cut into about 1.5% wide ranges (``asinh`` keeps their order,
+    whatever their size or sign).  Running counts over the ranges tell which
+    ranges hold the middle ranks, and only the values of those are ranked.
     """
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.select(*by, F.col(value).alias("_v"))
-              .repartitionByRange(n_parts, *[F.col(c) for c in by], F.col("_v"))
-              .withColumn("_pid", F.spark_partition_id()))
-    counts = ranged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_c").over(Window.partitionBy(*by)).alias("_n"))
-    local = Window.partitionBy(*by, "_pid").orderBy("_v")
-    ranked = (ranged.withColumn("_r", F.row_number().over(local)).join(offsets, [*by, "_pid"])
-              .withColumn("_rank", F.col("_off") + F.col("_r")))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(*by).agg(F.avg("_v").alias("median"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", F.floor(F.asinh("_v") * 64)))
+    ranges = counts.groupBy(*by, "_range").agg(F.sum("_n").alias("_in"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_in").over(Window.partitionBy(*by))
+    middle = (ranges.select(*by, "_range", "_in", F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_before"),
+                            F.floor((total + 1) / 2).alias("_lo"), F.ceil((total + 1) / 2).alias("_hi"))
+              .where((F.col("_before") < F.col("_hi")) & (F.col("_before") + F.col("_in") >= F.col("_lo"))).drop("_in"))
+    within = Window.partitionBy(*by, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("_n").over(within)
+    ranked = counts.join(middle, [*by, "_range"]).withColumn("_last", last)
+    holds = [((F.col("_last") - F.col("_n") < F.col(r)) & (F.col(r) <= F.col("_last"))).cast("int") for r in ("_lo", "_hi")]
+    return (ranked.withColumn("_times", holds[0] + holds[1]).where("_times > 0")
+            .groupBy(*by).agg((F.sum(F.col("_v") * F.col("_times")) / 2).alias("median")))
 
 
 def robust_anomalies(current: DataFrame, k: float = 10.0) -> DataFrame:

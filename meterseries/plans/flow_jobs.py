@@ -472,15 +472,10 @@ def saved_documents(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     out = out or new_location(spark, "flows")
     FL.write_flows(_latest(spark, root), out)
-    text = spark.read.text(out)
-    parsed = text.select(
-        F.from_json("value", "context_id string, context struct<lock:long, header:struct<flow_id:string>>")
-        .alias("j"),
-        F.from_json("value", FL.FLOW_DDL).alias("f"),
-        F.col("value").rlike(r'"(passwd|user)"\s*:').alias("has_secret"))
-    return parsed.select(F.col("j.context_id").alias("context_id"), F.col("j.context.header.flow_id").alias("flow_id"),
-                         F.col("j.context.lock").alias("lock"), FL.node_count(F.col("f.context")).alias("n_nodes"),
-                         "has_secret")
+    written = spark.read.schema("context_id string, lock long, doc string").json(out)
+    flow = F.from_json("doc", FL.FLOW_DDL)["context"]
+    return written.select("context_id", flow["header"]["flow_id"].alias("flow_id"), "lock", FL.node_count(flow).alias("n_nodes"),
+                          F.col("doc").rlike(r'"(passwd|user)"\s*:').alias("has_secret"))
 
 
 def ingest_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

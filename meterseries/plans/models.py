@@ -21,24 +21,25 @@ def _weekday(c: str = "timestamp"):
 
 
 def seasonal_forecast(current_daily: DataFrame, holdout_start_ms: int = HOLDOUT_START_MS,
-                      weeks: int = 8, min_train_rows: int = 28) -> DataFrame:
-    """Forecast held-out days as the mean of the room's last ``weeks`` training values on the same weekday.
+                      half_life_days: float = 21.0, min_train_rows: int = 28) -> DataFrame:
+    """Forecast held-out days as the weighted mean of the room's training values on the same weekday.
+
+    All training rows count; a value's weight halves every ``half_life_days``.
 
     Trains only on rows before ``holdout_start_ms``; the held-out values are
     never read.  Rooms with fewer than ``min_train_rows`` training rows are
-    not forecast; a weekday without training values falls back to the mean
-    of the room's last four weeks of training.  Returns ``entity_id, timestamp, forecast``.
+    not forecast; a weekday without training values falls back to the weighted
+    mean of all the room's training values.  Returns ``entity_id, timestamp, forecast``.
     """
     train = current_daily.where(F.col("timestamp") < holdout_start_ms).withColumn("wd", _weekday())
     target = current_daily.where(F.col("timestamp") >= holdout_start_ms).select(
         "entity_id", "timestamp").withColumn("wd", _weekday())
     n_train = train.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_n"))
-    recent = Window.partitionBy("entity_id", "wd").orderBy(F.col("timestamp").desc())
-    profile = (train.withColumn("_r", F.row_number().over(recent)).where(F.col("_r") <= weeks)
-               .groupBy("entity_id", "wd").agg(F.avg("value").alias("_wd_mean")))
-    last_days = Window.partitionBy("entity_id").orderBy(F.col("timestamp").desc())
-    level = (train.withColumn("_r", F.row_number().over(last_days)).where(F.col("_r") <= 28)
-             .groupBy("entity_id").agg(F.avg("value").alias("_level")))
+    age = (F.lit(holdout_start_ms) - F.col("timestamp")) / F.lit(DAY_MS)
+    weighted = train.where(F.col("value").isNotNull()).withColumn("_w", F.pow(F.lit(0.5), age / F.lit(half_life_days)))
+    mean = F.try_divide(F.sum(F.col("_w") * F.col("value")), F.sum("_w"))
+    profile = weighted.groupBy("entity_id", "wd").agg(mean.alias("_wd_mean"))
+    level = weighted.groupBy("entity_id").agg(mean.alias("_level"))
     return (target.join(n_train.where(F.col("_n") >= min_train_rows), "entity_id", "left_semi")
             .join(profile, ["entity_id", "wd"], "left").join(level, "entity_id", "left")
             .select("entity_id", "timestamp", F.coalesce("_wd_mean", "_level").alias("forecast")))

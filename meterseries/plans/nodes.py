@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterseries.functions.values import parse_value
 from meterseries.operators.arithmetic import fold_series
 from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, public_flow,
-                                         set_outputs, write_flows, KINDS)
+                                         write_flows, KINDS)
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
@@ -173,7 +173,7 @@ def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataF
     table and its row count, and written as JSON text under ``docs_root``
     without credentials.  Returns ``context_id, node_id, table_name, total``.
     """
-    latest = _materialized(latest_flows(flow_docs))
+    latest = _materialized(latest_flows(flow_docs).drop("doc"))  # the texts hold passwords
     nodes = (flow_nodes_raw(latest).where((F.col("kind") == "operator") & F.col("node.type").isin(list(ARITHMETIC)))
              .select("context_id", "node_id",
                      F.concat(F.lit("r_"), F.substring(F.sha2(F.concat_ws("/", F.lit(run_tag), "context_id", "node_id"),
@@ -185,5 +185,5 @@ def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataF
         .agg(F.count(F.lit(1)).alias("_n"))
     updates = (nodes.join(written, "table_name", "left")
                .select("context_id", "node_id", "table_name", F.coalesce("_n", F.lit(0)).cast("long").alias("total")))
-    write_flows(set_outputs(latest, updates), docs_root)
+    write_flows(latest_flows(flow_docs), docs_root, _materialized(updates))
     return updates

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterseries.functions.values import is_good, parse_value
 from meterseries.operators.current import CURRENT_READINGS_SQL
 from meterseries.operators.runs import failed_runs_hourly
+from meterseries.sources.store import write_version
 from meterseries.sources.tables import table_path
 from meterseries.streaming import feeds
 from meterseries.workspace import new_location
@@ -57,10 +58,14 @@ def _current(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def upserted_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stream the feed into the clean table by id; bad current values go to ``<out>/quarantine``."""
+    """Stream the feed into the clean table by id.
+
+    Bad current values go to a new version of ``<out>/quarantine`` in each run,
+    so a stopped job can be started again with the same ``out``.
+    """
     out = out or new_location(spark, "readings_stream_upsert")
     cur = _current(spark, root, out)
-    cur.where(~is_good("value")).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    write_version(cur.where(~is_good("value")), f"{out}/quarantine")
     return cur.where(is_good("value")).withColumn("value", parse_value("value")).select(*CLEAN)
 
 

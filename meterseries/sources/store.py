@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterseries.functions.values import format_value
+from meterseries.workspace import path_kind
 
 STORE_DBNAME = "result_store"
 
@@ -96,7 +97,7 @@ def sink_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str =
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
-    if mode == "errorifexists" and _versions(df.sparkSession, path, fmt) is not None:
+    if mode == "errorifexists" and path_kind(df.sparkSession, path) is not None:
         raise FileExistsError(f"table {path} already exists")
     written = write_version(df, path, fmt)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(written)

@@ -15,15 +15,15 @@ result does not depend on how the stream was cut into micro-batches, and
 rows that arrive days late still replace older versions.  The changelog
 holds one row per key per batch; :func:`compact` folds it into a snapshot.
 
-*Deduplication* uses Spark's state store: ``dropDuplicatesWithinWatermark``
-on all columns, with the watermark on the ingest time.  Ingest time never
-runs late, so no row is dropped as late data, and the state only holds the
-rows of the last ``dedupe_window``.
+*Deduplication* uses Spark's state store: ``dropDuplicates`` on all columns,
+without a watermark, so a repeat is dropped however late it comes.  The state
+holds a key per distinct row, spread over the shuffle partitions; for a large
+feed, use the RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ from meterseries.functions.clock import hour_start
 from meterseries.operators.current import latest_per_key, reading_order
 from meterseries.operators.runs import report_order, with_status
 from meterseries.sources.tables import NODE_RUNS, READINGS
+from meterseries.workspace import path_kind
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -45,8 +46,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path_kind(spark, path) == "file":
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -103,18 +104,13 @@ def stream_current_readings(spark: SparkSession, source: str, table: str, checkp
 
 
 def stream_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
-                  dedupe_window: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Write each distinct feed row once to ``out``; returns the written rows.
 
-    Rows equal in all six columns (NULLs equal) are repeats; a repeat that
-    arrives within ``dedupe_window`` of ingest time of the first copy is dropped.
+    Rows equal in all six columns (NULLs equal) are repeats.
     """
     cols = [f.name for f in READINGS.fields]
-    stream = (file_stream(spark, source, READINGS, max_files_per_trigger)
-              .withColumn("_ingest", F.current_timestamp())
-              .withWatermark("_ingest", dedupe_window)
-              .dropDuplicatesWithinWatermark(cols)
-              .select(*cols))
+    stream = file_stream(spark, source, READINGS, max_files_per_trigger).dropDuplicates(cols)
     query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)

@@ -31,6 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder`` as the file system behind ``path`` has it, or None if nothing is there."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(where):
+        return None
+    return "folder" if system.getFileStatus(where).isDirectory() else "file"
+
+
 def new_location(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the checkpoint root for data of ``kind``."""
     return posixpath.join(checkpoint_root(spark), SUBFOLDER, kind, uuid.uuid4().hex)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterseries.operators import flows as FL
@@ -177,3 +178,12 @@ def test_cycle_and_lineage_sql_agree_on_a_cyclic_flow(spark):
     con.register("flow_docs", flow_docs)
     assert diff_frames(graph.flow_cycles(latest).toPandas(), con.sql(CYCLES_SQL).df()) is None
     assert diff_frames(graph.lineage_rooms(latest).toPandas(), con.sql(LINEAGE_SQL).df()) is None
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"context": {"lock": 1}}', True), (' {"context": {}} \n', True), ("{'context': {}}", False), ('{"context": {}} trailing', False),
+    ('{"context": {}}]', False), ('{"context": {}}, {"context": {}}', False), ('{"context": {"lock": 1', False), ('{"context": 5}', False),
+    ('[{"context": {}}]', False), ("", False), (None, False)])
+def test_only_whole_json_objects_are_valid(spark, text, valid):
+    docs = spark.createDataFrame([("c", 1, None, text)], "context_id string, lock long, fetched_at timestamp, doc string")
+    assert FL.parse_flows(docs).first().valid == valid

@@ -85,7 +85,7 @@ def test_exact_median_splits_hot_groups(spark):
     rows = [("hot", float(rnd.randint(0, 50))) for _ in range(3001)] + [("hot", 7.0)] * 500
     rows += [("even", 1.0), ("even", 4.0), ("one", 2.5)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.median for r in exact_median(df, ["k"], "v", partitions=7).collect()}
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
     for key in ("hot", "even", "one"):
         vs = sorted(v for k, v in rows if k == key)
         n = len(vs)

@@ -135,10 +135,23 @@ def test_write_back_stores_results_and_documents(spark, data_dir, scratch):
     joined = (stored.join(tags, "table_name").select("context_id", "node_id", "pos", F.col("value").cast("double"))
               .exceptAll(results.select("context_id", "node_id", "pos", "value")))
     assert joined.count() == 0
-    text = spark.read.text(f"{scratch}/docs")
-    assert text.where(F.col("value").rlike('"(passwd|user|ip)"')).count() == 0
-    first = json.loads(text.first().value)
-    assert "context" in first and "body" in first["context"]
+    tables = {(u.context_id, u.node_id): u for u in updates}
+    before = {r.context_id: json.loads(r.doc) for r in flow_jobs.FL.latest_flows(read_flow_docs(spark, root)).select("context_id", "doc").collect()}
+    written = {r.context_id: json.loads(r.doc) for r in spark.read.json(f"{scratch}/docs").collect()}
+    assert written.keys() == before.keys()
+    for context_id, doc in before.items():
+        for kind, members in doc["context"]["body"].items():
+            for node_id, node in members.items():
+                update = tables.get((context_id, node_id)) if kind == "operator" else None
+                if update:
+                    old = (node.get("outputs") or [{}])[0].get("chart") or {}
+                    node["outputs"] = [{"chart": {"title": old.get("title"), "tag_id": old.get("tag_id"),
+                                                  "fetch_strategy": {"type": "fetch_more", "total": update.total}},
+                                        "database": {"type": "mysql", "params": {"dbname": "result_store", "table": update.table_name}}}]
+                for output in node.get("outputs") or []:
+                    for secret in ("ip", "user", "passwd"):
+                        output["database"]["params"].pop(secret, None)
+        assert written[context_id] == doc  # nothing else has changed, types included
 
 
 def test_by_day_node_is_ordered_and_exclusive(spark, data_dir):

@@ -11,6 +11,7 @@ from frames import diff_frames
 from meterseries.functions.values import is_good, parse_value
 from meterseries.operators.current import current_readings_all
 from meterseries.operators.runs import latest_status
+from meterseries.plans import stream_jobs
 from meterseries.streaming import feeds
 from meterseries.sources.tables import READINGS, read_node_runs, scan_readings
 
@@ -97,3 +98,20 @@ def test_run_status_upsert_equals_batch_rule(spark, data_dir, scratch):
                         "start_at", "end_at")
     expected = latest_status(read_node_runs(spark, root))
     assert diff_frames(got.toPandas(), expected.toPandas()) is None
+
+
+def test_upserted_feed_can_be_started_again(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    first = sorted(map(repr, stream_jobs.upserted_feed(spark, root, scratch).collect()))
+    assert sorted(map(repr, stream_jobs.upserted_feed(spark, root, scratch).collect())) == first
+
+
+def test_folder_table_given_as_uri_and_late_repeats(spark, data_dir, scratch):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "readings.parquet")).limit(200)
+    table = f"file://{scratch}/feed.parquet"
+    rows.coalesce(1).write.parquet(table)
+    out = feeds.stream_dedupe(spark, table, f"{scratch}/out", f"{scratch}/state")
+    n = rows.distinct().count()
+    assert out.count() == n
+    rows.coalesce(1).write.mode("append").parquet(table)  # the same rows arrive again in a later run
+    assert feeds.stream_dedupe(spark, table, f"{scratch}/out", f"{scratch}/state").count() == n

@@ -80,3 +80,8 @@ def test_format_matches_independent_rule_and_round_trips(spark, xs):
 def test_power_of_two_tie_is_shortest(spark):
     df = spark.createDataFrame([(2.0 ** -24,)], "x double")
     assert df.select(format_value("x")).first()[0] == "5.960464477539063E-8"
+
+
+def test_line_break_after_a_number_is_not_good(spark):
+    rows = spark.createDataFrame([("12.5\n",), ("12.5",), (" 12.5 ",)], "v string").select(is_good("v").alias("g")).collect()
+    assert [r.g for r in rows] == [False, True, True]
