@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.llm.frames import batch, lists, total_bytes
-from meterseries.llm.words import WORDS, Tokens, _power_tables, full_runs, mix, ranges, runs, text_blocks
+from meterseries.llm.words import WORDS, Tokens, power_tables, full_runs, mix, ranges, runs, text_blocks
 
 WINDOW = 13
 ANCHOR = 5
@@ -154,7 +154,7 @@ _STRETCHES = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("sizes",
 
 
 def _stretch_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    up, down = _power_tables(len(words) + 1)
+    up, down = power_tables(len(words) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.astype(np.uint64) + np.uint64(1)) * up[:len(words)])])
     return mix((sums[starts + sizes] - sums[starts]) * down[starts] + sizes.astype(np.uint64))
 

@@ -52,7 +52,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
     if not _powers or len(_powers["up"]) < n:
         size = max(n, BLOCK_BYTES + 1)
@@ -114,7 +114,7 @@ class Tokens:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
-        up, down = _power_tables(n + 1)
+        up, down = power_tables(n + 1)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values[self.data] * up[:n], out=sums[1:])
         self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts]
