@@ -19,7 +19,6 @@ a shard once per task, not once per document.
 
 from __future__ import annotations
 
-import hashlib
 from itertools import compress
 
 import numpy as np

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_U64 = (1 << 64) - 1
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -156,8 +155,3 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``starts[i], starts[i] + 1, ...`` with ``counts[i]`` items each, one after the other."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
-
-
-def signed(values: np.ndarray) -> np.ndarray:
-    """Unsigned hashes as the signed integers that Spark's long columns hold."""
-    return values.view(np.int64)
