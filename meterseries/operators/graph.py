@@ -1,23 +1,26 @@
 """Graph questions over predecessor links: reachability, lineage, depth, cycles, components.
 
-Links form one table ``(context_id, pre_id, node_id)`` over all flows.
-Reachability is the semi-naive transitive closure: each round joins only
-the pairs found in the previous round with the links, so every pair is
-derived once, and the number of rounds is the longest chain, not the number
-of flows.  Each round's result is checkpointed to the session's shared
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recovered from storage instead of recomputed from the first round.
+A flow's graph lies in its own document, so questions about one flow are
+answered row by row, without a shuffle: a small Arrow-batched helper walks
+the document's links in time linear in what it returns.  Only
+:func:`flow_components`, which links flows to each other, runs in rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterseries.operators.flows import flow_nodes_raw, is_node
+from meterseries.operators.flows import KINDS, flow_nodes_raw
 from meterseries.workspace import checkpoint_root
 
-KEY = ["context_id", "src", "dst"]
+
+ARROW = {"string": pa.string(), "int": pa.int32()}
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -25,35 +28,75 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def links(latest: DataFrame) -> DataFrame:
-    """Known predecessor links: ``context_id, src`` (predecessor) ``, dst`` (node), without repeats."""
-    n = flow_nodes_raw(latest)
-    e = n.select("context_id", "flow", F.col("node_id").alias("dst"), F.explode("node.pre").alias("src"))
-    return e.where(is_node(F.col("flow"), F.col("src"))).select(*KEY).distinct()
-
-
-def reachability(edges: DataFrame) -> DataFrame:
-    """All pairs ``(src, dst)`` within a context joined by a chain of one or more links."""
-    e = _checkpoint(edges.select(*KEY))
-    step_edges = e.select("context_id", F.col("src").alias("_mid"), F.col("dst").alias("_next"))
-    reach = e
-    delta = e
-    while True:
-        step = (delta.select("context_id", "src", F.col("dst").alias("_mid"))
-                .join(step_edges, ["context_id", "_mid"], "inner")
-                .select("context_id", "src", F.col("_next").alias("dst"))
-                .distinct())
-        new = _checkpoint(step.join(reach, KEY, "left_anti"))
-        if new.isEmpty():
-            break
-        reach = _checkpoint(reach.unionByName(new))
-        delta = new
-    return reach
+def _known_links(nodes: list[dict]) -> dict[str, set[str]]:
+    """Each node's predecessors that are nodes of the same flow."""
+    pre = {n["node_id"]: set() for n in nodes}
+    for n in nodes:
+        pre[n["node_id"]] |= {p for p in n["pre"] or [] if p in pre}
+    return pre
+
+
+def _ancestors(nodes: list[dict]) -> list[dict]:
+    """All pairs (src, dst) where src is reached from dst through one or more predecessor links."""
+    pre = _known_links(nodes)
+    pairs = []
+    for dst in pre:
+        found, waiting = set(), list(pre[dst])
+        while waiting:
+            src = waiting.pop()
+            if src not in found:
+                found.add(src)
+                waiting.extend(pre[src])
+        pairs.extend({"src": src, "dst": dst} for src in found)
+    return pairs
+
+
+def _depths(nodes: list[dict]) -> list[dict]:
+    """Longest chain of links behind each node; None for nodes on a cycle or fed by one."""
+    pre = _known_links(nodes)
+    later = {n: [] for n in pre}
+    for n, sources in pre.items():
+        for p in sources:
+            later[p].append(n)
+    missing = {n: len(sources) for n, sources in pre.items()}
+    depth = {n: 0 for n, k in missing.items() if k == 0}
+    ready = list(depth)
+    for n in ready:
+        for m in later[n]:
+            depth[m] = max(depth.get(m, 0), depth[n] + 1)
+            missing[m] -= 1
+            if missing[m] == 0:
+                ready.append(m)
+    return [{"node_id": n, "depth": depth[n] if missing[n] == 0 else None} for n in pre]
+
+
+def _per_flow(latest: DataFrame, walk: Callable[[list[dict]], list[dict]], **fields: str) -> DataFrame:
+    """``context_id`` and the ``fields`` (name and type) of each element that ``walk`` returns for a flow's nodes."""
+    def entries(kind: str) -> Column:
+        nodes = F.map_entries(F.col("flow.body")[kind])
+        return F.coalesce(F.transform(nodes, lambda e: F.struct(e["key"].alias("node_id"), e["value"]["pre"].alias("pre"))),
+                          F.array().cast("array<struct<node_id:string,pre:array<string>>>"))
+
+    element = pa.list_(pa.struct([(name, ARROW[kind]) for name, kind in fields.items()]))
+    ddl = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+
+    def batch(flows: pa.Array) -> pa.Array:
+        return pa.array([walk(nodes) for nodes in flows.to_pylist()], element)
+
+    # Ship this module's helpers to executors by value, so they need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    walked = F.arrow_udf(batch, f"array<struct<{ddl}>>")(F.concat(*[entries(k) for k in KINDS]))
+    return latest.select("context_id", F.explode(walked).alias("_x")).select("context_id", "_x.*")
+
+
+def reachability(latest: DataFrame) -> DataFrame:
+    """All pairs ``context_id, src, dst`` joined by a chain of one or more links from ``src`` to ``dst``."""
+    return _per_flow(latest, _ancestors, src="string", dst="string")
 
 
 def flow_cycles(latest: DataFrame) -> DataFrame:
     """Nodes that reach themselves through one or more links: ``context_id, node_id``."""
-    r = reachability(links(latest))
+    r = reachability(latest)
     return r.where(F.col("src") == F.col("dst")).select("context_id", F.col("src").alias("node_id"))
 
 
@@ -69,7 +112,7 @@ def lineage_rooms(latest: DataFrame) -> DataFrame:
                     F.when(F.col("kind") == "source", F.col("node.entity.id")).alias("_entity"),
                     F.transform(F.coalesce(F.col("node.outputs"), F.array()),
                                 lambda o: o["database"]["params"]["where"]["entity_id"]).alias("_where"))
-    r = reachability(links(latest)).where(F.col("src") != F.col("dst"))
+    r = reachability(latest).where(F.col("src") != F.col("dst"))
     ancestors = r.join(info, ["context_id", "src"], "inner")
     from_sources = ancestors.select("context_id", F.col("dst").alias("node_id"), F.col("_entity").alias("room_id"))
     from_outputs = ancestors.select("context_id", F.col("dst").alias("node_id"),
@@ -82,29 +125,9 @@ def lineage_rooms(latest: DataFrame) -> DataFrame:
 def node_depth(latest: DataFrame) -> DataFrame:
     """Longest chain of links back to a node without links: ``context_id, node_id, depth``.
 
-    Depths are assigned in layers: a node gets ``1 + max`` of its linked
-    predecessors' depths once all of them have one.  Nodes on a cycle, or
-    reached from one, never qualify and get NULL.  The number of rounds is
-    the longest chain plus one.
+    Nodes on a cycle, or reached from one, have no such chain and get NULL.
     """
-    nodes = _checkpoint(flow_nodes_raw(latest).select("context_id", "node_id").distinct())
-    edges = _checkpoint(links(latest).select("context_id", F.col("src").alias("pre_id"), F.col("dst").alias("node_id")))
-    roots = nodes.join(edges.select("context_id", "node_id").distinct(), ["context_id", "node_id"], "left_anti")
-    depth = _checkpoint(roots.withColumn("depth", F.lit(0)))
-    while True:
-        waiting = edges.join(depth.select("context_id", "node_id"), ["context_id", "node_id"], "left_anti")
-        known = depth.select("context_id", F.col("node_id").alias("pre_id"), F.col("depth").alias("_d"))
-        ready = (waiting.join(known, ["context_id", "pre_id"], "left")
-                 .groupBy("context_id", "node_id")
-                 .agg(F.count(F.lit(1)).alias("_k"), F.count("_d").alias("_kd"), F.max("_d").alias("_md"))
-                 .where(F.col("_k") == F.col("_kd"))
-                 .select("context_id", "node_id", (F.col("_md") + 1).alias("depth")))
-        ready = _checkpoint(ready)
-        if ready.isEmpty():
-            break
-        depth = _checkpoint(depth.unionByName(ready))
-    return (nodes.join(depth, ["context_id", "node_id"], "left")
-            .select("context_id", "node_id", F.col("depth").cast("int")))
+    return _per_flow(latest, _depths, node_id="string", depth="int")
 
 
 def run_order(latest: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import DAY_MS, hour_start, local_day_start, local_hour_of_day, local_month
+from meterseries.functions.values import is_good, parse_value
+from meterseries.operators.current import day_order, latest_per_key
 
 
 def daily_rollup(current: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def with_rooms(current_daily: DataFrame, rooms: DataFrame) -> DataFrame:
 def building_daily_totals(current_daily: DataFrame, rooms: DataFrame) -> DataFrame:
     """Daily energy per building: ``build_id, timestamp, value, n_rooms``."""
     return (with_rooms(current_daily, rooms).groupBy("build_id", "timestamp")
-            .agg(F.sum("value").alias("value"), F.count_distinct("entity_id").alias("n_rooms")))
+            .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_rooms")))  # a room has one row a day
 
 
 def floor_share(current_daily: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -79,10 +81,10 @@ def floor_share(current_daily: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def hierarchy_rollup(current_daily: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Totals at floor (3), building (2), project (1) and overall (0) level in one ROLLUP."""
-    joined = with_rooms(current_daily, rooms)
-    out = (joined.rollup("project_id", "build_id", "floor_id")
-           .agg(F.sum("value").alias("value"), F.count_distinct("entity_id").alias("n_rooms"),
+    """Totals at floor (3), building (2), project (1) and overall (0) level in one ROLLUP over the rooms' totals."""
+    totals = current_daily.groupBy("entity_id").agg(F.sum("value").alias("value"))
+    out = (with_rooms(totals, rooms).rollup("project_id", "build_id", "floor_id")
+           .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_rooms"),
                 F.grouping_id("project_id", "build_id", "floor_id").alias("_g")))
     level = (F.when(F.col("_g") == 0, 3).when(F.col("_g") == 1, 2).when(F.col("_g") == 3, 1).otherwise(0))
     return out.select(level.cast("int").alias("level"), "project_id", "build_id", "floor_id", "value", "n_rooms")
@@ -154,3 +156,27 @@ def reconcile_daily(current: DataFrame, day_values_all: DataFrame) -> DataFrame:
     return (feed.join(day, ["entity_id", "timestamp"], "full")
             .withColumn("diff", F.col("day_value") - F.col("feed_value"))
             .select("entity_id", "timestamp", "feed_value", "day_value", "diff"))
+
+
+def filled_daily(day_values: DataFrame, readings_by_day: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each room's daily series without missing days: ``room_id, day_start, value, source``.
+
+    A room's series runs from the first to the last local day with a good
+    delivered value.  ``source`` tells where a day's value is from:
+    ``delivered`` (the latest row of ``day_values`` for that day), ``feed``
+    (``readings_by_day``, see :func:`daily_rollup`) or ``none`` (NULL).  Rows
+    that sit some hours after midnight count for their own day.
+    """
+    key = ["room_id", "day_start"]
+    days = day_values.withColumn("day_start", local_day_start("timestamp"))
+    delivered = (latest_per_key(days, ["entity_id", "day_start"], day_order()).where(is_good("value"))
+                 .join(rooms.select(F.col("room_id").alias("entity_id")), "entity_id", "left_semi")
+                 .select(F.col("entity_id").alias("room_id"), "day_start", parse_value("value").alias("_delivered")))
+    feed = readings_by_day.select(F.col("entity_id").alias("room_id"), F.col("timestamp").alias("day_start"),
+                                  F.col("value").alias("_feed"))
+    span = delivered.groupBy("room_id").agg(F.min("day_start").alias("_from"), F.max("day_start").alias("_to"))
+    every_day = span.select("room_id", F.explode(F.sequence("_from", "_to", F.lit(DAY_MS))).alias("day_start"))
+    return (every_day.join(delivered, key, "left").join(feed, key, "left")
+            .select(*key, F.coalesce("_delivered", "_feed").alias("value"),
+                    F.when(F.col("_delivered").isNotNull(), "delivered").when(F.col("_feed").isNotNull(), "feed")
+                    .otherwise("none").alias("source")))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import HOUR_MS, instant_to_local_wall, parse_wall
+from meterseries.operators.current import latest_per_key
 
 FINISHED = ("SUCCESS", "FAILED")
 
@@ -77,4 +78,22 @@ def failed_runs_hourly(runs: DataFrame) -> DataFrame:
     last = failed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     hour = F.date_trunc("HOUR", parse_wall("end_at"))
     return (last.withColumn("hour_start", hour.cast("timestamp_ntz")).groupBy("node_type", "hour_start")
-            .agg(F.count_distinct("run_id").alias("n_failed")))
+            .agg(F.count(F.lit(1)).alias("n_failed")))  # one row per run
+
+
+def retry_history(runs: DataFrame) -> DataFrame:
+    """Failed runs of each node before its first success: ``context_id, node_id, success_run_id, n_failed_before``.
+
+    A node that never succeeded has no ``success_run_id``, and all its failed
+    runs count.  Nodes without a finished run give no row.  Wall times are
+    compared as text, which sorts by time.
+    """
+    node = ["context_id", "node_id"]
+    finished = with_status(runs).where(F.col("status").isin(*FINISHED))
+    outcome = latest_per_key(finished, [*node, "run_id"], (
+        F.col("reported_at").desc_nulls_last(), (F.col("status") == "FAILED").desc(), F.col("start_at").asc()))
+    first = outcome.groupBy(*node).agg(
+        F.min(F.when(F.col("status") == "SUCCESS", F.struct("start_at", "run_id"))).alias("_first"))
+    before = (F.col("status") == "FAILED") & (F.col("_first").isNull() | (F.col("start_at") < F.col("_first.start_at")))
+    return (outcome.join(first, node).groupBy(*node)
+            .agg(F.max("_first.run_id").alias("success_run_id"), F.count(F.when(before, 1)).alias("n_failed_before")))

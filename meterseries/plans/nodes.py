@@ -8,13 +8,14 @@ by position.  Running a single node is the same job restricted to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterseries.functions.values import parse_value
 from meterseries.operators.arithmetic import fold_series
 from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, public_flow,
                                          write_flows, KINDS)
+from meterseries.operators.graph import node_depth
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
@@ -38,14 +39,15 @@ def operand_specs(latest: DataFrame, node_types: tuple[str, ...] = tuple(ARITHME
                     as_long(params["where"]["end"]).alias("end_ms"))
 
 
-def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
-    """Every operand's series: ``context_id, node_id, operand, pos, value`` (text).
+SERIES = ["context_id", "node_id", "operand"]
+
 
-    Sliced operands read ``tables[table_name]`` with the exact entity and
-    ``start <= timestamp < end``, numbered by (timestamp, id); stored
-    operands read ``stored`` rows of their table by ``pos``.
+def slice_rows(specs: DataFrame, tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """The slice that each spec with ``has_where`` names: ``keys, pos, timestamp, value`` (text).
+
+    A slice has the rows of ``tables[table_name]`` with the exact entity and
+    ``start <= timestamp < end``, numbered by timestamp, id and value text.
     """
-    keys = ["context_id", "node_id", "operand"]
     sliced = None
     for name, table in tables.items():
         s = specs.where(F.col("has_where") & (F.col("table_name") == name)).select(
@@ -54,11 +56,34 @@ def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataF
         cond = (rows["entity_id"] == s["_e"]) & time_range(s["start_ms"], s["end_ms"], "left")
         part = rows.join(s, cond, "inner").select(*keys, "id", "timestamp", "value")
         sliced = part if sliced is None else sliced.unionByName(part)
-    numbered = with_position(sliced, by=keys, order_by=series_order()).select(*keys, "pos", "value")
-    from_store = (specs.where(~F.col("has_where")).select(*keys, "table_name")
+    return with_position(sliced, by=keys, order_by=series_order()).select(*keys, "pos", "timestamp", "value")
+
+
+def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """Every operand's series, a slice or a stored result: ``context_id, node_id, operand, pos, value`` (text)."""
+    from_store = (specs.where(~F.col("has_where")).select(*SERIES, "table_name")
                   .join(stored.select("table_name", "pos", "value"), "table_name", "inner")
-                  .select(*keys, "pos", "value"))
-    return numbered.unionByName(from_store)
+                  .select(*SERIES, "pos", "value"))
+    return slice_rows(specs, tables, SERIES).drop("timestamp").unionByName(from_store)
+
+
+def mispaired_positions(latest: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Positions at which a node combines different times: ``context_id, node_id, n_pos, n_mispaired, first_mispaired``.
+
+    One row per add or minus node with two or more slices as operands.  A
+    missing or repeated row in one slice shifts all that follow it.  Stored
+    results have no times and are left out.
+    """
+    node = ["context_id", "node_id"]
+    specs = _materialized(operand_specs(latest).where("has_where"))
+    several = specs.groupBy(*node).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    positions = (slice_rows(specs, tables, SERIES).groupBy(*node, "pos")
+                 .agg(F.count(F.lit(1)).alias("k"), (F.min("timestamp") != F.max("timestamp")).alias("mispaired")))
+    found = (positions.join(several, node).where(F.col("k") == F.col("n")).groupBy(*node)
+             .agg(F.count(F.lit(1)).alias("n_pos"), F.count(F.when(F.col("mispaired"), 1)).alias("n_mispaired"),
+                  F.min(F.when(F.col("mispaired"), F.col("pos"))).alias("first_mispaired")))
+    return several.join(found, node, "left").select(
+        *node, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_pos", "n_mispaired")], "first_mispaired")
 
 
 def _materialized(specs: DataFrame) -> DataFrame:
@@ -187,3 +212,61 @@ def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataF
                .select("context_id", "node_id", "table_name", F.coalesce("_n", F.lit(0)).cast("long").alias("total")))
     write_flows(latest_flows(flow_docs), docs_root, _materialized(updates))
     return updates
+
+
+def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Run every flow from the meter tables, each node's result feeding the next.
+
+    A by_day node yields one series per output with a slice, an add or minus
+    node the fold of all its predecessors' series, and a sink its first
+    predecessor's first series.  Other nodes, and nodes on a cycle or fed by
+    one, yield none.  Nodes run in layers: all nodes of all flows with equally
+    long chains behind them are one job, and each layer is written below
+    ``out`` before the next reads it.  Returns ``context_id, node_id, pos,
+    value`` of every add, minus and sink node.
+    """
+    spark = latest.sparkSession
+    nodes = flow_nodes_raw(latest).where(F.col("kind") != "source").select(
+        "context_id", "node_id", F.when(F.col("kind") == "sink", "sink").otherwise(F.col("node.type")).alias("type"),
+        F.coalesce("node.pre", F.array().cast("array<string>")).alias("pre"),
+        F.filter("node.outputs", lambda o: o["database"]["params"]["where"].isNotNull()).alias("slices"))
+    nodes = _materialized(nodes.where(F.col("type").isin("filter/by_day", "sink", *ARITHMETIC))
+                          .join(node_depth(latest).where("depth is not null"), ["context_id", "node_id"]))
+
+    params = F.col("out.database.params")
+    slices = nodes.where("type = 'filter/by_day'").select(
+        "context_id", "node_id", F.posexplode("slices").alias("series", "out")).select(
+        "context_id", "node_id", "series", params["table"].alias("table_name"), F.lit(True).alias("has_where"),
+        params["where"]["entity_id"].alias("entity_id"), as_long(params["where"]["start"]).alias("start_ms"),
+        as_long(params["where"]["end"]).alias("end_ms"))
+    columns = "context_id string, node_id string, series int, pos long, value double"
+    (slice_rows(slices, tables, ["context_id", "node_id", "series"])
+     .select("context_id", "node_id", "series", "pos", parse_value("value").alias("value"))
+     .write.parquet(f"{out}/layer=0"))
+
+    computed = nodes.where("type != 'filter/by_day'")
+    # A sink that no series reaches yields none itself; other computed nodes always yield one.
+    yields = nodes.select("context_id", F.col("node_id").alias("pre_id"), F.col("type").alias("pre_type"),
+                          F.when(F.col("type") == "filter/by_day", F.coalesce(F.size("slices"), F.lit(0)))
+                          .otherwise(1).alias("n_series"))
+    operands = (computed.select("context_id", "node_id", "type", "depth", F.posexplode("pre").alias("i", "pre_id"))
+                .join(yields, ["context_id", "pre_id"]).where("n_series > 0")
+                .select("context_id", "node_id", "type", "depth", "i", "pre_id",
+                        F.explode(F.sequence(F.lit(0), F.col("n_series") - 1)).alias("series")))
+    order = Window.partitionBy("context_id", "node_id").orderBy("i", "series")
+    operands = _materialized(operands.withColumn("operand", F.row_number().over(order))
+                             .where("type != 'sink' or operand = 1"))
+    by = ["context_id", "node_id"]
+    layers = [r.depth for r in operands.select("depth").distinct().orderBy("depth").collect()]
+    for depth in layers:
+        layer = operands.where(F.col("depth") == depth)
+        done = spark.read.schema(columns).parquet(out)
+        values = (layer.select(*by, "operand", "pre_id", "series")
+                  .join(done.withColumnRenamed("node_id", "pre_id"), ["context_id", "pre_id", "series"])
+                  .select(*by, "operand", "pos", "value"))
+        n = layer.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.first(
+            F.when(F.col("type") == "operator/minus", "minus").otherwise("add")).alias("op"))
+        (fold_series(values, n, None, by=by).withColumn("series", F.lit(0))
+         .write.parquet(f"{out}/layer={depth}"))
+    return (spark.read.schema(columns + ", layer int").parquet(out).where("layer > 0")
+            .select("context_id", "node_id", "pos", "value"))

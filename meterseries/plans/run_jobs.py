@@ -36,6 +36,22 @@ SELECT run_id, last.c AS context_id, last.n AS node_id, last.t AS node_type,
        strftime(start_ts, '%Y-%m-%d %H:%M:%S') AS start_at
 FROM per, as_of_time WHERE fin = 0 AND start_ts < a - INTERVAL 1 HOUR"""
 
+RETRIES_SQL = _NORMALISED + """
+, fin AS (
+  SELECT context_id, node_id, run_id, status, start_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY context_id, node_id, run_id
+                                 ORDER BY reported_at DESC NULLS LAST, (status = 'FAILED') DESC, start_at) AS rn
+    FROM s WHERE status IN ('SUCCESS', 'FAILED')) WHERE rn = 1
+), ok AS (
+  SELECT context_id, node_id, run_id, start_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY context_id, node_id ORDER BY start_at, run_id) AS rn
+    FROM fin WHERE status = 'SUCCESS') WHERE rn = 1
+)
+SELECT f.context_id, f.node_id, any_value(ok.run_id) AS success_run_id,
+       count(*) FILTER (WHERE f.status = 'FAILED' AND (ok.run_id IS NULL OR f.start_at < ok.start_at)) AS n_failed_before
+FROM fin f LEFT JOIN ok ON f.context_id = ok.context_id AND f.node_id = ok.node_id
+GROUP BY f.context_id, f.node_id"""
+
 
 def durations_by_type(spark: SparkSession, root: str) -> DataFrame:
     """How long finished runs take and how often they fail, per node type."""
@@ -45,3 +61,8 @@ def durations_by_type(spark: SparkSession, root: str) -> DataFrame:
 def unfinished_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs that started more than an hour before the log's last report and never finished."""
     return runs.stuck_runs(read_node_runs(spark, root))
+
+
+def retries(spark: SparkSession, root: str) -> DataFrame:
+    """How many runs of each node failed before one succeeded."""
+    return runs.retry_history(read_node_runs(spark, root))
