@@ -70,12 +70,42 @@ def _depths(nodes: list[dict]) -> list[dict]:
     return [{"node_id": n, "depth": depth[n] if missing[n] == 0 else None} for n in pre]
 
 
+def _operands(nodes: list[dict]) -> list[dict]:
+    """The series that each add, minus and sink node reads when a flow runs from its sources.
+
+    A by_day node yields a series per slice, add and minus nodes yield one,
+    and a sink passes on the first that reaches it.  Other nodes, and nodes on
+    a cycle or fed by one, yield none.
+    """
+    by_id = {n["node_id"]: n for n in reversed(nodes)}
+    depth = {d["node_id"]: d["depth"] for d in _depths(nodes) if d["depth"] is not None}
+    yielded = {}
+    rows = []
+    for node_id in sorted(depth, key=depth.get):
+        node = by_id[node_id]
+        if node["type"] == "filter/by_day":
+            yielded[node_id] = max(node["n_slices"] or 0, 0)
+        if node["type"] not in ("operator/add", "operator/minus", "sink"):
+            continue
+        found = [(p, k) for p in node["pre"] or [] for k in range(yielded.get(p, 0))]
+        if node["type"] == "sink":
+            found = found[:1]
+        yielded[node_id] = 1 if found or node["type"] != "sink" else 0
+        rows.extend({"node_id": node_id, "type": node["type"], "depth": depth[node_id], "operand": i, "pre_id": p,
+                     "series": k} for i, (p, k) in enumerate(found))
+    return rows
+
+
 def _per_flow(latest: DataFrame, walk: Callable[[list[dict]], list[dict]], **fields: str) -> DataFrame:
     """``context_id`` and the ``fields`` (name and type) of each element that ``walk`` returns for a flow's nodes."""
     def entries(kind: str) -> Column:
         nodes = F.map_entries(F.col("flow.body")[kind])
-        return F.coalesce(F.transform(nodes, lambda e: F.struct(e["key"].alias("node_id"), e["value"]["pre"].alias("pre"))),
-                          F.array().cast("array<struct<node_id:string,pre:array<string>>>"))
+        has_where = lambda o: o["database"]["params"]["where"].isNotNull()
+        return F.coalesce(F.transform(nodes, lambda e: F.struct(
+            e["key"].alias("node_id"), e["value"]["pre"].alias("pre"),
+            F.when(F.lit(kind == "operator"), e["value"]["type"]).otherwise(kind).alias("type"),
+            F.size(F.filter(e["value"]["outputs"], has_where)).alias("n_slices"))),
+            F.array().cast("array<struct<node_id:string,pre:array<string>,type:string,n_slices:int>>"))
 
     element = pa.list_(pa.struct([(name, ARROW[kind]) for name, kind in fields.items()]))
     ddl = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
@@ -130,6 +160,16 @@ def node_depth(latest: DataFrame) -> DataFrame:
     return _per_flow(latest, _depths, node_id="string", depth="int")
 
 
+def run_operands(latest: DataFrame) -> DataFrame:
+    """What each computed node reads when its flow runs from the sources.
+
+    ``context_id, node_id, type, depth, operand, pre_id, series``: operand
+    number ``operand`` is series ``series`` (from 0) of node ``pre_id``.
+    """
+    return _per_flow(latest, _operands, node_id="string", type="string", depth="int", operand="int", pre_id="string",
+                     series="int")
+
+
 def run_order(latest: DataFrame) -> DataFrame:
     """A run order of every flow: ``context_id, step, node_id, depth``, predecessors first.
 

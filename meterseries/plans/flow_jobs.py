@@ -18,14 +18,14 @@ from meterseries.workspace import new_location
 
 
 # Reference SQL (DuckDB dialect) for the jobs below, used to check the DataFrame plans.
-_PARSED_DOCS_SQL = """
+PARSED_DOCS_SQL = """
 parsed AS (
   SELECT context_id, "lock", fetched_at, doc,
          coalesce(CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT'
                        AND json_type(doc, '$.context') = 'OBJECT' END, false) AS valid
   FROM flow_docs
 )"""
-_LATEST_SQL = "WITH " + _PARSED_DOCS_SQL + """
+_LATEST_SQL = "WITH " + PARSED_DOCS_SQL + """
 , latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY context_id ORDER BY "lock" DESC) AS rn FROM parsed WHERE valid)
@@ -37,7 +37,7 @@ _LATEST_SQL = "WITH " + _PARSED_DOCS_SQL + """
         FROM latest, (VALUES ('source'), ('operator'), ('sink')) AS k(kind))
 ), keys AS (SELECT DISTINCT context_id, node_id FROM nodes)"""
 
-FETCHED_DOCUMENTS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+FETCHED_DOCUMENTS_SQL = "WITH " + PARSED_DOCS_SQL + """
 SELECT context_id, "lock", fetched_at, valid,
        CASE WHEN valid THEN json_extract_string(doc, '$.context.header.flow_id') END AS flow_id,
        CASE WHEN valid THEN CAST(len(coalesce(json_keys(doc, '$.context.body.operator'), [])) AS INTEGER) END AS n_operators,
@@ -45,7 +45,7 @@ SELECT context_id, "lock", fetched_at, valid,
        CASE WHEN valid THEN CAST(len(coalesce(json_keys(doc, '$.context.body.sink'), [])) AS INTEGER) END AS n_sinks
 FROM parsed"""
 
-DOCUMENT_VERSIONS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+DOCUMENT_VERSIONS_SQL = "WITH " + PARSED_DOCS_SQL + """
 SELECT context_id, count(*) AS n_fetches, count(DISTINCT "lock") AS n_versions,
        count(*) FILTER (WHERE NOT valid) AS n_malformed, max("lock") AS max_lock,
        min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
@@ -78,7 +78,7 @@ FROM e LEFT JOIN keys k ON k.context_id = e.context_id AND k.node_id = e.from_id
 DANGLING_LINKS_SQL = "SELECT DISTINCT context_id, to_id AS node_id, from_id AS pre_id FROM (" + EDGES_TABLE_SQL + \
     ") WHERE NOT known"
 
-STORED_CREDENTIALS_SQL = "WITH " + _PARSED_DOCS_SQL + """
+STORED_CREDENTIALS_SQL = "WITH " + PARSED_DOCS_SQL + """
 , nodes AS (
   SELECT context_id, json_extract(doc, '$.context.body.' || kind || '."' || node_id || '"') AS node
   FROM (SELECT context_id, kind, doc, unnest(coalesce(json_keys(doc, '$.context.body.' || kind), [])) AS node_id
@@ -270,7 +270,7 @@ SELECT l.context_id, json_extract_string(l.doc, '$.context.header.flow_id') AS f
 FROM latest l"""
 
 
-_NODE_VALUES_SQL = _INPUT_ROWS_SQL + """
+NODE_VALUES_SQL = _INPUT_ROWS_SQL + """
 , ops AS (
   SELECT context_id, node_id, CASE json_extract_string(node, '$.type') WHEN 'operator/minus' THEN 'minus' ELSE 'add' END AS op
   FROM nodes WHERE kind = 'operator' AND json_extract_string(node, '$.type') IN ('operator/add', 'operator/minus')
@@ -308,12 +308,12 @@ _NODE_VALUES_SQL = _INPUT_ROWS_SQL + """
   GROUP BY p.context_id, p.node_id, p.pos, o.op, c.n HAVING count(*) = c.n
 )"""
 
-ALL_NODE_RESULTS_SQL = _NODE_VALUES_SQL + """
+ALL_NODE_RESULTS_SQL = NODE_VALUES_SQL + """
 SELECT context_id, node_id, pos, CASE op WHEN 'minus' THEN less ELSE plus END AS value FROM folded"""
 
 
 def _first_node_result_sql(node_type: str, column: str) -> str:
-    return _NODE_VALUES_SQL + f"""
+    return NODE_VALUES_SQL + f"""
 , chosen AS (
   SELECT context_id, node_id FROM nodes
   WHERE kind = 'operator' AND json_extract_string(node, '$.type') = '{node_type}'
@@ -326,7 +326,7 @@ FIRST_ADD_NODE_SQL = _first_node_result_sql("operator/add", "plus")
 FIRST_MINUS_NODE_SQL = _first_node_result_sql("operator/minus", "less")
 
 
-_REACH_SQL = "WITH RECURSIVE " + _LATEST_SQL[len("WITH "):] + """
+REACH_SQL = "WITH RECURSIVE " + _LATEST_SQL[len("WITH "):] + """
 , links AS (
   SELECT DISTINCT p.context_id, p.src, p.dst FROM (
     SELECT context_id, node_id AS dst, json_extract_string(node, '$.pre[' || i || ']') AS src
@@ -338,10 +338,10 @@ _REACH_SQL = "WITH RECURSIVE " + _LATEST_SQL[len("WITH "):] + """
   SELECT r.context_id, r.src, l.dst FROM reach r JOIN links l ON l.context_id = r.context_id AND l.src = r.dst
 )"""
 
-CYCLES_SQL = _REACH_SQL + """
+CYCLES_SQL = REACH_SQL + """
 SELECT DISTINCT context_id, src AS node_id FROM reach WHERE src = dst"""
 
-LINEAGE_SQL = _REACH_SQL + """
+LINEAGE_SQL = REACH_SQL + """
 , info AS (
   SELECT context_id, node_id, CASE WHEN kind = 'source' THEN json_extract_string(node, '$.entity.id') END AS entity,
          node

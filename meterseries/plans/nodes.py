@@ -8,14 +8,14 @@ by position.  Running a single node is the same job restricted to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterseries.functions.values import parse_value
 from meterseries.operators.arithmetic import fold_series
 from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, public_flow,
                                          write_flows, KINDS)
-from meterseries.operators.graph import node_depth
+from meterseries.operators.graph import run_operands
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import select_entities, time_range
 from meterseries.plans.series_jobs import series_order
@@ -222,40 +222,23 @@ def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> Data
     predecessor's first series.  Other nodes, and nodes on a cycle or fed by
     one, yield none.  Nodes run in layers: all nodes of all flows with equally
     long chains behind them are one job, and each layer is written below
-    ``out`` before the next reads it.  Returns ``context_id, node_id, pos,
-    value`` of every add, minus and sink node.
+    ``out`` before the next reads it.  Returns ``context_id, node_id, type,
+    pos, value`` of every add, minus and sink node.
     """
     spark = latest.sparkSession
-    nodes = flow_nodes_raw(latest).where(F.col("kind") != "source").select(
-        "context_id", "node_id", F.when(F.col("kind") == "sink", "sink").otherwise(F.col("node.type")).alias("type"),
-        F.coalesce("node.pre", F.array().cast("array<string>")).alias("pre"),
-        F.filter("node.outputs", lambda o: o["database"]["params"]["where"].isNotNull()).alias("slices"))
-    nodes = _materialized(nodes.where(F.col("type").isin("filter/by_day", "sink", *ARITHMETIC))
-                          .join(node_depth(latest).where("depth is not null"), ["context_id", "node_id"]))
-
+    operands = _materialized(run_operands(latest))
     params = F.col("out.database.params")
-    slices = nodes.where("type = 'filter/by_day'").select(
-        "context_id", "node_id", F.posexplode("slices").alias("series", "out")).select(
-        "context_id", "node_id", "series", params["table"].alias("table_name"), F.lit(True).alias("has_where"),
-        params["where"]["entity_id"].alias("entity_id"), as_long(params["where"]["start"]).alias("start_ms"),
-        as_long(params["where"]["end"]).alias("end_ms"))
+    slices = _materialized(
+        flow_nodes_raw(latest).where((F.col("kind") == "operator") & (F.col("node.type") == "filter/by_day"))
+        .select("context_id", "node_id", F.posexplode(F.filter(
+            "node.outputs", lambda o: o["database"]["params"]["where"].isNotNull())).alias("series", "out"))
+        .select("context_id", "node_id", "series", params["table"].alias("table_name"), F.lit(True).alias("has_where"),
+                params["where"]["entity_id"].alias("entity_id"), as_long(params["where"]["start"]).alias("start_ms"),
+                as_long(params["where"]["end"]).alias("end_ms")))
     columns = "context_id string, node_id string, series int, pos long, value double"
     (slice_rows(slices, tables, ["context_id", "node_id", "series"])
      .select("context_id", "node_id", "series", "pos", parse_value("value").alias("value"))
      .write.parquet(f"{out}/layer=0"))
-
-    computed = nodes.where("type != 'filter/by_day'")
-    # A sink that no series reaches yields none itself; other computed nodes always yield one.
-    yields = nodes.select("context_id", F.col("node_id").alias("pre_id"), F.col("type").alias("pre_type"),
-                          F.when(F.col("type") == "filter/by_day", F.coalesce(F.size("slices"), F.lit(0)))
-                          .otherwise(1).alias("n_series"))
-    operands = (computed.select("context_id", "node_id", "type", "depth", F.posexplode("pre").alias("i", "pre_id"))
-                .join(yields, ["context_id", "pre_id"]).where("n_series > 0")
-                .select("context_id", "node_id", "type", "depth", "i", "pre_id",
-                        F.explode(F.sequence(F.lit(0), F.col("n_series") - 1)).alias("series")))
-    order = Window.partitionBy("context_id", "node_id").orderBy("i", "series")
-    operands = _materialized(operands.withColumn("operand", F.row_number().over(order))
-                             .where("type != 'sink' or operand = 1"))
     by = ["context_id", "node_id"]
     layers = [r.depth for r in operands.select("depth").distinct().orderBy("depth").collect()]
     for depth in layers:
@@ -268,5 +251,12 @@ def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> Data
             F.when(F.col("type") == "operator/minus", "minus").otherwise("add")).alias("op"))
         (fold_series(values, n, None, by=by).withColumn("series", F.lit(0))
          .write.parquet(f"{out}/layer={depth}"))
-    return (spark.read.schema(columns + ", layer int").parquet(out).where("layer > 0")
-            .select("context_id", "node_id", "pos", "value"))
+    types = operands.select(*by, "type").distinct()
+    return (spark.read.schema(columns + ", layer int").parquet(out).where("layer > 0").join(types, by)
+            .select(*by, "type", "pos", "value"))
+
+
+def publish_sinks(series: DataFrame, store_root: str) -> None:
+    """Store the series of each sink of :func:`run_flows` under a name made of its flow and node."""
+    store_series(series.where("type = 'sink'").select(
+        F.concat_ws("/", "context_id", "node_id").alias("table_name"), "pos", "value"), store_root)

@@ -1,8 +1,9 @@
 """The result store: stored series, one table per name, shaped like ``saved_series``.
 
-A store is a Parquet dataset partitioned by ``table_name``; each partition
-is one stored series ``(pos, value)`` with the value as JVM-style text.
-Many results are stored in one distributed write, and a stored result can
+A store is a Parquet dataset ``(table_name, pos, value)`` with the value as
+JVM-style text.  Tables are spread over a fixed number of folders by a hash of
+their name and lie together in the files, so listing the store does not slow
+down with the number of results, and reading one skips the others.  Many results are stored in one distributed write, and a stored result can
 be read back as an operand of later steps.
 """
 
@@ -20,6 +21,7 @@ from meterseries.functions.values import format_value
 from meterseries.workspace import path_kind
 
 STORE_DBNAME = "result_store"
+STORE_FOLDERS = 64
 
 
 def new_table_name(prefix: str = "") -> str:
@@ -28,7 +30,7 @@ def new_table_name(prefix: str = "") -> str:
 
 
 def store_series(series: DataFrame, store_root: str, table_column: str = "table_name") -> None:
-    """Append series ``table_name, pos, value`` to the store, one partition per table name.
+    """Append series ``table_name, pos, value`` to the store.
 
     Double values are stored as the JVM's own cast prints them (text that
     reads back as the same double); text is stored as is.
@@ -37,8 +39,9 @@ def store_series(series: DataFrame, store_root: str, table_column: str = "table_
     if not isinstance(series.schema["value"].dataType, T.StringType):
         value = format_value("value", exact=False)
     (series.select(F.col(table_column).alias("table_name"), F.col("pos").cast("long"), value.alias("value"))
-     .hint("rebalance", "table_name")
-     .write.mode("append").partitionBy("table_name").parquet(store_root))
+     .withColumn("folder", F.pmod(F.xxhash64("table_name"), F.lit(STORE_FOLDERS)))
+     .hint("rebalance", "folder").sortWithinPartitions("folder", "table_name", "pos")
+     .write.mode("append").partitionBy("folder").parquet(store_root))
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterseries.plans import flow_jobs, nodes
+from meterseries.plans import flow_jobs, nodes, result_jobs
 from meterseries.sources.store import read_latest_version, read_store
 from meterseries.sources.tables import read_flow_docs, read_saved_series
 
@@ -194,3 +194,70 @@ def test_view_mismatch_matches_a_plain_walk(spark, data_dir, folder):
     got = {(r.context_id, r.node_id, tuple(r.only_pre), tuple(r.only_view))
            for r in flow_jobs.view_differences(spark, root).collect()}
     assert got == expected
+
+
+def whole_flow_results(root):
+    """Every node's series by plain recursion from the meter tables."""
+    tables = {name: pd.read_parquet(os.path.join(root, f"{name}.parquet")) for name in ("readings", "day_values")}
+    out = {}
+    for cid, ctx in latest_docs(root).items():
+        body = ctx.get("body") or {}
+        kind_of = {nid: kind for kind in ("sink", "operator", "source") for nid in body.get(kind) or {}}
+        known = {}
+
+        def run(nid, path):
+            """The node's list of series; None if a cycle lies behind it."""
+            if nid in path:
+                return None
+            if nid not in known:
+                node = body[kind_of[nid]][nid]
+                before = [run(p, path | {nid}) for p in node.get("pre") or [] if p in kind_of]
+                type_ = node.get("type") if kind_of[nid] == "operator" else kind_of[nid]
+                operands = [series for b in before for series in b or []]
+                if any(b is None for b in before):
+                    known[nid] = None
+                elif type_ == "filter/by_day":
+                    known[nid] = [cut(o["database"]["params"]) for o in node.get("outputs") or []
+                                  if o["database"]["params"].get("where") is not None]
+                elif type_ == "sink":
+                    known[nid] = operands[:1]
+                elif type_ in ("operator/add", "operator/minus"):
+                    known[nid] = [[fold(values, type_) for values in zip(*operands)]]
+                else:
+                    known[nid] = []
+            return known[nid]
+
+        def cut(params):
+            where, t = params["where"], tables[params["table"]]
+            rows = t[(t.entity_id == where["entity_id"]) & (t.timestamp >= number(where["start"])) &
+                     (t.timestamp < number(where["end"]))]
+            rows = rows.assign(_null=rows.value.isna()).sort_values(["timestamp", "id", "_null", "value"],
+                                                                    ascending=[True, True, False, True])
+            return [parse(v) for v in rows.value]
+
+        def fold(values, type_):
+            if any(v is None for v in values):
+                return None
+            total = values[0]
+            for v in values[1:]:
+                total = total + v if type_ == "operator/add" else total - v
+            return total
+
+        for nid, kind in kind_of.items():
+            if kind == "sink" or (body[kind][nid].get("type") in ("operator/add", "operator/minus")):
+                for series in run(nid, frozenset()) or []:
+                    out.update({(cid, nid, i + 1): v for i, v in enumerate(series)})
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flows_run_from_their_sources(spark, data_dir, scratch, folder):
+    root = os.path.join(data_dir, folder)
+    expected = whole_flow_results(root)
+    got = {(r.context_id, r.node_id, r.pos): r.value
+           for r in result_jobs.results_from_sources(spark, root, f"{scratch}/run").collect()}
+    assert got and set(got) == set(expected)
+    assert all(close(got[k], expected[k]) for k in expected)
+    sinks = {(cid, nid) for cid, ctx in latest_docs(root).items() for nid in (ctx.get("body") or {}).get("sink") or {}}
+    stored = {(*r.table_name.split("/"), r.pos) for r in read_store(spark, f"{scratch}/run/sinks").collect()}
+    assert stored == {k for k in got if k[:2] in sinks}

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from frames import diff_frames
-from meterseries.plans import daily_jobs, feed_jobs, flow_jobs, ingest, run_jobs, series_jobs, stream_jobs
+from meterseries.plans import daily_jobs, feed_jobs, flow_jobs, ingest, result_jobs, run_jobs, series_jobs, stream_jobs
 
 TABLES = ["readings", "day_values", "rooms", "flow_docs", "node_runs", "saved_series"]
 
@@ -88,6 +88,12 @@ CASES = [
     (flow_jobs.first_minus_node, flow_jobs.FIRST_MINUS_NODE_SQL),
     (flow_jobs.cycles, flow_jobs.CYCLES_SQL),
     (flow_jobs.lineage, flow_jobs.LINEAGE_SQL),
+    (run_jobs.retries, run_jobs.RETRIES_SQL),
+    (daily_jobs.filled_days, daily_jobs.FILLED_DAYS_SQL),
+    (result_jobs.mispaired, result_jobs.MISPAIRED_SQL),
+    (result_jobs.outdated_results, result_jobs.OUTDATED_SQL),
+    (result_jobs.unnamed_results, result_jobs.UNNAMED_SQL),
+    (result_jobs.change_log, result_jobs.CHANGE_LOG_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
