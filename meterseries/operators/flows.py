@@ -449,15 +449,6 @@ def output_summary(flows: DataFrame) -> DataFrame:
                     as_long(first["chart"]["fetch_strategy"]["total"]).alias("first_total"))
 
 
-def public_flow(flow: Column) -> Column:
-    """The flow with connection hosts removed from every descriptor (credentials are never parsed)."""
-    def clean(k: Column, v: Column) -> Column:
-        return v.withField("outputs", F.transform(
-            v["outputs"], lambda o: o.withField("database.params.ip", F.lit(None).cast("string"))))
-    body = F.struct(*[F.transform_values(flow["body"][k], clean).alias(k) for k in KINDS])
-    return flow.withField("body", body)
-
-
 def node_count(flow: Column) -> Column:
     """Total number of nodes over the three body maps."""
     return sum((F.coalesce(F.size(flow["body"][k]), F.lit(0)) for k in KINDS), F.lit(0)).cast("int")
@@ -465,6 +456,7 @@ def node_count(flow: Column) -> Column:
 
 SECRETS = ("ip", "user", "passwd")
 _FIELDS = "map<string,variant>"
+UPDATES_DDL = "map<string,struct<table_name:string,total:bigint>>"
 
 
 def _put(fields: Column, key: str, value: Column) -> Column:
@@ -495,17 +487,31 @@ def _stored_output(old: Column, update: Column) -> Column:
     return F.parse_json(F.to_json(F.array(descriptor), {"ignoreNullFields": "false"}))
 
 
-def edited_document(doc: Column, updates: Column) -> Column:
+def edited_document(doc: Column, updates: Column, sink: str | None = None) -> Column:
     """Document text without credentials, and with new outputs for the operator nodes in the map ``updates``.
 
-    The document is edited as a VARIANT, so every other member keeps its value
+    The sink node ``sink``, if given, republishes the first output of its
+    first predecessor as its own only output.  The document is edited as a VARIANT, so every other member keeps its value
     and type, known to this library or not.
     """
     top = F.try_parse_json(doc).cast(_FIELDS)
     context = top["context"].cast(_FIELDS)
     body = F.try_element_at(context, F.lit("body")).cast("map<string,map<string,map<string,variant>>>")
 
+    def republished(fields: Column) -> Column:
+        pre = F.try_variant_get(F.try_element_at(fields, F.lit("pre")), "$[0]", "string")
+        source = F.coalesce(*[F.try_element_at(F.try_element_at(body, F.lit(k)), pre) for k in KINDS])
+        output = F.try_variant_get(F.try_element_at(source, F.lit("outputs")), "$[0]", "variant")
+        return F.map_concat(F.map_filter(fields, lambda k, _: k != "outputs"), F.create_map(
+            F.lit("outputs"), F.to_variant_object(F.array(_without_secrets(output)))))
+
     def node(kind: Column, node_id: Column, fields: Column) -> Column:
+        edited = with_outputs(kind, node_id, fields)
+        if sink is None:
+            return edited
+        return F.when((kind == "sink") & (node_id == F.lit(sink)), republished(fields)).otherwise(edited)
+
+    def with_outputs(kind: Column, node_id: Column, fields: Column) -> Column:
         old = F.try_element_at(fields, F.lit("outputs"))
         cleaned = F.to_variant_object(F.transform(old.try_cast("array<variant>"), _without_secrets))
         update = F.when(kind == "operator", F.try_element_at(updates, node_id))
@@ -530,7 +536,7 @@ def write_flows(latest: DataFrame, path: str, updates: DataFrame | None = None)
     docs = latest.select("context_id", "lock", "doc")
     update = F.struct("table_name", F.col("total").cast("long").alias("total"))
     if updates is None:
-        docs = docs.withColumn("updates", F.lit(None).cast("map<string,struct<table_name:string,total:bigint>>"))
+        docs = docs.withColumn("updates", F.lit(None).cast(UPDATES_DDL))
     else:
         docs = docs.join(updates.groupBy("context_id").agg(
             F.map_from_entries(F.collect_list(F.struct("node_id", update))).alias("updates")), "context_id", "left")

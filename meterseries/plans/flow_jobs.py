@@ -582,14 +582,15 @@ def first_sink(spark: SparkSession, root: str, target: str | None = None) -> Dat
     sinks = FL.flow_inputs_raw(latest, ("sink",)).where((F.col("pre_index") == 0) & (F.col("out_index") == 0))
     have = sinks.join(saved.select(F.col("table_name").alias("_t")).distinct(),
                       F.col("out.database.params.table") == F.col("_t"), "left_semi")
-    row = have.select("context_id", "node_id").orderBy("context_id", "node_id").first()
+    row = (have.select("context_id", "node_id", F.col("out.database.params.table").alias("table_name"))
+           .orderBy("context_id", "node_id").first())
     if row is None:
         return spark.createDataFrame([], "pos long, value double")
     target = target or new_location(spark, "sink")
-    written = nodes.publish(docs, row["context_id"], row["node_id"], saved, target)
-    flow = nodes.republished_flow(docs, row["context_id"], row["node_id"])
-    write_version(flow.select(F.to_json(F.struct("context_id", F.col("flow").alias("context"))).alias("value")),
-                  f"{target}_flow", fmt="text")
+    written = nodes.publish(saved, row["table_name"], target)
+    flow = FL.latest_flows(docs.where(F.col("context_id") == F.lit(row["context_id"])))
+    edited = FL.edited_document(F.col("doc"), F.lit(None).cast(FL.UPDATES_DDL), sink=row["node_id"])
+    write_version(flow.select(edited.alias("value")), f"{target}_flow", fmt="text")
     return written
 
 

@@ -9,11 +9,12 @@ A landed table is one Parquet dataset with two parts:
 
 both partitioned by local day and written in one pass.
 
-A merge unions the landed rows with a new batch and picks the current row
-per id again.  The rule is a maximum under a fixed order, so the result does
-not depend on how the feed was cut into batches, and applying the same
-batch twice changes nothing.  Every merge writes a new location and never
-over the table it reads.
+A merge picks the current row per id again among the landed rows and a new
+batch.  The rule is a maximum under a fixed order, so the result does not
+depend on how the feed was cut into batches, and applying the same batch twice
+changes nothing.  Only the days that the batch touches are written: a landed
+table is a chain of steps, each with its own days, and a day is read from the
+newest step that has it.  No file is ever changed.
 """
 
 from __future__ import annotations

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from meterseries.functions.values import parse_value
 from meterseries.operators.arithmetic import fold_series
-from meterseries.operators.flows import (as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, public_flow,
-                                         write_flows, KINDS)
+from meterseries.operators.flows import as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, write_flows
 from meterseries.operators.graph import run_operands
 from meterseries.operators.position import with_position
-from meterseries.operators.slices import select_entities, time_range
+from meterseries.operators.slices import filter_entity, filter_time_range, select_entities, time_range
 from meterseries.plans.series_jobs import series_order
 from meterseries.sources.store import read_store, sink_table, store_series
 from meterseries.workspace import checkpoint_root
@@ -119,27 +118,47 @@ def run_arithmetic_nodes(latest: DataFrame, tables: dict[str, DataFrame], stored
     return fold_nodes(_materialized(operand_specs(latest, node_types)), tables, stored, op)
 
 
+def _narrowed(specs: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables cut to the entities and the time span that one node's specs name.
+
+    The specs of one node are few, so they become literals, and the filters
+    reach the scan.
+    """
+    spans = {r.table_name: r for r in specs.where("has_where").groupBy("table_name").agg(
+        F.collect_set("entity_id").alias("ids"), F.min("start_ms").alias("start"), F.max("end_ms").alias("end")).collect()}
+
+    def cut(name: str, table: DataFrame) -> DataFrame:
+        if name not in spans:
+            return table.where(F.lit(False))
+        span = spans[name]
+        return filter_time_range(filter_entity(table, *span.ids), span.start, span.end)
+
+    return {name: cut(name, table) for name, table in tables.items()}
+
+
 def run_one_node(flow_docs: DataFrame, context_id: str, node_id: str, tables: dict[str, DataFrame],
                  stored: DataFrame, op: str) -> DataFrame:
     """``pos, value`` of one node of one flow's latest valid version, folded with ``op``."""
     latest = latest_flows(flow_docs.where(F.col("context_id") == F.lit(context_id)))
     specs = _materialized(operand_specs(latest).where(F.col("node_id") == F.lit(node_id)))
-    return fold_nodes(specs, tables, stored, op).select("pos", "value")
+    return fold_nodes(specs, _narrowed(specs, tables), stored, op).select("pos", "value")
 
 
 def by_day_rows(flow_docs: DataFrame, context_id: str, node_id: str, day_values: DataFrame) -> DataFrame:
     """A by_day node's output: daily rows of each output's room strictly inside its range, ordered."""
     latest = latest_flows(flow_docs.where(F.col("context_id") == F.lit(context_id)))
-    outs = (flow_nodes_raw(latest).where(F.col("node_id") == F.lit(node_id))
-            .select(F.posexplode("node.outputs").alias("out_index", "out"))
-            .where(F.col("out.database.params.where").isNotNull())
-            .select(F.col("out_index").cast("int"), F.col("out.chart.title").alias("title"),
-                    F.col("out.database.params.where.entity_id").alias("_e"),
-                    as_long(F.col("out.database.params.where.start")).alias("_s"),
-                    as_long(F.col("out.database.params.where.end")).alias("_t")))
-    dv = day_values.select("id", "entity_id", "value", "timestamp")
-    cond = (dv["entity_id"] == outs["_e"]) & time_range(outs["_s"], outs["_t"], "neither")
-    return (dv.join(outs, cond, "inner")
+    where = F.col("out.database.params.where")
+    specs = _materialized(
+        flow_nodes_raw(latest).where(F.col("node_id") == F.lit(node_id))
+        .select(F.posexplode("node.outputs").alias("out_index", "out")).where(where.isNotNull())
+        .select(F.col("out_index").cast("int"), F.col("out.chart.title").alias("title"),
+                F.lit("day_values").alias("table_name"), F.lit(True).alias("has_where"),
+                where["entity_id"].alias("entity_id"), as_long(where["start"]).alias("start_ms"),
+                as_long(where["end"]).alias("end_ms")))
+    rows = _narrowed(specs, {"day_values": day_values})["day_values"].select("id", "entity_id", "value", "timestamp")
+    named = specs.drop("table_name", "has_where").withColumnRenamed("entity_id", "_e")
+    cond = (rows["entity_id"] == named["_e"]) & time_range(named["start_ms"], named["end_ms"], "neither")
+    return (rows.join(named, cond, "inner")
             .select("out_index", "title", "id", "entity_id", "value", "timestamp")
             .orderBy("out_index", "timestamp", "id"))
 
@@ -150,43 +169,19 @@ def room_selection(rooms: DataFrame, project_id: str | None = None, build_id: st
     return select_entities(rooms, project_id, build_id, floor_id, room_id)
 
 
-def sink_source_table(flow_docs: DataFrame, context_id: str, node_id: str) -> DataFrame:
-    """The stored table a sink publishes: its first predecessor's first output, as one row.
-
-    ``table_name`` and ``out`` (the descriptor to republish); no row when the
-    predecessor is unknown or has no outputs.
-    """
-    latest = latest_flows(flow_docs.where(F.col("context_id") == F.lit(context_id)))
-    i = flow_inputs_raw(latest, KINDS).where((F.col("node_id") == F.lit(node_id)) & (F.col("pre_index") == 0) &
-                                             (F.col("out_index") == 0))
-    return i.select("context_id", "node_id", F.col("out.database.params.table").alias("table_name"), "out")
-
-
-def publish(flow_docs: DataFrame, context_id: str, node_id: str, saved_series: DataFrame,
-            target: str) -> DataFrame:
-    """Run a sink node: write its predecessor's stored result to ``target`` (replacing it), read back.
+def publish(saved_series: DataFrame, table_name: str, target: str) -> DataFrame:
+    """Run a sink node: write the stored result ``table_name`` to ``target`` (replacing it), read back.
 
     Each run adds a newer version of ``target`` (see
     :func:`meterseries.sources.store.sink_table`), so a rerun replaces what
     readers of the table see without removing files.  Returns ``pos, value``
     (double) as written.
     """
-    src = sink_source_table(flow_docs, context_id, node_id).select("table_name")
-    rows = (saved_series.join(src, "table_name", "inner")
-            .select(F.col("pos").cast("long"), parse_value("value").alias("value")))
+    rows = saved_series.where(F.col("table_name") == F.lit(table_name)).select(
+        F.col("pos").cast("long"), parse_value("value").alias("value"))
     return sink_table(rows, target, mode="overwrite")
 
 
-def republished_flow(flow_docs: DataFrame, context_id: str, node_id: str) -> DataFrame:
-    """The flow with the sink's outputs set to its predecessor's descriptor (credentials never parsed)."""
-    latest = latest_flows(flow_docs.where(F.col("context_id") == F.lit(context_id)))
-    src = sink_source_table(flow_docs, context_id, node_id).select("context_id", F.col("out").alias("_out"))
-    j = latest.join(src, "context_id", "left")
-    sink = F.transform_values(F.col("flow.body.sink"), lambda k, v: F.when(
-        (k == F.lit(node_id)) & F.col("_out").isNotNull(), v.withField("outputs", F.array(F.col("_out")))).otherwise(v))
-    return j.withColumn("flow", public_flow(F.col("flow").withField("body.sink", sink))).drop("_out")
-
-
 def write_back(flow_docs: DataFrame, tables: dict[str, DataFrame], stored: DataFrame, store_root: str,
                docs_root: str, run_tag: str) -> DataFrame:
     """Store every add/minus node result as its own table and write updated documents.

@@ -169,9 +169,41 @@ def test_sink_replaces_its_target(spark, data_dir, scratch):
     assert first == again > 0
     assert read_latest_version(spark, f"{scratch}/t", "pos long, value double").count() == first
     doc = json.loads(spark.read.text(f"{scratch}/t_flow").first().value)
-    sinks = doc["context"]["body"]["sink"]
-    assert any(len(node.get("outputs") or []) == 1 for node in sinks.values())
     assert "passwd" not in json.dumps(doc) and '"ip"' not in json.dumps(doc)
+    before = next({"context": ctx} for ctx in latest_docs(root).values()
+                  if ctx["header"]["flow_id"] == doc["context"]["header"]["flow_id"])
+    body = before["context"]["body"]
+    for kind in body.values():
+        for output in [o for node in kind.values() for o in node.get("outputs") or []]:
+            for secret in ("ip", "user", "passwd"):
+                output["database"]["params"].pop(secret, None)
+    expected = []
+    for sink_id, sink in body["sink"].items():
+        edited = json.loads(json.dumps(before))
+        source = next((kind[sink["pre"][0]] for kind in body.values() if sink["pre"][0] in kind), {})
+        edited["context"]["body"]["sink"][sink_id]["outputs"] = (source.get("outputs") or [])[:1]
+        expected.append(edited)
+    assert doc in expected  # a sink names its source's table, and nothing else has changed
+
+
+def test_a_sink_republishes_its_source(spark):
+    def output(table):  # made-up credentials
+        return {"chart": {"title": "t", "debug": True}, "database": {"type": "mysql", "params": {"passwd": "x", "table": table}}}
+
+    doc = {"context": {"lock": 3, "body": {"operator": {"a": {"outputs": [output("r1"), output("r2")]}},
+                                           "sink": {"s": {"pre": ["a"], "outputs": [output("old")]}, "t": {"pre": ["a"]}}}}}
+    row = spark.createDataFrame([(json.dumps(doc),)], "doc string").select(
+        flow_jobs.FL.edited_document(F.col("doc"), F.lit(None).cast(flow_jobs.FL.UPDATES_DDL), sink="s")).first()
+    sinks = json.loads(row[0])["context"]["body"]["sink"]
+    assert sinks == {"s": {"pre": ["a"], "outputs": [{"chart": {"title": "t", "debug": True}, "database": {
+        "type": "mysql", "params": {"table": "r1"}}}]}, "t": {"pre": ["a"]}}
+
+
+def test_a_single_node_reads_only_its_slices(spark, data_dir, capsys):
+    root = os.path.join(data_dir, "sf0.01")
+    flow_jobs.first_add_node(spark, root).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line and "timestamp" in line]
+    assert scans and all("entity_id" in line and "LessThan(timestamp" in line for line in scans)
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
