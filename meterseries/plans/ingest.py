@@ -1,6 +1,6 @@
 """Land the meter feed as a clean table, and merge later batches into it.
 
-A landed table is one Parquet dataset with two parts:
+A landed table is a Parquet dataset with two parts:
 
 * ``kind=clean``: one row per reading id whose current value is good, with
   the parsed ``value`` and the original ``value_text`` (kept so that later
@@ -19,13 +19,15 @@ newest step that has it.  No file is ever changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_day_number
 from meterseries.operators.current import CURRENT_READINGS_SQL, current_readings_all
 from meterseries.sources.tables import READINGS, scan_readings
-from meterseries.workspace import new_location
+from meterseries.workspace import checkpoint_root, new_location
 
 RAW_COLUMNS = [f.name for f in READINGS.fields]
 
@@ -34,55 +36,85 @@ CLEAN_FEED_SQL = "WITH " + CURRENT_READINGS_SQL + " SELECT * FROM cur_good"
 CLEAN_COLUMNS = ["id", "entity_id", "value", "timestamp", "last_update"]
 
 
-def land(current_all: DataFrame, out: str) -> None:
-    """Write current rows (from :func:`current_readings_all`) in one pass, split into ``kind`` and local day.
+# Columns of the landed files; ``step``, ``kind`` and ``local_day`` are their folders.
+LANDED_DDL = ("id long, entity_id string, value double, value_text string, timestamp long, last_update timestamp, "
+              "timestamp_str string, step string, kind string, local_day date")
+DAYS_DDL = "local_day date, step string"
+
+
+def _local_day() -> Column:
+    return F.date_from_unix_date(local_day_number("timestamp").cast("int")).alias("local_day")
 
-    ``kind=clean`` holds ids whose current value is good, ``kind=quarantine``
-    the others.  A rebalance before the write lets adaptive execution split a
-    large day over several tasks and merge small days, so files stay near the
-    advisory size whatever the skew.
+
+def land(current_all: DataFrame, table: str, days: DataFrame, step: int = 0) -> None:
+    """Write current rows (from :func:`current_readings_all`) as the table's newest step.
+
+    ``days`` lists the local days that the step holds in full.  It is written
+    last, so the rows of a step that failed halfway are never read.  A
+    rebalance before the write lets adaptive execution split a large day over
+    several tasks and merge small days, so files stay near the advisory size
+    whatever the skew.
     """
+    name = f"{step:06d}-{uuid.uuid4().hex[:8]}"
     d = current_all.select(
         "id", "entity_id", F.col("value_num").alias("value"), F.col("value").alias("value_text"),
         "timestamp", "last_update", "timestamp_str",
-        F.when(F.col("good"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
-        F.date_from_unix_date(local_day_number("timestamp").cast("int")).alias("local_day"))
+        F.when(F.col("good"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"), _local_day())
     (d.hint("rebalance", "kind", "local_day")
-     .write.mode("errorifexists").partitionBy("kind", "local_day").parquet(out))
+     .write.mode("errorifexists").partitionBy("kind", "local_day").parquet(f"{table}/rows/step={name}"))
+    days.select("local_day", F.lit(name).alias("step")).write.mode("append").parquet(f"{table}/days")
 
 
-def _landed(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+def _days(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(DAYS_DDL).parquet(f"{table}/days")
 
 
-def read_clean(spark: SparkSession, out: str) -> DataFrame:
-    """The clean table: ``id, entity_id, value (double), timestamp, last_update``."""
-    return _landed(spark, out).where(F.col("kind") == "clean").select(*CLEAN_COLUMNS)
+def _landed(spark: SparkSession, table: str) -> DataFrame:
+    """The landed rows, each day from the newest step that has it."""
+    newest = _days(spark, table).groupBy(F.col("local_day").alias("_day")).agg(F.max("step").alias("_step"))
+    rows = spark.read.schema(LANDED_DDL).parquet(f"{table}/rows")
+    return rows.join(newest, (rows["step"] == newest["_step"]) & rows["local_day"].eqNullSafe(newest["_day"]), "left_semi")
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Current rows whose value is bad, in the raw feed's shape."""
-    return _landed(spark, out).where(F.col("kind") == "quarantine").select(
-        "id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
+def read_clean(spark: SparkSession, table: str) -> DataFrame:
+    """The clean rows: ``id, entity_id, value (double), timestamp, last_update``."""
+    return _landed(spark, table).where(F.col("kind") == "clean").select(*CLEAN_COLUMNS)
 
 
-def landed_rows(spark: SparkSession, out: str) -> DataFrame:
-    """All current rows of a landed table in the raw feed's shape (text values)."""
-    return _landed(spark, out).select(
-        "id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
+def _raw(landed: DataFrame) -> DataFrame:
+    """Landed rows in the raw feed's shape (text values)."""
+    return landed.select("id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
 
 
-def ingest(readings: DataFrame, out: str) -> DataFrame:
-    """Land a feed: current row per id, good values clean, bad ones quarantined; returns the clean table."""
-    land(current_readings_all(readings.select(*RAW_COLUMNS)), out)
-    return read_clean(readings.sparkSession, out)
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Current rows whose value is bad, in the raw feed's shape."""
+    return _raw(_landed(spark, table).where(F.col("kind") == "quarantine"))
+
+
+def ingest(readings: DataFrame, table: str) -> DataFrame:
+    """Land a feed: current row per id, good values clean, bad ones quarantined; returns the clean rows."""
+    feed = readings.select(*RAW_COLUMNS)
+    land(current_readings_all(feed), table, feed.select(_local_day()).distinct())
+    return read_clean(readings.sparkSession, table)
 
 
-def merge(spark: SparkSession, target: str, batch: DataFrame, out: str) -> DataFrame:
-    """Upsert ``batch`` into the landed table at ``target`` by id, writing the result to ``out``."""
-    candidates = landed_rows(spark, target).unionByName(batch.select(*RAW_COLUMNS))
-    land(current_readings_all(candidates), out)
-    return read_clean(spark, out)
+def merge(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` by id into a landed table, writing only the days it touches; returns the clean rows.
+
+    Those are the days of the batch's rows, and the days that held an earlier
+    row of the same ids.
+    """
+    checkpoint_root(spark)
+    batch = batch.select(*RAW_COLUMNS)
+    landed = _landed(spark, table)
+    ids = batch.select(F.col("id").alias("_id"))
+    replaced = landed.join(ids, landed["id"].eqNullSafe(ids["_id"]), "left_semi").select("local_day")
+    days = batch.select(_local_day()).union(replaced).distinct().checkpoint()
+    touched = days.withColumnRenamed("local_day", "_touched")
+    old = landed.join(touched, landed["local_day"].eqNullSafe(touched["_touched"]), "left_semi")
+    last = _days(spark, table).agg(F.max("step")).first()[0]
+    land(current_readings_all(_raw(old).unionByName(batch)), table, days, int(last.split("-")[0]) + 1 if last else 1)
+    return read_clean(spark, table)
 
 
 def clean_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -96,15 +128,12 @@ MERGE_CUTOFF_MS = 1743465600000
 
 def merged_feed(spark: SparkSession, root: str, cutoff_ms: int = MERGE_CUTOFF_MS,
                 out: str | None = None) -> DataFrame:
-    """Land rows stored before ``cutoff_ms`` (or never stamped), then merge the later rows in twice.
+    """Land rows stored before ``cutoff_ms`` (or never stamped), then merge the later rows in.
 
-    The second merge re-applies the same batch, which must change nothing;
-    the result equals landing the whole feed at once.
+    The result equals landing the whole feed at once.
     """
     out = out or new_location(spark, "readings_merge")
     readings = scan_readings(spark, root)
     before = F.col("last_update").isNull() | (F.unix_millis("last_update") < F.lit(cutoff_ms))
-    ingest(readings.where(before), f"{out}/v0")
-    batch = readings.where(~before)
-    merge(spark, f"{out}/v0", batch, f"{out}/v1")
-    return merge(spark, f"{out}/v1", batch, f"{out}/v2")
+    ingest(readings.where(before), out)
+    return merge(spark, out, readings.where(~before))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,11 +55,29 @@ def test_merge_converges_and_is_idempotent(spark, data_dir, scratch):
     for cutoff in (1738000000000, 1745000000000):
         merged = ingest.merged_feed(spark, root, cutoff_ms=cutoff, out=f"{scratch}/m{cutoff}")
         assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+        late = scan_readings(spark, root).where(F.unix_millis("last_update") >= cutoff)
+        again = ingest.merge(spark, f"{scratch}/m{cutoff}", late)
+        assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
     quarantine = ingest.read_quarantine(spark, f"{scratch}/whole")
     assert quarantine.join(whole, "id", "left_semi").count() == 0
 
 
+def test_merge_writes_only_the_days_it_touches(spark, scratch):
+    day = 86_400_000
+    columns = "id long, entity_id string, value string, timestamp long, last_update timestamp, timestamp_str string"
+    at = [datetime(2025, 1, n) for n in range(1, 5)]
+    feed = [(n, "m", str(n), n * day, at[0], None) for n in range(5)]
+    ingest.ingest(spark.createDataFrame(feed, columns), f"{scratch}/t")
+    # Reading 1 moves from day 1 to day 3, which leaves day 1 empty.
+    moved = spark.createDataFrame([(1, "m", "10", 3 * day, at[1], None)], columns)
+    rows = {(r.id, r.value, r.timestamp) for r in ingest.merge(spark, f"{scratch}/t", moved).collect()}
+    assert rows == {(0, 0.0, 0), (1, 10.0, 3 * day), (2, 2.0, 2 * day), (3, 3.0, 3 * day), (4, 4.0, 4 * day)}
+    newest = max(os.listdir(f"{scratch}/t/rows"))
+    assert [d for d in os.listdir(f"{scratch}/t/rows/{newest}/kind=clean") if "=" in d] == ["local_day=1970-01-04"]
+
+
 def test_landed_table_is_partitioned_by_local_day(spark, data_dir, scratch):
     ingest.ingest(scan_readings(spark, os.path.join(data_dir, "sf0.001")), f"{scratch}/l")
-    days = [d for d in os.listdir(f"{scratch}/l/kind=clean") if d.startswith("local_day=")]
+    step, = [d for d in os.listdir(f"{scratch}/l/rows") if d.startswith("step=")]
+    days = [d for d in os.listdir(f"{scratch}/l/rows/{step}/kind=clean") if d.startswith("local_day=")]
     assert len(days) > 100
