@@ -5,8 +5,9 @@ can hold a large share of the feed, so :func:`with_position` numbers in two
 phases instead:
 
 1. Rows are cut into time buckets; a partial aggregation counts each
-   (series, bucket).  The count table grows with the time span, not with the
-   number of rows, and a running sum over it gives each bucket's offset.
+   (series, bucket), and a running sum over the counts gives each bucket's
+   offset.  Buckets are days, so the counts are few next to the rows; only
+   series with a very large number of rows are cut into minutes.
 2. Rows are numbered within their (series, bucket) and the offset is added.
 
 The result equals the plain window as long as the bucket is monotonic in the
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from meterseries.functions.clock import floor_to
 
-# Default bucket width for numbering by epoch-ms timestamp: one minute.
-BUCKET_MS = 60_000
+# Bucket widths in epoch ms, and the number of rows from which a series is cut finely.
+BUCKET_MS = 86_400_000
+FINE_BUCKET_MS = 60_000
+LARGE_SERIES = 10_000_000
 
 
 def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -32,12 +35,15 @@ def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 def with_position(df: DataFrame, by: Sequence[str] = ("entity_id",),
                   order_by: Sequence[str | Column] = ("timestamp", "id"),
-                  time_column: str | None = "timestamp", bucket_ms: int = BUCKET_MS,
+                  time_column: str | None = "timestamp", large_series: int = LARGE_SERIES,
                   name: str = "pos") -> DataFrame:
     """Add ``pos`` (bigint, from 1) numbering the rows of each ``by`` group in ``order_by`` order.
 
     ``time_column`` must be the leading sort key; it sets the buckets of the
-    two-phase numbering.  ``time_column=None`` uses one plain window (for
+    two-phase numbering: days, or minutes for groups of more than
+    ``large_series`` rows.  Finding those groups takes a pass over ``df``;
+    ``large_series=0`` saves it where ``df`` is costly to compute, and cuts
+    every group into minutes.  ``time_column=None`` uses one plain window (for
     series whose length is known to be small).  ``by`` columns must not be
     NULL.
     """
@@ -45,7 +51,14 @@ def with_position(df: DataFrame, by: Sequence[str] = ("entity_id",),
     if time_column is None:
         w = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("long"))
-    bucketed = df.withColumn("_bucket", floor_to(time_column, bucket_ms))
+    fine = floor_to(time_column, FINE_BUCKET_MS)
+    if large_series:
+        # At most one row per ``large_series`` rows of input, so this side is always small enough to broadcast.
+        large = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > large_series)
+        bucket = F.when(F.col("_rows").isNotNull(), fine).otherwise(floor_to(time_column, BUCKET_MS))
+        bucketed = df.join(F.broadcast(large), list(by), "left").withColumn("_bucket", bucket).drop("_rows")
+    else:
+        bucketed = df.withColumn("_bucket", fine)
     keys = [*by, "_bucket"]
     counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -55,7 +55,8 @@ def slice_rows(specs: DataFrame, tables: dict[str, DataFrame], keys: list[str])
         cond = (rows["entity_id"] == s["_e"]) & time_range(s["start_ms"], s["end_ms"], "left")
         part = rows.join(s, cond, "inner").select(*keys, "id", "timestamp", "value")
         sliced = part if sliced is None else sliced.unionByName(part)
-    return with_position(sliced, by=keys, order_by=series_order()).select(*keys, "pos", "timestamp", "value")
+    return with_position(sliced, by=keys, order_by=series_order(), large_series=0).select(
+        *keys, "pos", "timestamp", "value")
 
 
 def operand_values(specs: DataFrame, tables: dict[str, DataFrame], stored: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterseries.operators.arithmetic import align_by_position, series_add, series_minus
+from meterseries.operators import rollups, runs
 from meterseries.operators.position import with_position
 from meterseries.operators.slices import filter_entity, filter_time_range, read_literal_slices, specs_frame
 
@@ -101,11 +104,11 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy)
-def test_two_phase_numbering_equals_plain_window(spark, rows):
+@given(rows=rows_strategy, large=st.sampled_from([0, 5, 1000]))
+def test_two_phase_numbering_equals_plain_window(spark, rows, large):
     df = spark.createDataFrame(rows, "entity_id string, timestamp long, id long, value string")
     order = ("timestamp", "id", F.col("value").asc_nulls_first())
-    two = with_position(df, order_by=order, bucket_ms=60_000).select("entity_id", "pos", "timestamp", "id", "value")
+    two = with_position(df, order_by=order, large_series=large).select("entity_id", "pos", "timestamp", "id", "value")
     one = with_position(df, order_by=order, time_column=None).select("entity_id", "pos", "timestamp", "id", "value")
     key = lambda r: (r.entity_id, r.pos)
     assert sorted(two.collect(), key=key) == sorted(one.collect(), key=key)
@@ -148,3 +151,35 @@ def test_series_title_joins_names_in_operand_order(spark):
                                   "node string, operand int, entity_id string")
     names = spark.createDataFrame([("0001", "Main"), ("0002", "Süd")], "entity_id string, name string")
     assert series_title(specs, names, "-", by=("node",)).first().title == "Main - Süd - 9999"
+
+
+def test_rollups_of_a_few_known_days(spark):
+    day = 86_400_000
+    rooms = spark.createDataFrame([("a", "f1", "b1", "p"), ("b", "f2", "b1", "p"), ("c", "f1", "b2", "p")],
+                                  "room_id string, floor_id string, build_id string, project_id string")
+    daily = spark.createDataFrame([("a", 0, 1.0), ("a", day, 2.0), ("b", 0, 4.0), ("c", 0, 8.0), ("unknown", 0, 16.0)],
+                                  "entity_id string, timestamp long, value double")
+    totals = {(r.build_id, r.timestamp): (r.value, r.n_rooms) for r in rollups.building_daily_totals(daily, rooms).collect()}
+    assert totals == {("b1", 0): (5.0, 2), ("b1", day): (2.0, 1), ("b2", 0): (8.0, 1)}
+    levels = {tuple(r) for r in rollups.hierarchy_rollup(daily, rooms).collect()}
+    assert levels == {(3, "p", "b1", "f1", 3.0, 1), (3, "p", "b1", "f2", 4.0, 1), (3, "p", "b2", "f1", 8.0, 1),
+                      (2, "p", "b1", None, 7.0, 2), (2, "p", "b2", None, 8.0, 1), (1, "p", None, None, 15.0, 3),
+                      (0, None, None, None, 15.0, 3)}
+
+
+def test_run_log_of_a_few_known_runs(spark):
+    at = lambda hour, minute=0: datetime(2025, 7, 1, hour, minute)
+    # run, node, status, start and end by the wall clock (8 hours ahead), time of the report
+    log = [("r1", "n1", "RUNNING", "2025-07-01 10:00:00", None, at(2)),
+           ("r1", "n1", "failed ", "2025-07-01 10:00:00", "2025-07-01 10:00:30", at(2, 1)),
+           ("r2", "n1", "SUCCESS", "2025-07-01 11:00:00", "2025-07-01 11:00:10", at(3, 1)),
+           ("r2", "n1", "SUCCESS", "2025-07-01 11:00:00", "2025-07-01 11:00:10", at(3, 1)),
+           ("r3", "n1", "FAILED", "2025-07-01 12:00:00", "2025-07-01 12:00:20", at(4, 1)),
+           ("r4", "n2", "RUNNING", "2025-07-01 12:00:00", None, at(4)),
+           ("r5", "n3", "FAILED", "2025-07-01 13:30:00", "2025-07-01 13:30:20", at(5, 31))]
+    runs_log = spark.createDataFrame([(r, "c", n, "operator/add", s, a, b, t) for r, n, s, a, b, t in log],
+                                     "run_id string, context_id string, node_id string, node_type string, status string, "
+                                     "start_at string, end_at string, reported_at timestamp")
+    assert [tuple(r) for r in runs.job_durations(runs_log).collect()] == [("operator/add", 4, 3, 20.0, 30)]
+    assert [r.run_id for r in runs.stuck_runs(runs_log).collect()] == ["r4"]
+    assert {tuple(r) for r in runs.retry_history(runs_log).collect()} == {("c", "n1", "r2", 1), ("c", "n3", None, 1)}
