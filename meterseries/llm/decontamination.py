@@ -97,7 +97,7 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
     slices = max(1, -(-total_bytes(items) // SLICE_BYTES))
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()),
                         ("tiles", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())])))])
-    rows = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    rows = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
 
     def search(seeds: _Seeds):
         shift = np.uint64(65 - len(seeds.maybe).bit_length())
@@ -131,7 +131,7 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
 
         return find
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
     found = None
     for k in range(slices):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()

@@ -107,13 +107,14 @@ def test_tagger_learns_the_spans_and_keeps_the_patterns(spark):
 def test_leaks_are_found_even_reordered(spark):
     rng = random.Random(8)
     items = [prose(rng, 40) for _ in range(12)]
+    accented = items[8] = items[8].replace("o", "ö").replace("e", "é")
     words = items[3].split()
     docs = [(1, prose(rng, 50) + " " + items[0].upper() + "! " + prose(rng, 50)), (2, prose(rng, 300)),
             (3, " ".join([prose(rng, 20), *words[26:], *words[13:26], *words[:13]])), (4, " ".join(items[5].split()[:15])),
-            (5, None), (6, ""), (7, items[1] * 200), (7, items[1] * 200)]
+            (5, None), (6, ""), (7, items[1] * 200), (7, items[1] * 200), (8, accented.upper())]
     bench = spark.createDataFrame([*enumerate(items), (50, None), (51, "too short"), (52, "")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
-    assert {i: r.item_id for i, r in found.items()} == {1: 0, 2: None, 3: 3, 4: None, 5: None, 6: None, 7: 1}
+    assert {i: r.item_id for i, r in found.items()} == {1: 0, 2: None, 3: 3, 4: None, 5: None, 6: None, 7: 1, 8: 8}
     assert found[3].coverage > 0.9 and len(found[3].tiles) >= 3
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.overlaps(spark.createDataFrame(docs, "doc_id long, text string"), none).where("item_id is not null").count() == 0
