@@ -1,10 +1,11 @@
 """Removing groups of lines that repeat across documents.
 
 Documents are cut into chunks of lines where a rolling hash over the line
-hashes says so.  A boundary depends only on the lines next to it, so lines
-inserted or removed elsewhere in a document don't shift the others.  Of each
-chunk of two or more lines that occurs more than once, byte for byte, only the
-first occurrence stays.
+hashes is smaller than at the lines before and after.  A boundary depends only
+on the lines next to it, so lines inserted or removed elsewhere in a document
+don't shift the others.  Chunks have three lines on average, and between the
+ends of a document never fewer than two.  Of each chunk of two or more lines
+that occurs more than once, byte for byte, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from meterseries.llm.frames import batch, stored
 from meterseries.llm.words import LINES, Tokens, mix, text_blocks
 
-#: One line in so many ends a chunk, on average.
-MEAN_LINES = 4
+#: Longer chunks are cut after so many lines; this is what splits up a line that is repeated many times in a row.
+MOST_LINES = 8
 
 
 class _Chunks:
@@ -30,10 +31,13 @@ class _Chunks:
         h, rows = lines.hashes, lines.rows
         last = np.ones(len(h), bool)
         if len(h):
-            rolling = mix(h[1:] + np.uint64(3) * h[:-1])
-            ends = np.zeros(len(h), bool)
-            ends[1:] = (rolling % np.uint64(MEAN_LINES) == 0) & (rows[1:] == rows[:-1])
-            last = ends | np.concatenate([rows[1:] != rows[:-1], [True]])
+            last[:-1] = rows[1:] != rows[:-1]
+            rolling = np.full(len(h), np.iinfo(np.uint64).max)
+            rolling[1:] = np.where(last[:-1], rolling[1:], mix(h[1:] + np.uint64(3) * h[:-1]))
+            last[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
+            begin = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
+            place = np.arange(len(h)) - np.repeat(begin, np.diff(np.append(begin, len(h))))
+            last |= place % MOST_LINES == MOST_LINES - 1
         stops = np.flatnonzero(last) + 1
         self.start = np.concatenate([[0], stops[:-1]]).astype(np.int64) if len(stops) else stops
         self.size = stops - self.start

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import sys
 
 import numpy as np
@@ -84,6 +85,26 @@ def test_repeated_line_chunks_go_and_all_else_stays(spark):
     assert found[4].text is None and found[5].text == "" and found[6].text == found[7].text == "one line"
 
 
+def test_only_lines_that_follow_each_other_elsewhere_are_removed(spark):
+    rng = random.Random(3)
+    notices = [[f"notice {n} line {i}" for i in range(9)] for n in range(6)]
+    rows = []
+    for d in range(60):
+        lines = [f"own {d} {i}" for i in range(rng.randint(1, 6))] + rng.choice(notices) + [f"end {d} {i}" for i in range(rng.randint(1, 6))]
+        rows.append((d, "\n".join(lines + ["again and again"] * (40 * (d % 7 == 0)))))
+    found = {r.doc_id: r for r in line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), counts=True).collect()}
+    seen, repeated, removed = set(), 0, 0
+    for d, text in rows:
+        lines, left = text.split("\n"), found[d].text.split("\n")
+        again = [i for i in range(len(lines) - 1) if (lines[i], lines[i + 1]) in seen or lines[i] == lines[i + 1]]
+        may_go = {lines[j] for i in again for j in (i, i + 1)}
+        assert [x for x in left if x and x not in may_go] == [x for x in lines if x not in may_go]
+        assert found[d].n_lines == len(lines) and found[d].n_lines - found[d].n_removed == sum(map(bool, left))
+        seen |= set(zip(lines, lines[1:]))
+        repeated, removed = repeated + len({j for i in again for j in (i, i + 1)}), removed + found[d].n_removed
+    assert removed > 0.6 * repeated
+
+
 def test_near_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))
