@@ -184,18 +184,24 @@ def run_order(latest: DataFrame) -> DataFrame:
 def flow_components(latest: DataFrame) -> DataFrame:
     """Group flows linked through shared node ids: ``context_id, component, size``.
 
-    Label propagation on the bipartite graph of contexts and node ids: each
-    round, a node id takes the smallest label of its contexts and a context
-    the smallest label of its node ids.  Both steps are hash aggregations,
-    so a node id shared by many flows is combined map-side.
+    Each context's label is a context of the same group, at first itself.  In
+    every round, a context learns the smallest label that one of its node ids
+    leads to, and passes it on to the context it was labelled with; and labels
+    are replaced by the labels of their contexts.  So labels jump further each
+    time, and rounds grow with the logarithm of the longest chain of copied
+    flows.  Labels are combined map-side, so a node id may be shared by many.
     """
     keys = _checkpoint(flow_nodes_raw(latest).select("context_id", "node_id").distinct())
     label = _checkpoint(latest.select("context_id").distinct().withColumn("label", F.col("context_id")))
     while True:
-        key_label = keys.join(label, "context_id").groupBy("node_id").agg(F.min("label").alias("_kl"))
+        further = label.select(F.col("context_id").alias("label"), F.col("label").alias("_far"))
+        jumped = label.join(further, "label")
+        key_label = keys.join(jumped, "context_id").groupBy("node_id").agg(F.min("_far").alias("_kl"))
         via_keys = keys.join(key_label, "node_id").groupBy("context_id").agg(F.min("_kl").alias("_cl"))
-        nxt = _checkpoint(label.join(via_keys, "context_id", "left")
-                          .select("context_id", F.least("label", F.coalesce("_cl", "label")).alias("label")))
+        learned = jumped.join(via_keys, "context_id", "left").withColumn("_best", F.least("_far", "_cl"))
+        told = F.explode(F.array(*(F.struct(F.col(c).alias("context_id"), F.col("_best").alias("label"))
+                                   for c in ("context_id", "label"))))
+        nxt = _checkpoint(learned.select(told.alias("_x")).groupBy("_x.context_id").agg(F.min("_x.label").alias("label")))
         changed = nxt.join(label.withColumnRenamed("label", "_old"), "context_id") \
             .where(F.col("label") != F.col("_old"))
         label = nxt

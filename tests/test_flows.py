@@ -150,6 +150,18 @@ def test_components_follow_chains(spark):
     assert comps == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    import datetime as dt
+    order = [(i * 37) % 100 for i in range(100)]  # neighbours in the chain have unrelated names
+    texts = [json.dumps({"context": {"body": {"operator": {f"n{k}": {"id": f"n{k}", "pre": []} for k in (i, i + 1)}}}})
+             for i in range(100)]
+    docs = docs_frame(spark, [(f"c{order[i]:02d}", 1, dt.datetime(2025, 7, 1), text) for i, text in enumerate(texts)])
+    checkpoint, written = graph._checkpoint, []
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: written.append(1) or checkpoint(df))
+    comps = {(r.component, r.size) for r in graph.flow_components(FL.latest_flows(docs)).collect()}
+    assert comps == {("c00", 100)} and len(written) < 12
+
+
 def test_run_order_puts_predecessors_first(spark):
     import datetime as dt
     t = dt.datetime(2025, 7, 1)
