@@ -12,8 +12,9 @@ the same order-independent rule that the batch jobs use.  That rule is a
 maximum, so a replayed batch (after a failure between the write and the
 commit) only adds copies of rows already there and changes nothing.  So the
 result does not depend on how the stream was cut into micro-batches, and
-rows that arrive days late still replace older versions.  The changelog
-holds one row per key per batch; :func:`compact` folds it into a snapshot.
+rows that arrive days late still replace older versions.  After every
+``SNAPSHOT_EVERY`` batches, the current table is written as a snapshot, and
+only the snapshot and the batches after it are read from then on.
 
 *Deduplication* uses Spark's state store: ``dropDuplicates`` on all columns,
 without a watermark, so a repeat is dropped however late it comes.  The state
@@ -34,7 +35,10 @@ from meterseries.functions.clock import hour_start
 from meterseries.operators.current import latest_per_key, reading_order
 from meterseries.operators.runs import report_order, with_status
 from meterseries.sources.tables import NODE_RUNS, READINGS
-from meterseries.workspace import path_kind
+from meterseries.workspace import matching_paths, path_kind
+
+#: Batches of a changelog between two snapshots of its current rows.
+SNAPSHOT_EVERY = 20
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -68,6 +72,10 @@ def changelog_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[Col
         rows = prepare(batch) if prepare else batch
         best = latest_per_key(rows, list(keys), tuple(order))
         best.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            current = current_from_changelog(batch.sparkSession, table, keys, order, best.schema, before=batch_id)
+            # A replayed batch appends the same rows again, which changes nothing.
+            current.write.mode("append").parquet(f"{table}-snapshots/upto={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -75,17 +83,20 @@ def changelog_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[Col
 
 
 def current_from_changelog(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-                           schema: T.StructType) -> DataFrame:
-    """The best row per key over every batch of a changelog."""
-    rows = spark.read.schema(schema).parquet(table)
-    return latest_per_key(rows, list(keys), tuple(order))
-
+                           schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The best row per key over every batch of a changelog.
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-            schema: T.StructType, out: str) -> DataFrame:
-    """Fold a changelog into one snapshot at ``out`` (a new folder); returns it."""
-    current_from_changelog(spark, table, keys, order, schema).write.mode("errorifexists").parquet(out)
-    return spark.read.schema(schema).parquet(out)
+    Starts from the newest complete snapshot (that of a batch number below
+    ``before``, if given) and reads only the batches after it.
+    """
+    complete = [int(posixpath.dirname(path).rpartition("=")[2])
+                for path in matching_paths(spark, f"{table}-snapshots/upto=*/_SUCCESS")]
+    newest = max((n for n in complete if before is None or n < before), default=None)
+    rows = spark.read.schema(schema).parquet(table)
+    if newest is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{table}-snapshots/upto={newest}")
+        rows = rows.where(F.col("batch_id") > newest).select(*schema.names).unionByName(snapshot.select(*schema.names))
+    return latest_per_key(rows.select(*schema.names), list(keys), tuple(order))
 
 
 # --- the meter feed ---------------------------------------------------------------------

@@ -40,6 +40,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if system.getFileStatus(where).isDirectory() else "file"
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches a glob ``pattern``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().toString() for found in system.globStatus(where) or []]
+
+
 def new_location(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the checkpoint root for data of ``kind``."""
     return posixpath.join(checkpoint_root(spark), SUBFOLDER, kind, uuid.uuid4().hex)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def test_upsert_resumes_after_stop(spark, data_dir, scratch):
     assert len(batches) == 4
 
 
+def test_snapshots_replace_the_batches_before_them(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(feeds, "SNAPSHOT_EVERY", 2)
+    root = os.path.join(data_dir, "odd")
+    source, table, ck = (os.path.join(scratch, n) for n in ("source", "changelog", "ck"))
+    os.makedirs(source)
+    split_table(os.path.join(root, "readings.parquet"), source, 5)
+    cur = feeds.stream_current_readings(spark, source, table, ck, max_files_per_trigger=1)
+    expected = clean(current_readings_all(scan_readings(spark, root)).select(*[f.name for f in READINGS.fields]))
+    assert diff_frames(clean(cur).toPandas(), expected.toPandas()) is None
+    assert "upto=3" in {os.path.basename(os.path.dirname(f)) for f in cur.inputFiles()}
+    plan = cur._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ > 3\)", plan)
+
+
 def test_replayed_batch_is_not_counted_twice(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     table, ck = os.path.join(scratch, "changelog"), os.path.join(scratch, "ck")
