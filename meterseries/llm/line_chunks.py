@@ -1,15 +1,16 @@
 """Removing groups of lines that repeat across documents.
 
-Documents are cut into chunks of lines where a rolling hash over the line
-hashes is smaller than at the lines before and after.  A boundary depends only
-on the lines next to it, so lines inserted or removed elsewhere in a document
-don't shift the others.  Chunks have three lines on average, and between the
-ends of a document never fewer than two.  Of each chunk of two or more lines
-that occurs more than once, byte for byte, only the first occurrence stays.
+Documents are cut by content.  Every two neighbouring lines are compared with
+those of all documents, and a chunk goes from where such pairs start to repeat
+earlier ones to where they stop.  So a repeated passage of two lines or more
+is a chunk of its own, whatever stands around it, and is removed as a whole.
+The first occurrence stays.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,102 +18,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterseries.llm.frames import batch, stored
-from meterseries.llm.words import LINES, Tokens, mix, text_blocks
-
-#: Longer chunks are cut after so many lines; this is what splits up a line that is repeated many times in a row.
-MOST_LINES = 8
-
-
-class _Chunks:
-    """Chunks of the texts of a block: first line, number of lines, owner row and number within the row."""
-
-    def __init__(self, texts: pa.Array):
-        self.lines = lines = Tokens(texts, LINES)
-        h, rows = lines.hashes, lines.rows
-        last = np.ones(len(h), bool)
-        if len(h):
-            last[:-1] = rows[1:] != rows[:-1]
-            rolling = np.full(len(h), np.iinfo(np.uint64).max)
-            rolling[1:] = np.where(last[:-1], rolling[1:], mix(h[1:] + np.uint64(3) * h[:-1]))
-            last[1:-1] |= (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
-            begin = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1])
-            place = np.arange(len(h)) - np.repeat(begin, np.diff(np.append(begin, len(h))))
-            last |= place % MOST_LINES == MOST_LINES - 1
-        stops = np.flatnonzero(last) + 1
-        self.start = np.concatenate([[0], stops[:-1]]).astype(np.int64) if len(stops) else stops
-        self.size = stops - self.start
-        self.row = rows[self.start]
-        self.number = np.arange(len(stops)) - np.searchsorted(self.row, self.row)
-        place = np.arange(len(h)) - np.repeat(self.start, self.size)
-        self.key = np.add.reduceat(mix(h + place.astype(np.uint64)), self.start) if len(stops) else h
-
-    def body(self, k: int) -> bytes:
-        """Bytes of a chunk, from its first line to the end of its last."""
-        a = self.start[k]
-        return self.lines.data[self.lines.starts[a]:self.lines.ends[a + self.size[k] - 1]].tobytes()
-
-
-def _chunk_keys(batches):
-    schema = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("key", pa.int64())])
-    for block in text_blocks(batches):
-        chunks = _Chunks(block.column("text"))
-        many = np.flatnonzero(chunks.size > 1)
-        yield batch(schema, block.column("doc_id").take(pa.array(chunks.row[many])), chunks.number[many].astype(np.int32),
-                    chunks.key[many].view(np.int64))
+from meterseries.llm.words import LINES, Tokens, full_runs, text_blocks
 
 
-def _chunk_bodies(batches):
-    schema = pa.schema([("doc_id", pa.int64()), ("chunk", pa.int32()), ("key", pa.int64()), ("body", pa.binary())])
+def _line_pairs(batches):
+    """Every two neighbouring lines: the number of the first, and a 128-bit digest of their bytes."""
+    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
     for block in text_blocks(batches):
-        chunks = _Chunks(block.column("text"))
-        first = np.searchsorted(chunks.row, np.arange(block.num_rows))
-        wanted = [first[r] + c for r, numbers in enumerate(block.column("wanted").to_pylist()) for c in sorted(numbers)
-                  if first[r] + c < len(chunks.row) and chunks.row[first[r] + c] == r]
-        yield batch(schema, block.column("doc_id").take(pa.array(chunks.row[wanted] if wanted else [], pa.int64())),
-                    chunks.number[wanted].astype(np.int32) if wanted else [], chunks.key[wanted].view(np.int64) if wanted else [],
-                    [chunks.body(k) for k in wanted])
+        lines = Tokens(block.column("text"), LINES)
+        at, counts = full_runs(lines.first, 2)
+        row = np.repeat(np.arange(block.num_rows), counts)
+        data = lines.data.data
+        keys = np.frombuffer(b"".join(blake2b(data[a:b], digest_size=16).digest() for a, b in
+                                      zip(lines.starts[at].tolist(), lines.ends[at + 1].tolist())), np.int64).reshape(-1, 2)
+        yield batch(schema, block.column("doc_id").take(pa.array(row)), (at - lines.first[row]).astype(np.int32), keys[:, 0], keys[:, 1])
 
 
-def _without(texts: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-    """Texts without the chunks of the given numbers, with their numbers of lines and of lines removed."""
+def _without(texts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
+    """Texts without the lines of the given pairs, with their numbers of lines and of lines removed."""
     out, lines, removed = [], [], []
-    for text, drop in zip(texts, numbers):
-        kept, total, lost = text, 0, 0
-        if text is not None and drop is None:
+    for text, starts in zip(texts, pairs):
+        kept, total, drop = text, 0, set()
+        if text is not None and starts is None:
             total = sum(map(bool, text.split("\n")))
         elif text is not None:
-            chunks, gone = _Chunks(pa.array([text], pa.string())), set(drop)
-            starts = np.append(chunks.lines.starts[chunks.start], len(chunks.lines.data))
-            starts[0] = 0
-            kept = b"".join(chunks.lines.data[a:b].tobytes() for k, (a, b) in enumerate(zip(starts[:-1], starts[1:]))
-                            if k not in gone).decode()
-            total, lost = len(chunks.lines.starts), int(sum(chunks.size[k] for k in gone if k < len(chunks.size)))
+            drop = {int(i) + k for i in starts for k in (0, 1)}
+            left, gone = [], 0 in drop
+            for line in text.split("\n"):  # empty lines belong to the line before them
+                if line:
+                    gone = total in drop
+                    total += 1
+                if not gone:
+                    left.append(line)
+            kept = "\n".join(left)
         out.append(kept)
         lines.append(total)
-        removed.append(lost)
+        removed.append(len(drop))
     return pd.DataFrame({"text": out, "lines": lines, "removed": removed})
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks that repeat an earlier one: ``repeats_in`` (the document's id) and ``repeats``, the chunks' numbers.
-
-    "Earlier" is by document id, then by place in the document.  Hashes only
-    propose chunks; whether they are equal is decided by grouping their bytes.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """Neighbouring lines that repeat earlier ones: ``repeats_in`` (the document's id) and ``repeats``, the first line of each pair.
 
-    Texts are joined by a merge join at any size: the other side grows with the
-    documents, so it is never worth planning for a broadcast.
+    "Earlier" is by document id, then by place in the document.  What counts
+    is whether the earlier place has the lines in the input, not whether it
+    keeps them.  Two pairs that share a line don't repeat each other.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    keys = texts.mapInArrow(_chunk_keys, "doc_id long, chunk int, key long")
-    often = keys.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key")
-    wanted = keys.join(often, "key").groupBy(F.col("doc_id").alias("owner")).agg(F.collect_set("chunk").alias("wanted"))
-    bodies = stored(texts.hint("merge").join(wanted, F.col("doc_id").eqNullSafe(F.col("owner"))).select("doc_id", "text", "wanted")
-                    .mapInArrow(_chunk_bodies, "doc_id long, chunk int, key long, body binary"))
-    place = F.struct("doc_id", "chunk")
-    first = (bodies.groupBy(F.col("key").alias("same_key"), F.col("body").alias("same_body"))
-             .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"))
-    later = bodies.join(first, (F.col("key") == F.col("same_key")) & (F.col("body") == F.col("same_body"))).where(place != F.col("first"))
-    return later.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_set("chunk").alias("repeats"))
+    pairs = stored(texts.mapInArrow(_line_pairs, "doc_id long, line int, key_a long, key_b long"))
+    first = (pairs.groupBy(F.col("key_a").alias("same_a"), F.col("key_b").alias("same_b"))
+             .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"))
+    same_document = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    later = (pairs.join(first, (F.col("key_a") == F.col("same_a")) & (F.col("key_b") == F.col("same_b")))
+             .where(~same_document | (F.col("line") > F.col("first.line") + 1)))
+    return later.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_set("line").alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, counts: bool = False) -> DataFrame:
@@ -123,7 +82,7 @@ def remove_repeats(docs: DataFrame, counts: bool = False) -> DataFrame:
     row loses nothing to its twin.  ``counts`` adds ``n_lines`` and
     ``n_removed`` (lines that aren't empty, before the removal).
     """
-    found = repeated_chunks(docs)
+    found = repeated_pairs(docs)
     joined = docs.hint("merge").join(found, docs["doc_id"].cast("long").eqNullSafe(found["repeats_in"]), "left")
     without = F.pandas_udf(_without, "text string, lines int, removed int")
     result = joined.select(*(docs[c] for c in docs.columns if c != "text"),

@@ -105,6 +105,20 @@ def test_only_lines_that_follow_each_other_elsewhere_are_removed(spark):
     assert removed > 0.6 * repeated
 
 
+def test_short_passages_go_whatever_stands_around_them(spark):
+    rng = random.Random(5)
+    passages = [[f"passage {n} line {i}" for i in range(2 + n % 4)] for n in range(12)]
+    rows = [(d, "\n".join([*(f"own {d} {i}" for i in range(rng.randint(1, 4))), *passages[d % 12], *(f"end {d} {i}" for i in range(rng.randint(1, 4)))]))
+            for d in range(60)]
+    rows += [(100 + d, text) for d, text in rows[:12]]  # whole copies, so all lines around these passages repeat too
+    rows += [(200, "twice\ntwice\ntwice"), (201, "\n".join(["often"] * 9))]
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for d, text in rows[:60]:
+        assert found[d] == (text if d < 12 else "\n".join(x for x in text.split("\n") if not x.startswith("passage")))
+    assert all(found[100 + d] == "" for d in range(12))
+    assert found[200] == rows[-2][1] and found[201] == "often\noften"
+
+
 def test_near_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))
