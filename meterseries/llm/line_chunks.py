@@ -23,7 +23,7 @@ from meterseries.llm.words import LINES, Tokens, full_runs, text_blocks
 
 def _line_pairs(batches):
     """Every two neighbouring lines: the number of the first, and a 128-bit digest of their bytes."""
-    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int32()), ("key_a", pa.int64()), ("key_b", pa.int64())])
     for block in text_blocks(batches):
         lines = Tokens(block.column("text"), LINES)
         at, counts = full_runs(lines.first, 2)
@@ -31,7 +31,8 @@ def _line_pairs(batches):
         data = lines.data.data
         keys = np.frombuffer(b"".join(blake2b(data[a:b], digest_size=16).digest() for a, b in
                                       zip(lines.starts[at].tolist(), lines.ends[at + 1].tolist())), np.int64).reshape(-1, 2)
-        yield batch(schema, block.column("doc_id").take(pa.array(row)), (at - lines.first[row]).astype(np.int32), keys[:, 0], keys[:, 1])
+        yield batch(schema, *(block.column(c).take(pa.array(row)) for c in ("doc_id", "version")),
+                    (at - lines.first[row]).astype(np.int32), keys[:, 0], keys[:, 1])
 
 
 def _without(texts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
@@ -58,32 +59,38 @@ def _without(texts: pd.Series, pairs: pd.Series) -> pd.DataFrame:
 
 
 def repeated_pairs(docs: DataFrame) -> DataFrame:
-    """Neighbouring lines that repeat earlier ones: ``repeats_in`` (the document's id) and ``repeats``, the first line of each pair.
+    """Neighbouring lines that repeat earlier ones: ``repeats_in, repeats_version`` and ``repeats``, the first line of each pair.
+
+    The first two are the document's id and a hash of its text, since rows
+    with the same id may have different texts.  Rows without an id are left out.
 
     "Earlier" is by document id, then by place in the document.  What counts
     is whether the earlier place has the lines in the input, not whether it
     keeps them.  Two pairs that share a line don't repeat each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pairs = stored(texts.mapInArrow(_line_pairs, "doc_id long, line int, key_a long, key_b long"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text")).where("doc_id is not null")
+    pairs = stored(texts.mapInArrow(_line_pairs, "doc_id long, version long, line int, key_a long, key_b long"))
     first = (pairs.groupBy(F.col("key_a").alias("same_a"), F.col("key_b").alias("same_b"))
-             .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"))
-    same_document = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+             .agg(F.min(F.struct("doc_id", "version", "line")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1"))
+    same_document = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
     later = (pairs.join(first, (F.col("key_a") == F.col("same_a")) & (F.col("key_b") == F.col("same_b")))
              .where(~same_document | (F.col("line") > F.col("first.line") + 1)))
-    return later.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_set("line").alias("repeats"))
+    return later.groupBy(F.col("doc_id").alias("repeats_in"), F.col("version").alias("repeats_version")).agg(F.collect_set("line").alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, counts: bool = False) -> DataFrame:
     """The documents without line chunks that repeat earlier ones; all columns and rows stay.
 
     A document of which nothing is left keeps an empty text; null texts stay
-    null.  Rows that repeat a document id count as one document, so a repeated
-    row loses nothing to its twin.  ``counts`` adds ``n_lines`` and
+    null.  Rows that repeat an id and its text are the same document, so a
+    repeated row loses nothing to its twin.  Rows without an id are left as they
+    are, and remove nothing from others.  ``counts`` adds ``n_lines`` and
     ``n_removed`` (lines that aren't empty, before the removal).
     """
     found = repeated_pairs(docs)
-    joined = docs.hint("merge").join(found, docs["doc_id"].cast("long").eqNullSafe(found["repeats_in"]), "left")
+    same = (docs["doc_id"].cast("long") == found["repeats_in"]) & (F.xxhash64(docs["text"].cast("string")) == found["repeats_version"])
+    joined = docs.hint("merge").join(found, same, "left")
     without = F.pandas_udf(_without, "text string, lines int, removed int")
     result = joined.select(*(docs[c] for c in docs.columns if c != "text"),
                            without(docs["text"].cast("string"), found["repeats"]).alias("text"))

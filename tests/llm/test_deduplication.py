@@ -119,6 +119,15 @@ def test_short_passages_go_whatever_stands_around_them(spark):
     assert found[200] == rows[-2][1] and found[201] == "often\noften"
 
 
+def test_lines_go_only_from_the_text_that_repeats_them(spark):
+    shared = "shared 1\nshared 2"
+    rows = [(1, f"{shared}\nown a"), (5, f"own b\nown c\n{shared}"), (5, "own d\nown e\nown f\nown g"), (5, "own d\nown e\nown f\nown g"),
+            (None, f"own h\nown i\n{shared}"), (None, "own j\nown k\nown l\nown m"), (None, "late 1\nlate 2"), (9, "late 1\nlate 2")]
+    found = line_chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(i, "own b\nown c" if text.startswith("own b") else text) for i, text in rows]
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted((str(i), text) for i, text in expected)
+
+
 def test_near_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))
