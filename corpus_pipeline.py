@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from meterseries.llm import decontamination, language, line_chunks, mixing, near_duplicates
 from meterseries.workspace import new_location
 
+#: Similarity, in hundredths, from which only one of two documents stays.
+SIMILARITY = 80
+
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is in the one column of ``ids``; null ids match each other."""
@@ -34,7 +37,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept").select("doc_id"))
+    return _only(docs, near_duplicates.near_duplicates(docs, SIMILARITY).where("kept").select("doc_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,19 +6,21 @@ agree on a coordinate with a probability equal to their similarity.
 
 * Equal sets are put together first, so copies cost nothing further.
 * Each coordinate-value pair is a posting key.  Keys that only one set has are
-  dropped, and sets with fewer than ``MATCHES`` keys left can have no partner.
-* Two sets that agree on ``MATCHES`` coordinates share one of their rarest
+  dropped, and sets with fewer than ``matches`` keys left can have no partner.
+* Two sets that agree on ``matches`` coordinates share one of their rarest
   keys (prefix).  Only these are posted; the other coordinates are skipped
   until two sets meet, and then all collisions are counted at once.
 * Sets that agree often enough are compared in full.
 
-With similarity 0.85, fewer than 30 of 48 coordinates agree in about one of
-100,000 pairs.
+The number of ``matches`` follows from the similarity asked for: at most
+``MISSED`` of the pairs that just reach it agree on fewer coordinates.  These
+are 30 of 48 coordinates for 0.85, and 27 for 0.80.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ from meterseries.llm.words import WORDS_ANY_CASE, Tokens, full_runs, mix, runs,
 
 SHINGLE = 5
 COORDINATES = 48
-MATCHES = 30
+#: Share of the pairs with just the similarity asked for that may go unseen.
+MISSED = 5e-5
 #: Similarity, in hundredths, from which two documents are near duplicates.
 SIMILARITY = 85
 
@@ -39,6 +42,16 @@ _ROW_BITS = 10
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def matches_for(similarity: int) -> int:
+    """Coordinates on which nearly all pairs agree that have a similarity of so many hundredths."""
+    p, fewer = similarity / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * p ** n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows with the distinct shingles of all rows (54-bit hashes) and their number per row.
 
@@ -95,15 +108,18 @@ def _roots(table: pa.Table, neighbours_of) -> pa.Table:
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
-def _alike(table: pa.Table) -> pa.Table:
-    """Link the sets of a task that share a posting key and agree on enough coordinates."""
-    sketch = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, COORDINATES)
+def _alike(matches: int):
+    def compare(table: pa.Table) -> pa.Table:
+        """Link the sets of a task that share a posting key and agree on enough coordinates."""
+        sketch = np.asarray(table.column("sketch").combine_chunks().flatten()).reshape(-1, COORDINATES)
 
-    def of(at):
-        own = sketch[at]
-        return lambda i, rest: (own[rest] == own[i]).sum(1) >= MATCHES
+        def of(at):
+            own = sketch[at]
+            return lambda i, rest: (own[rest] == own[i]).sum(1) >= matches
 
-    return _roots(table, of)
+        return _roots(table, of)
+
+    return compare
 
 
 def _equal_enough(similarity: int):
@@ -150,6 +166,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     A text without words links with nothing.  Rows that repeat an id are the
     same document.  Rows without an id are kept if they have no partner with one.
     """
+    matches = matches_for(similarity)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"))
     sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("member"), F.max("keys").alias("keys"))
@@ -157,12 +174,12 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     postings = sets.where("member is not null").select("member", F.explode("keys").alias("key"))
     shared = postings.groupBy(F.col("key").alias("same")).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     rarest = (postings.join(shared, F.col("key") == F.col("same")).groupBy("member")
-              .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("posts")).where(F.size("posts") >= MATCHES)
-              .select(F.col("member").alias("poster"), F.slice("posts", F.lit(1), F.size("posts") - MATCHES + 1).alias("posts")))
+              .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("posts")).where(F.size("posts") >= matches)
+              .select(F.col("member").alias("poster"), F.slice("posts", F.lit(1), F.size("posts") - matches + 1).alias("posts")))
     met = stored(sets.join(rarest, F.col("member") == F.col("poster"))
                  .select("member", F.transform("keys", lambda k: (F.pmod(k, F.lit(1 << 16)) - (1 << 15)).cast("short")).alias("sketch"), F.explode("posts").alias("post"))
                  .select("member", "sketch", "post.size", "post.key"))
-    candidates = in_blocks(met, "key", "member", "size", met.count()).groupBy("task").applyInArrow(_alike, "a long, b long")
+    candidates = in_blocks(met, "key", "member", "size", met.count()).groupBy("task").applyInArrow(_alike(matches), "a long, b long")
     clusters = components(candidates)
 
     sizes = clusters.groupBy(F.col("component").alias("key")).agg(F.count(F.lit(1)).alias("size"))

@@ -107,6 +107,15 @@ def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     assert positions == sorted(positions) and positions
 
 
+def test_pipeline_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    rows = []
+    for n in range(40):
+        words = [f"w{n}x{i}" for i in range(54)]  # 50 runs of five words; another word in the middle changes five of them
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join([*words[:27], "other", *words[28:]]))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+
+
 def test_pipeline_takes_odd_rows(spark, data_dir):
     docs = frame(spark, documents())
     for _, stage in corpus_pipeline.STAGES:

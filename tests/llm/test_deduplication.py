@@ -28,6 +28,14 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert sum(i != c for i, (_, c) in expected.items()) > 20
 
 
+def test_enough_coordinates_for_any_similarity():
+    signs = np.random.default_rng(2)
+    for similarity in (50, 80, 85, 95):
+        agree = signs.binomial(near_duplicates.COORDINATES, similarity / 100, 200_000)
+        assert (agree < near_duplicates.matches_for(similarity)).mean() < 2e-4
+    assert near_duplicates.matches_for(85) == 30 and near_duplicates.matches_for(100) == near_duplicates.COORDINATES
+
+
 def test_groups_larger_than_a_block_are_compared_whole(spark):
     pairs = spark.range(40).selectExpr("1L key", "id member", "40L size")
     dealt = groups.in_blocks(pairs, "key", "member", "size", 40, block=7).collect()
