@@ -83,12 +83,13 @@ def tile_matches(doc_at: np.ndarray, item_at: np.ndarray, tile: int) -> list[tup
 
 
 def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile: int = MIN_TILE) -> DataFrame:
-    """The benchmark item that each document covers best.
+    """The benchmark items that each document contains.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``.
-    Returns one row per row of ``docs``: ``doc_id, item_id, coverage, tiles``
-    (a list of ``start, words`` in the document's words).  ``item_id`` is null
-    and ``coverage`` 0 if no item is covered to the share ``coverage``.
+    Returns a row for each item that a document covers to the share
+    ``coverage``: ``doc_id, item_id, coverage, tiles`` (a list of ``start,
+    words`` in the document's words).  A document that covers no item has one
+    row, with a null ``item_id`` and ``coverage`` 0.
 
     Null and empty texts cover nothing.  Items of fewer than ``tile`` words are
     too short to tell a leak from chance and are passed over.  With several
@@ -110,7 +111,7 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
                 hit = np.flatnonzero(seeds.maybe[keys >> shift])
                 low, high = (np.searchsorted(seeds.keys, keys[hit], side) for side in ("left", "right"))
                 hit, low, high = hit[high > low], low[high > low], high[high > low]
-                best: list = [(None, 0.0, [])] * block.num_rows
+                covered: list = [[] for _ in range(block.num_rows)]
                 if len(hit):
                     row = np.repeat(np.arange(block.num_rows), counts)[hit]
                     entry, times = ranges(low, high - low), high - low
@@ -125,9 +126,10 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
                             continue
                         tiles = tile_matches(doc_at[a:b], item_at[a:b], tile)
                         share = sum(t[2] for t in tiles) / size
-                        if share >= coverage and share > best[row[a]][1]:
-                            best[row[a]] = (seeds.ids[item[a]], float(share), [{"start": t[0], "words": t[2]} for t in sorted(tiles)])
-                yield batch(schema, block.column("doc_id"), *map(list, zip(*best)))
+                        if share >= coverage:
+                            covered[row[a]].append((seeds.ids[item[a]], float(share), [{"start": t[0], "words": t[2]} for t in sorted(tiles)]))
+                owner = np.repeat(np.arange(block.num_rows), [max(1, len(x)) for x in covered])
+                yield batch(schema, block.column("doc_id").take(pa.array(owner)), *map(list, zip(*(y for x in covered for y in x or [(None, 0.0, [])]))))
 
         return find
 
@@ -139,12 +141,15 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
                                "doc_id long, item_id long, coverage double, tiles array<struct<start:int,words:int>>")
         found = one if found is None else found.unionByName(one)
     if slices > 1:
-        found = found.groupBy("doc_id").agg(F.max(F.struct("coverage", "item_id", "tiles")).alias("best")).select(
-            "doc_id", "best.item_id", "best.coverage", "best.tiles")
+        item = F.struct("item_id", "coverage", "tiles")
+        found = (found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("item_id").isNotNull(), item)).alias("items"))
+                 .select("doc_id", F.explode_outer("items").alias("item"))
+                 .select("doc_id", "item.item_id", F.coalesce("item.coverage", F.lit(0.0)).alias("coverage"),
+                         F.coalesce("item.tiles", F.array().cast("array<struct<start:int,words:int>>")).alias("tiles")))
     return found
 
 
 def leaked_benchmarks(spark: SparkSession, warehouse: str) -> DataFrame:
-    """For every document, the benchmark item that it contains, if any, and where."""
+    """For every document, the benchmark items that it contains, if any, and where."""
     return overlaps(spark.read.parquet(f"{warehouse}/documents.parquet"),
                     spark.read.parquet(f"{warehouse}/benchmark.parquet")).withColumn("leaked", F.col("item_id").isNotNull())

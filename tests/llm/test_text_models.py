@@ -120,6 +120,19 @@ def test_leaks_are_found_even_reordered(spark):
     assert decontamination.overlaps(spark.createDataFrame(docs, "doc_id long, text string"), none).where("item_id is not null").count() == 0
 
 
+def test_all_items_of_a_document_are_found(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [prose(rng, 30) for _ in range(9)]
+    docs = spark.createDataFrame([(1, " ".join([prose(rng, 20), *items[2:7], prose(rng, 20)])), (2, items[4]), (3, prose(rng, 90)), (4, None)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    for size in (decontamination.SLICE_BYTES, 400):  # the benchmark at once, and in several slices
+        monkeypatch.setattr(decontamination, "SLICE_BYTES", size)
+        found = decontamination.overlaps(docs, bench).collect()
+        assert sorted((r.doc_id, -1 if r.item_id is None else r.item_id) for r in found) == [*((1, i) for i in range(2, 7)), (2, 4), (3, -1), (4, -1)]
+        assert all((r.coverage > 0.9 and r.tiles) if r.item_id is not None else (r.coverage, r.tiles) == (0, []) for r in found)
+
+
 def test_tiles_are_the_longest_matches_first():
     seeds = [(d, i) for d, i, n in ((0, 10, 8), (20, 0, 12), (40, 8, 6)) for d, i in zip(range(d, d + n - 2), range(i, i + n - 2))]
     tiles = decontamination.tile_matches(np.array([s[0] for s in seeds]), np.array([s[1] for s in seeds]), 3)
