@@ -139,7 +139,7 @@ def _parse(head: bytes) -> dict[str, str]:
 
 def _checked(record: bytes | bytearray) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record at the start of ``record``; raises ValueError if a check fails."""
-    end = record.find(_HEAD_END, 0, 64 << 10)
+    end = record.find(_HEAD_END)
     if end < 0:
         raise ValueError("no end of headers")
     head = _parse(bytes(record[:end]))
@@ -175,9 +175,15 @@ def _member(window: _Window) -> tuple[bytes, int]:
 
 
 def _plain(window: _Window) -> tuple[dict[str, str], bytes, int]:
-    window.fill(64 << 10)
-    end = window.data.find(_HEAD_END, 0, 64 << 10)
-    length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d{1,10})[ \t]*\r\n", bytes(window.data[:end + 2])) if end > 0 else None
+    window.fill(CHUNK)
+    if not re.match(rb"WARC/1\.\d\r\n", window.data):
+        raise ValueError("no version line")
+    end, seen = window.data.find(_HEAD_END), len(window.data)
+    while end < 0 and seen < MAX_RECORD and window.fill(seen + CHUNK) > seen:  # headers are as long as their url
+        end, seen = window.data.find(_HEAD_END, seen - 3), len(window.data)
+    if end < 0:
+        raise ValueError("no end of headers")
+    length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d{1,10})[ \t]*\r\n", bytes(window.data[:end + 2]))
     if length and int(length[1]) <= MAX_RECORD:
         window.fill(end + 8 + int(length[1]))
     return _checked(window.data)
@@ -232,10 +238,12 @@ def read_records(stream) -> Iterator[tuple[int, dict[str, str] | None, bytes, in
 
 
 def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?\d{1,18}", text) else None
+    """The number in a header, if it is one that fits a long."""
+    number = int(text) if text and re.fullmatch(r"-?[0-9]{1,19}", text) else None
+    return number if number is not None and -1 << 63 <= number < 1 << 63 else None
 
 
-def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
+def read_archives(archives: DataFrame, payloads: bool = True, complete: bool = False) -> DataFrame:
     """Read the archives named in column ``archive``; one row per record and per damaged gap.
 
     Columns: ``archive, offset, page_id, record_type, refers_to, url,
@@ -243,8 +251,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     digest of a response are taken from the payload that was read; a revisit
     has those that it declares.  Rows with ``problem`` are quarantined gaps:
     their bytes are ``offset`` up to ``offset + gap_bytes`` of the archive.
-    ``payloads=False`` leaves the payloads out.  Archives are streamed, so
-    their size doesn't matter.
+    ``payloads=False`` leaves the payloads out.  With ``complete``, reading
+    fails if an archive has another number of sound records than its column
+    ``records`` says.  Archives are streamed, so their size doesn't matter.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("page_id", pa.int64()),
@@ -252,13 +261,15 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
                             ("gap_bytes", pa.int64()), ("problem", pa.string())])
         rows, held = [], 0
-        for name in (x for b in batches for x in b.column(0).to_pylist()):
+        for name, *written in (x for b in batches for x in zip(*(c.to_pylist() for c in b.columns))):
             system, path = _open(name)
+            sound = 0
             with system.open_input_stream(path, compression=None) as stream:
                 for offset, head, block, gap, problem in read_records(stream):
                     if head is None:
                         rows.append((name, offset, None, None, None, None, None, None, None, gap, problem))
                     else:
+                        sound += 1
                         http, _, payload = block.partition(_HEAD_END)
                         size, digest = len(payload), hashlib.sha256(payload).hexdigest()
                         if head.get("warc-type") == "revisit":
@@ -272,10 +283,12 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     if len(rows) >= 5000 or held > 8 << 20:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
                         rows, held = [], 0
+            if complete and [sound] != written:
+                raise ValueError(f"{name} has {sound} sound records, but {written[0]} were written")
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
-    return archives.select("archive").mapInArrow(read, RECORDS)
+    return archives.select("archive", *["records"] * complete).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -285,5 +298,5 @@ def archived_pages(spark: SparkSession, warehouse: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{warehouse}/pages.parquet"), folder).write.parquet(written)
     archives = spark.read.parquet(written)
     spread = archives.repartition(max(1, spark.sparkContext.defaultParallelism), F.xxhash64("archive"))
-    return read_archives(spread, payloads=False).where("problem is null").select(
+    return read_archives(spread, payloads=False, complete=True).where("problem is null").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -58,6 +58,19 @@ def test_pages_survive_the_round_trip(spark, scratch):
     archives.unpersist()
 
 
+def test_large_ids_and_long_urls_survive_the_round_trip(spark, scratch):
+    top, text = 2 ** 63 - 1, "t" * 200
+    pages = [(top, "http://a", text), (top - 1, "http://a", text), (-2 ** 63, "http://b", "own"), (5, "http://c/" + "x" * 700_000, "long url")]
+    archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch).cache()
+    found = {r.page_id: r for r in warc.read_archives(archives, complete=True).collect()}
+    assert set(found) == {p for p, *_ in pages} and found[top].refers_to == top - 1 and found[5].url == pages[3][1]
+    plain = b"".join(warc.record_bytes(p, u, h.encode(), "", None) for p, u, h in pages[::-1])
+    assert [(h["x-page-id"], h["warc-target-uri"]) for _, h, *_ in warc.read_records(io.BytesIO(plain))] == [(str(p), u) for p, u, _ in pages[::-1]]
+    with pytest.raises(Exception, match="sound records"):
+        warc.read_archives(archives.selectExpr("archive", "records + 1 records"), complete=True).collect()
+    archives.unpersist()
+
+
 def test_mix_meets_its_targets(spark):
     rows = documents()
     mixed = mixing.mix(frame(spark, rows), keep=("lang",)).collect()
