@@ -24,8 +24,15 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; those without letters or with too low a score go."""
-    found = language.identify(docs, language.fit(docs))
+    """Documents whose language is recognised; those without letters or with too low a score go.
+
+    If no document is labelled with a language, none can be recognised, and all
+    documents with letters stay.
+    """
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return _only(docs, found.where("accepted").select("doc_id"))
 
 

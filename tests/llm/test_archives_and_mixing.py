@@ -129,6 +129,12 @@ def test_pipeline_keeps_one_of_documents_that_are_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
 
 
+def test_pipeline_keeps_texts_if_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "ünï", None), (3, "12 + 3", None), (4, "", None), (5, None, None), (None, "no id", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.text for r in kept.collect()} == {"some words", "ünï", "no id"}
+
+
 def test_pipeline_takes_odd_rows(spark, data_dir):
     docs = frame(spark, documents())
     for _, stage in corpus_pipeline.STAGES:
