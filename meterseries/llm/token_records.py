@@ -8,7 +8,8 @@ A record file holds one frame for each document:
     masked CRC-32 of the payload  4 bytes
 
 The payload is the document id (8 bytes), 1 or 0 for whether there is an id
-(4 bytes), and the token ids (4 bytes each).  All numbers are little-endian.
+(2 bytes), the bytes of each token id (2 bytes), and the token ids.  Ids take 2
+bytes if the tokenizer has at most 65,536, or else 4.  All numbers are little-endian.
 Checksums are masked (rotated, plus a constant), because a CRC of data that
 holds its own CRC is weak.  Beside each file lies an index with the offset of
 each frame (8 bytes each), so readers can pick records in any order.
@@ -51,7 +52,7 @@ _KINDS = np.zeros(256, np.uint8)
 _KINDS[[b for b in range(128) if chr(b).isalnum()]] = 1
 _KINDS[list(b".,;:!?")] = 2
 _HEAD = struct.Struct("<QI")
-_OWNER = struct.Struct("<qI")
+_OWNER = struct.Struct("<qHH")
 _CRC = struct.Struct("<I")
 
 
@@ -73,6 +74,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_word = Tokenizer.from_str(tokenizer), by_word
+        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -116,7 +118,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 class _Writer:
     """Record files of one task, each with its index."""
 
-    def __init__(self, folder: str, part: int, file_bytes: int):
+    def __init__(self, folder: str, part: int, file_bytes: int, width: int):
+        self.width = width
         self.folder, self.part, self.file_bytes, self.number, self.out = folder, part, file_bytes, 0, None
         self.system, self.top = _open(folder)
         self.system.create_dir(self.top, recursive=True)
@@ -126,7 +129,7 @@ class _Writer:
         if self.out is None:
             self.name, self.offsets, self.size, self.tokens = uuid.uuid4().hex, [], 0, 0
             self.out = self.system.open_output_stream(posixpath.join(self.top, f"{self.name}.records"), compression=None)
-        payload = _OWNER.pack(doc_id or 0, doc_id is not None) + ids.tobytes()
+        payload = _OWNER.pack(doc_id or 0, doc_id is not None, self.width) + ids.astype(f"<u{self.width}").tobytes()
         length = struct.pack("<Q", len(payload))
         frame = b"".join((length, _CRC.pack(masked_crc(length)), payload, _CRC.pack(masked_crc(payload))))
         self.out.write(frame)
@@ -171,7 +174,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int | No
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, out, done = _encoder(tokenizer, by_word), None, []
         for block in text_blocks(batches):
-            out = out or _Writer(folder, TaskContext.get().partitionId(), file_bytes)
+            out = out or _Writer(folder, TaskContext.get().partitionId(), file_bytes,
+                                 2 if max(encode.size, (end_id or 0) + 1) <= 1 << 16 else 4)
             ids, counts = encode(block.column("text"))
             if end_id is not None:
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -203,8 +207,8 @@ def _read_frame(stream, where: str) -> tuple[int | None, np.ndarray] | None:
     payload = rest[:length]
     if _CRC.unpack(rest[length:])[0] != masked_crc(payload):
         raise ValueError(f"damaged record in {where}")
-    doc_id, given = _OWNER.unpack_from(payload)
-    return doc_id if given else None, np.frombuffer(payload, "<u4", offset=_OWNER.size)
+    doc_id, given, width = _OWNER.unpack_from(payload)
+    return doc_id if given else None, np.frombuffer(payload, f"<u{width}", offset=_OWNER.size).astype("<u4")
 
 
 RECORDS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<long>"
