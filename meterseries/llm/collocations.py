@@ -14,9 +14,11 @@ phrases that start there, so each word gives one row, its *window*:
   container with enough windows bursts into one container for each next word,
   since no phrase is more frequent than its beginning.
 
-Words are 64-bit hashes until the end.  Words that are too rare can't be part
-of a frequent phrase.  A filter of fixed size leaves most of them out of the
-windows; what slips through costs time, but changes no count.
+Words are 64-bit hashes until the end.  In the runs, the most frequent ones
+are numbers, and the others stand in a list with each run.  Words that are too
+rare can't be part of a frequent phrase.  A filter of fixed size leaves most
+of them out of the windows; what slips through costs time, but changes no
+count.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ TOP = 2000
 BURST_SHARE = 2048
 #: Words of text for each partition of the trie.
 PARTITION_WORDS = 2_000_000
+#: Words that have a number in the runs.
+NUMBERED = 1 << 20
 #: Bits of the filter of frequent words.
 FILTER_BITS = 1 << 26
 
@@ -126,17 +130,35 @@ def _count_words(burst_share: int) -> Callable:
     return run
 
 
-RUNS = pa.schema([("bucket", pa.int64()), ("lang", pa.string()), ("words", pa.binary()), ("windows", pa.binary()),
+RUNS = pa.schema([("bucket", pa.int64()), ("lang", pa.string()), ("others", pa.binary()), ("windows", pa.binary()),
                   ("levels", pa.binary()), ("counts", pa.binary())])
 
 
-def _spill(lang: str, windows: np.ndarray, levels: np.ndarray, keys: np.ndarray, counts: np.ndarray,
-           buckets: int) -> pa.RecordBatch:
-    """Equal windows merged, sorted, and cut into a run for each partition.
+def _numbers(windows: np.ndarray, numbered: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows as numbers: 0 for padding, then the ``numbered`` words from 1 on, then the others, which are returned."""
+    words, place = np.unique(windows, return_inverse=True)
+    at = np.minimum(np.searchsorted(numbered, words, sorter=order), max(0, len(numbered) - 1))
+    found = numbered[order[at]] == words if len(numbered) else np.zeros(len(words), bool)
+    found[words == 0] = False
+    number = np.zeros(len(words), np.uint32)
+    number[found] = order[at[found]] + 1
+    others = ~found & (words != 0)
+    number[others] = len(numbered) + 1 + np.arange(int(others.sum()))
+    return number[place].reshape(windows.shape), words[others]
 
-    ``keys`` are the hashes of the subtrees.  A run holds its distinct words
-    once, and windows as numbers of these.
-    """
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """4-byte numbers with equal bytes side by side, which compresses better."""
+    return np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _spill(lang: str, windows: np.ndarray, levels: np.ndarray, keys: np.ndarray, counts: np.ndarray, buckets: int,
+           numbered: np.ndarray, number_order: np.ndarray) -> pa.RecordBatch:
+    """Equal windows merged, sorted, and cut into a run for each partition; ``keys`` are the hashes of the subtrees."""
     whole = keys.copy()
     for j in range(LONGEST):
         whole = _prefix(whole, windows[:, j])
@@ -145,27 +167,26 @@ def _spill(lang: str, windows: np.ndarray, levels: np.ndarray, keys: np.ndarray,
     windows, levels, keys, counts = windows[order], levels[order], keys[order], counts[order]
     new = np.ones(len(keys), bool)
     new[1:] = (windows[1:] != windows[:-1]).any(axis=1) | (levels[1:] != levels[:-1])
-    counts = np.add.reduceat(counts, np.flatnonzero(new))
-    windows, levels = windows[new], levels[new]
+    counts = np.add.reduceat(counts, np.flatnonzero(new)).astype(np.uint32)
+    levels = levels[new]
+    numbers, others = _numbers(windows[new], numbered, number_order)
     bucket = ((keys[new] >> half) * np.uint64(buckets) >> half).astype(np.int64)
-    words, numbers = np.unique(windows, return_inverse=True)
-    numbers = numbers.reshape(windows.shape)
     starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-    rows = []
-    for start, end in zip(starts, np.append(starts[1:], len(bucket))):
-        part = numbers[start:end]
-        used = np.zeros(len(words), bool)
-        used[part] = True
-        local = (np.cumsum(used) - 1)[part]
-        small = np.uint16 if used.sum() < 1 << 16 else np.uint32
-        rows.append((int(bucket[start]), lang, words[used].tobytes(), local.astype(small).T.tobytes(),
-                     levels[start:end].tobytes(), counts[start:end].astype(np.uint32).tobytes()))
+    base, rows = len(numbered) + 1, []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)]):
+        part = numbers[start:end].T
+        own = np.unique(part[part >= base])
+        if len(own):
+            part = np.where(part >= base, base + np.searchsorted(own, part), part)
+        rows.append((int(bucket[start]), lang, others[own - base].tobytes(), _planes(part), levels[start:end].tobytes(),
+                     _planes(counts[start:end])))
     return batch(RUNS, *zip(*rows))
 
 
-def _windows(keep: np.ndarray, burst: list[np.ndarray], buckets: int) -> Callable:
+def _windows(keep: np.ndarray, numbered: np.ndarray, burst: list[np.ndarray], buckets: int) -> Callable:
     """The first half of the count: windows of a block as sorted runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(numbered)
         for lang, seed, texts in _by_language(batches):
             pieces = _Pieces(texts, keep)
             at = np.flatnonzero(pieces.more >= 1)
@@ -193,33 +214,33 @@ def _windows(keep: np.ndarray, burst: list[np.ndarray], buckets: int) -> Callabl
                 keys[moving] = prefix
             stay = levels > 0
             parts = [(windows[stay], levels[stay], keys[stay], np.ones(int(stay.sum()), np.int64)), *nodes]
-            yield _spill(lang, *(np.concatenate(x) for x in zip(*parts)), buckets)
+            yield _spill(lang, *(np.concatenate(x) for x in zip(*parts)), buckets, numbered, order)
     return run
 
 
 FOUND = pa.schema([("lang", pa.string()), ("phrase", pa.list_(pa.int64())), ("a", pa.int64())])
 
 
-def _merge(min_count: int) -> Callable:
+def _merge(min_count: int, numbered: np.ndarray) -> Callable:
     """The second half: merge the runs of a partition and go down the trie, as far as containers are large enough."""
     def run(table: pa.Table) -> pa.Table:
-        out = []
+        out, base = [], len(numbered) + 1
         langs = table.column("lang").to_pylist()
         for lang in sorted(set(langs)):
             runs = table.filter(pa.array([x == lang for x in langs])).to_pylist()
-            words = np.unique(np.concatenate([np.frombuffer(r["words"], np.uint64) for r in runs]))
-            columns, levels, counts = [], [], []
+            others = np.unique(np.concatenate([np.frombuffer(r["others"], np.uint64) for r in runs]))
+            words, columns = np.concatenate([np.zeros(1, np.uint64), numbered, others]), []
             for r in runs:
-                own, n = np.frombuffer(r["words"], np.uint64), len(r["levels"])
-                small = np.uint16 if len(own) < 1 << 16 else np.uint32
-                columns.append(np.searchsorted(words, own).astype(np.uint32)[np.frombuffer(r["windows"], small)].reshape(LONGEST, n))
-                levels.append(np.frombuffer(r["levels"], np.uint8))
-                counts.append(np.frombuffer(r["counts"], np.uint32))
-            windows, levels, counts = np.concatenate(columns, axis=1), np.concatenate(levels), np.concatenate(counts).astype(np.int64)
-            end = -1 if words[0] else 0  # number of the padding
+                part, own = _from_planes(r["windows"]), np.frombuffer(r["others"], np.uint64)
+                if len(own):
+                    part[part >= base] = (base + np.searchsorted(others, own))[part[part >= base] - base]
+                columns.append(part.reshape(LONGEST, -1))
+            windows = np.concatenate(columns, axis=1)
+            levels = np.concatenate([np.frombuffer(r["levels"], np.uint8) for r in runs])
+            counts = np.concatenate([_from_planes(r["counts"]) for r in runs]).astype(np.int64)
             node, width = windows[0].astype(np.int64), len(words)
             for length in range(2, LONGEST + 1):
-                going = windows[length - 1] != end if end == 0 else np.ones(len(node), bool)
+                going = windows[length - 1] > 0
                 windows, levels, counts, node = windows[:, going], levels[going], counts[going], node[going]
                 if not len(node):
                     break
@@ -253,7 +274,7 @@ def _filter(words: DataFrame) -> np.ndarray:
 
 
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, burst_share: int = BURST_SHARE,
-                  partition_words: int = PARTITION_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  partition_words: int = PARTITION_WORDS, numbered_words: int = NUMBERED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Frequent phrases, frequent words, and the size of each language.
 
     ``texts`` has ``lang, text``, without null languages.  The phrases are
@@ -269,9 +290,11 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, burst_share: int
     # At most 2 * burst_share prefixes of each length have such a count.
     hot = first.where((F.col("kind") > _WORD) & (F.col("n") >= max(min_count, total // burst_share))).select("kind", "code").collect()
     burst = [np.array([r.code for r in hot if r.kind == k], np.int64).view(np.uint64) for k in range(2, LONGEST)]
-    runs = texts.mapInArrow(_windows(_filter(words), burst, total // partition_words + 1),
-                            "bucket long, lang string, words binary, windows binary, levels binary, counts binary")
-    found = runs.groupBy("bucket").applyInArrow(_merge(min_count), "lang string, phrase array<long>, a long")
+    numbered = words.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.col("n").desc(), "code").limit(numbered_words)
+    numbered = numbered.select("code").toArrow().column("code").to_numpy().view(np.uint64)
+    runs = texts.mapInArrow(_windows(_filter(words), numbered, burst, total // partition_words + 1),
+                            "bucket long, lang string, others binary, windows binary, levels binary, counts binary")
+    found = runs.groupBy("bucket").applyInArrow(_merge(min_count, numbered), "lang string, phrase array<long>, a long")
     return stored(found), words, langs
 
 

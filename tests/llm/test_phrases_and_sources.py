@@ -59,11 +59,11 @@ def test_collocations_match_a_plain_count(spark):
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 12, 150)
 
 
-@pytest.mark.parametrize("burst_share", [8, 2048])
-def test_phrase_counts_do_not_depend_on_where_the_trie_bursts(spark, burst_share):
+@pytest.mark.parametrize("burst_share, numbered_words", [(8, 4), (2048, 0)])
+def test_phrase_counts_do_not_depend_on_how_the_trie_is_spread(spark, burst_share, numbered_words):
     rows = phrase_rows()
     texts = frame(spark, rows).select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    phrases, _, _ = collocations.phrase_counts(texts, 12, burst_share, partition_words=500)
+    phrases, _, _ = collocations.phrase_counts(texts, 12, burst_share, 500, numbered_words)
     expected = sorted((lang, len(p), a) for lang, f in plain_counts(rows).items() for p, a in f.items() if a >= 12 and len(p) > 1)
     assert sorted((r.lang, len(r.phrase), r.a) for r in phrases.collect()) == expected
 
