@@ -89,7 +89,7 @@ class Encoder:
         words = words.to_pylist()
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
+            self.known = {w: self.known[w] for w in words if w in self.known}
         self.known.update(zip(new, self._encode([w.decode() for w in new])))
         found = [self.known[w] for w in words]
         sizes = np.array([len(f) // 4 for f in found], np.int64)

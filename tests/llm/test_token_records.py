@@ -39,7 +39,7 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer, by_word):
 
 def test_records_come_back_in_order(spark, scratch, tokenizer):
     rows = documents()
-    files = token_records.write_records(frame(spark, rows), scratch + "/out", tokenizer, END, file_bytes=20_000)
+    files = token_records.write_records(frame(spark, rows), scratch + "/out", tokenizer, END, file_bytes=10_000)
     assert files.count() > 3
     found = sorted(((r.start, r.doc_id, r.n_tokens, r.ids_crc32, r.ids) for r in token_records.read_records(files).collect()))
     ids = [r[1] for r in found]
