@@ -309,7 +309,7 @@ def credential_exposure(flow_docs: DataFrame) -> DataFrame:
     password is reduced to a presence flag in the same projection that
     parses it, so its text never leaves the parser.
     """
-    parsed = flow_docs.select("context_id", F.from_json("doc", SECRET_FLOW_DDL, JSON_OPTIONS)["context"].alias("c"))
+    parsed = flow_docs.where(is_json_object("doc")).select("context_id", F.from_json("doc", SECRET_FLOW_DDL, JSON_OPTIONS)["context"].alias("c"))
     kinds = F.array(*[F.col("c.body")[k] for k in KINDS])
     nodes = (parsed.where(F.col("c").isNotNull())
              .select("context_id", F.explode(kinds).alias("m"))

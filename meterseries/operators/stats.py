@@ -52,12 +52,12 @@ def exact_median(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Exact median of ``value`` per ``by`` group (mean of the two middle values for even counts).
 
     Equal values are counted first, so a frequent value is one row.  The
-    values are cut into about 1.5% wide ranges (``asinh`` keeps their order,
-    whatever their size or sign).  Running counts over the ranges tell which
+    values are cut into about 1.5% wide ranges (``asinh`` of the absolute
+    value, with its sign, keeps their order).  Running counts over the ranges tell which
     ranges hold the middle ranks, and only the values of those are ranked.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_range", F.floor(F.asinh("_v") * 64)))
+              .withColumn("_range", F.floor(F.signum("_v") * F.asinh(F.abs("_v")) * 64)))
     ranges = counts.groupBy(*by, "_range").agg(F.sum("_n").alias("_in"))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     total = F.sum("_in").over(Window.partitionBy(*by))

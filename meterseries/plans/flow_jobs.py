@@ -570,11 +570,16 @@ def plant_building_rooms(spark: SparkSession, root: str) -> DataFrame:
     return nodes.room_selection(rooms, project_id=row["project_id"], build_id=row["build_id"])
 
 
-def first_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def _new_table(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
+def first_sink(spark: SparkSession, root: str, target: str | None = None, documents: str | None = None) -> DataFrame:
     """Publish the stored result behind the first sink whose source table exists; return what was written.
 
-    The sink's document, with the predecessor's descriptor republished as
-    the sink's output, is written as a new version of ``<target>_flow``.
+    ``target`` is a catalog table, by default a new one.  The sink's document,
+    with the predecessor's descriptor republished as the sink's output, is
+    written as a new version below ``documents``.
     """
     docs = read_flow_docs(spark, root)
     saved = read_saved_series(spark, root)
@@ -586,11 +591,10 @@ def first_sink(spark: SparkSession, root: str, target: str | None = None) -> Dat
            .orderBy("context_id", "node_id").first())
     if row is None:
         return spark.createDataFrame([], "pos long, value double")
-    target = target or new_location(spark, "sink")
-    written = nodes.publish(saved, row["table_name"], target)
+    written = nodes.publish(saved, row["table_name"], target or _new_table("sink"))
     flow = FL.latest_flows(docs.where(F.col("context_id") == F.lit(row["context_id"])))
     edited = FL.edited_document(F.col("doc"), F.lit(None).cast(FL.UPDATES_DDL), sink=row["node_id"])
-    write_version(flow.select(edited.alias("value")), f"{target}_flow", fmt="text")
+    write_version(flow.select(edited.alias("value")), documents or new_location(spark, "sink-documents"), fmt="text")
     return written
 
 
@@ -625,11 +629,11 @@ def stored_copy(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return desc
 
 
-def published_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the largest saved series as ``pos, value`` (double) to a new table and read it back."""
+def published_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the largest saved series as ``pos, value`` (double) to a new catalog table and read it back."""
     saved = read_saved_series(spark, root)
     name = _largest_stored_table(saved)
     rows = saved.where(F.col("table_name") == F.lit(name)).select(
         F.col("pos").cast("long"), parse_value("value").alias("value"))
-    return sink_table(rows, out or new_location(spark, "sink_table"))
+    return sink_table(rows, table or _new_table("result"))
 

@@ -173,9 +173,8 @@ def room_selection(rooms: DataFrame, project_id: str | None = None, build_id: st
 def publish(saved_series: DataFrame, table_name: str, target: str) -> DataFrame:
     """Run a sink node: write the stored result ``table_name`` to ``target`` (replacing it), read back.
 
-    Each run adds a newer version of ``target`` (see
-    :func:`meterseries.sources.store.sink_table`), so a rerun replaces what
-    readers of the table see without removing files.  Returns ``pos, value``
+    ``target`` is a catalog table (see
+    :func:`meterseries.sources.store.sink_table`).  Returns ``pos, value``
     (double) as written.
     """
     rows = saved_series.where(F.col("table_name") == F.lit(table_name)).select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterseries.functions.values import format_value
-from meterseries.workspace import path_kind
+from meterseries.workspace import new_location
 
 STORE_DBNAME = "result_store"
 STORE_FOLDERS = 64
@@ -90,17 +90,28 @@ def read_latest_version(spark: SparkSession, table: str, schema: T.StructType, f
     return spark.read.schema(schema).format(fmt).load(f"{table}/version={newest}")
 
 
-def sink_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
-    """Write a result table at ``path`` and read back what was written.
+def sink_table(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
+    """Write a result to a catalog table and read back what was written.
 
-    The table is a set of versions.  By default the write fails if the table
-    already exists; ``mode="overwrite"`` replaces it by adding a newer
-    version, which is all that :func:`read_latest_version` then returns.  No
-    existing file is removed.
+    ``table`` is a name such as ``results.plant_sum``.  By default the write
+    fails if the table already exists.  ``mode="overwrite"`` replaces it: the
+    rows go to a new folder, and once they are complete the table points
+    there, so readers see the old rows or the new ones and never a mixture.
+    The old folder stays, for queries that still read it.
     """
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f"mode must be 'errorifexists' or 'overwrite', not {mode!r}")
-    if mode == "errorifexists" and path_kind(df.sparkSession, path) is not None:
-        raise FileExistsError(f"table {path} already exists")
-    written = write_version(df, path, fmt)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(written)
+    spark = df.sparkSession
+    exists = spark.catalog.tableExists(table)
+    if exists and mode == "errorifexists":
+        raise FileExistsError(f"table {table} already exists")
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"table {table} has other columns")
+    path = new_location(spark, "tables")
+    df.write.format(fmt).save(path)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, fmt, df.schema)
+    return spark.table(table)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterseries.plans import ingest
 from meterseries.sources.jdbc import scan_jdbc, sink_jdbc
-from meterseries.sources.store import materialize, read_latest_version, read_store, sink_table
+from meterseries.sources.store import materialize, read_store, sink_table
 from meterseries.sources.tables import read_saved_series, scan_readings
 
 
@@ -41,12 +41,15 @@ def test_materialize_and_sink(spark, data_dir, scratch):
     assert desc.total == series.count() and desc.max_pos == series.agg(F.max("pos")).first()[0]
     back = read_store(spark, f"{scratch}/store").where(F.col("table_name") == desc.table_name).select("pos", "value")
     assert back.exceptAll(series).count() == 0 and series.exceptAll(back).count() == 0
-    out = sink_table(series, f"{scratch}/t")
+    table = f"sink_{uuid.uuid4().hex}"
+    out = sink_table(series, table)
     assert out.count() == series.count()
     with pytest.raises(FileExistsError):
-        sink_table(series, f"{scratch}/t")
-    assert sink_table(series.limit(3), f"{scratch}/t", mode="overwrite").count() == 3
-    assert read_latest_version(spark, f"{scratch}/t", series.schema).count() == 3
+        sink_table(series, table)
+    with pytest.raises(ValueError):
+        sink_table(series.drop("pos"), table, mode="overwrite")
+    assert sink_table(series.limit(3), table, mode="overwrite").count() == 3
+    assert spark.table(table).columns == ["pos", "value"] and spark.table(table).count() == 3
 
 
 def test_merge_converges_and_is_idempotent(spark, data_dir, scratch):

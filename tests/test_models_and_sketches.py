@@ -90,3 +90,18 @@ def test_exact_median_splits_hot_groups(spark):
         vs = sorted(v for k, v in rows if k == key)
         n = len(vs)
         assert got[key] == (vs[(n - 1) // 2] + vs[n // 2]) / 2
+
+
+def test_exact_median_of_values_of_any_size_and_sign(spark):
+    import random
+    import statistics
+
+    from meterseries.operators.stats import exact_median
+
+    rng = random.Random(5)
+    groups = {k: [rng.choice([-1, 1]) * 10 ** rng.uniform(-9, 12) for _ in range(rng.randint(1, 40))] for k in range(60)}
+    groups[60] = [-4.4e7, -6.164e7, -1.06376450e8, -2.1e8, -2.6e8]
+    groups[61] = [0.0, -0.0, 1e-300, -1e300]
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k int, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
+    assert got == {k: pytest.approx(statistics.median(vs), rel=1e-12) for k, vs in groups.items()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 import re
 
 import pandas as pd
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterseries.plans import flow_jobs, nodes, result_jobs
-from meterseries.sources.store import read_latest_version, read_store
+from meterseries.sources.store import read_store
 from meterseries.sources.tables import read_flow_docs, read_saved_series
 
 GOOD = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
@@ -164,10 +165,11 @@ def test_by_day_node_is_ordered_and_exclusive(spark, data_dir):
 
 def test_sink_replaces_its_target(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.01")
-    first = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
-    again = flow_jobs.first_sink(spark, root, f"{scratch}/t").count()
+    table = f"sink_{uuid.uuid4().hex}"
+    first = flow_jobs.first_sink(spark, root, table).count()
+    again = flow_jobs.first_sink(spark, root, table, f"{scratch}/t_flow").count()
     assert first == again > 0
-    assert read_latest_version(spark, f"{scratch}/t", "pos long, value double").count() == first
+    assert spark.table(table).columns == ["pos", "value"] and spark.table(table).count() == first
     doc = json.loads(spark.read.text(f"{scratch}/t_flow").first().value)
     assert "passwd" not in json.dumps(doc) and '"ip"' not in json.dumps(doc)
     before = next({"context": ctx} for ctx in latest_docs(root).values()
