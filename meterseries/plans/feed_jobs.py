@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterseries.functions.clock import local_month
 from meterseries.operators import quality, rollups, stats
+from meterseries.operators.asof import join_latest
 from meterseries.operators.current import (CURRENT_DAY_VALUES_SQL, CURRENT_READINGS_SQL, GOOD_SQL,
                                           current_day_values_all, current_readings)
 from meterseries.sources.tables import read_day_values, read_rooms, read_saved_series, scan_readings
@@ -96,6 +98,15 @@ SELECT table_name, count(*) AS n_rows, max(pos) AS max_pos,
        sum(CAST(trim(value) AS DOUBLE)) FILTER (WHERE {GOOD_SQL}) AS total
 FROM saved_series GROUP BY table_name"""
 
+BESIDE_INTAKE_SQL = _WITH_CURRENT + """
+, intake AS (
+  SELECT "timestamp", max(id) AS id, max_by(value, id) AS value FROM cur_good WHERE entity_id = '0001' GROUP BY "timestamp"
+)
+SELECT r.id, r.entity_id, r."timestamp", r.value, CASE WHEN near THEN i.id END AS intake_id,
+       CASE WHEN near THEN i.value END AS intake_value, CASE WHEN near THEN r."timestamp" - i."timestamp" END AS age_ms
+FROM (SELECT * FROM cur_good WHERE entity_id <> '0001') r ASOF LEFT JOIN intake i ON r."timestamp" >= i."timestamp",
+     LATERAL (SELECT r."timestamp" - i."timestamp" <= 900000 AS near)"""
+
 HEAVY_HITTERS_SQL = """
 WITH c AS (SELECT entity_id, count(*) AS n FROM readings GROUP BY entity_id), t AS (SELECT sum(n) AS total FROM c)
 SELECT entity_id, CAST(n AS DOUBLE) AS n_approx, n / total AS share FROM c, t WHERE n >= 0.01 * total"""
@@ -208,3 +219,23 @@ def heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Current readings far from their meter's median, in median absolute deviations."""
     return stats.robust_anomalies(_current(spark, root))
+
+
+#: The meter of the main intake, and how old its reading may be when it is put beside another meter's.
+INTAKE = "0001"
+INTAKE_AGE_MS = 15 * 60_000
+
+
+def readings_beside_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Every current reading of the other meters with the main intake's reading at that moment.
+
+    ``id, entity_id, timestamp, value, intake_id, intake_value, age_ms``; the
+    last three are NULL if the intake reported nothing in the 15 minutes before.
+    """
+    readings = scan_readings(spark, root)
+    current = current_readings(readings).select("id", "entity_id", "timestamp", "value")
+    intake = current.where(F.col("entity_id") == INTAKE).drop("entity_id")
+    paired = join_latest(current.where(F.col("entity_id") != INTAKE), intake, INTAKE_AGE_MS, order=["id"], sizes=readings)
+    return paired.select("id", "entity_id", "timestamp", "value", F.col("latest.id").alias("intake_id"),
+                         F.col("latest.value").alias("intake_value"),
+                         (F.col("timestamp") - F.col("latest.timestamp")).alias("age_ms"))

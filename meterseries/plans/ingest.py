@@ -20,6 +20,7 @@ newest step that has it.  No file is ever changed.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,13 @@ def _local_day() -> Column:
     return F.date_from_unix_date(local_day_number("timestamp").cast("int")).alias("local_day")
 
 
-def land(current_all: DataFrame, table: str, days: DataFrame, step: int = 0) -> None:
-    """Write current rows (from :func:`current_readings_all`) as the table's newest step.
+def write_rows(current_all: DataFrame, table: str, step: int = 0) -> str:
+    """Write current rows (from :func:`current_readings_all`) as a new step of the table; returns the step's name.
 
-    ``days`` lists the local days that the step holds in full.  It is written
-    last, so the rows of a step that failed halfway are never read.  A
-    rebalance before the write lets adaptive execution split a large day over
-    several tasks and merge small days, so files stay near the advisory size
-    whatever the skew.
+    Nobody reads them until :func:`add_step` is called.  A rebalance before
+    the write lets adaptive execution split a large day over several tasks
+    and merge small days, so files stay near the advisory size whatever the
+    skew.
     """
     name = f"{step:06d}-{uuid.uuid4().hex[:8]}"
     d = current_all.select(
@@ -62,58 +62,74 @@ def land(current_all: DataFrame, table: str, days: DataFrame, step: int = 0) ->
         F.when(F.col("good"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"), _local_day())
     (d.hint("rebalance", "kind", "local_day")
      .write.mode("errorifexists").partitionBy("kind", "local_day").parquet(f"{table}/rows/step={name}"))
+    return name
+
+
+def add_step(days: DataFrame, table: str, name: str) -> None:
+    """Make a written step part of the table: from now on, ``days`` are read from it."""
     days.select("local_day", F.lit(name).alias("step")).write.mode("append").parquet(f"{table}/days")
 
 
-def _days(spark: SparkSession, table: str) -> DataFrame:
+def days_of(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(DAYS_DDL).parquet(f"{table}/days")
 
 
-def _landed(spark: SparkSession, table: str) -> DataFrame:
-    """The landed rows, each day from the newest step that has it."""
-    newest = _days(spark, table).groupBy(F.col("local_day").alias("_day")).agg(F.max("step").alias("_step"))
+def landed(spark: SparkSession, table: str, days: list[date | None] | None = None) -> DataFrame:
+    """The landed rows, each day from the newest step that has it; with ``days``, only the folders of those days."""
+    newest = days_of(spark, table).groupBy(F.col("local_day").alias("_day")).agg(F.max("step").alias("_step"))
     rows = spark.read.schema(LANDED_DDL).parquet(f"{table}/rows")
+    if days is not None:
+        among = F.col("local_day").isin([day for day in days if day is not None])
+        rows = rows.where(among | F.col("local_day").isNull() if None in days else among)
     return rows.join(newest, (rows["step"] == newest["_step"]) & rows["local_day"].eqNullSafe(newest["_day"]), "left_semi")
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
     """The clean rows: ``id, entity_id, value (double), timestamp, last_update``."""
-    return _landed(spark, table).where(F.col("kind") == "clean").select(*CLEAN_COLUMNS)
+    return landed(spark, table).where(F.col("kind") == "clean").select(*CLEAN_COLUMNS)
 
 
-def _raw(landed: DataFrame) -> DataFrame:
+def raw_rows(rows: DataFrame) -> DataFrame:
     """Landed rows in the raw feed's shape (text values)."""
-    return landed.select("id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
+    return rows.select("id", "entity_id", F.col("value_text").alias("value"), "timestamp", "last_update", "timestamp_str")
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
     """Current rows whose value is bad, in the raw feed's shape."""
-    return _raw(_landed(spark, table).where(F.col("kind") == "quarantine"))
+    return raw_rows(landed(spark, table).where(F.col("kind") == "quarantine"))
 
 
 def ingest(readings: DataFrame, table: str) -> DataFrame:
     """Land a feed: current row per id, good values clean, bad ones quarantined; returns the clean rows."""
     feed = readings.select(*RAW_COLUMNS)
-    land(current_readings_all(feed), table, feed.select(_local_day()).distinct())
+    add_step(feed.select(_local_day()).distinct(), table, write_rows(current_readings_all(feed), table))
     return read_clean(readings.sparkSession, table)
 
 
-def merge(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` by id into a landed table, writing only the days it touches; returns the clean rows.
+def write_merged(spark: SparkSession, table: str, batch: DataFrame) -> tuple[str, DataFrame, DataFrame]:
+    """Write the days that ``batch`` touches as a new step, without making it part of the table yet.
 
     Those are the days of the batch's rows, and the days that held an earlier
-    row of the same ids.
+    row of the same ids.  They are as few as the calendar allows, so they
+    become a filter on the day folders.  Returns the step's name, its days,
+    and the rows that the table had for them.
     """
     checkpoint_root(spark)
     batch = batch.select(*RAW_COLUMNS)
-    landed = _landed(spark, table)
+    before = landed(spark, table)
     ids = batch.select(F.col("id").alias("_id"))
-    replaced = landed.join(ids, landed["id"].eqNullSafe(ids["_id"]), "left_semi").select("local_day")
+    replaced = before.join(ids, before["id"].eqNullSafe(ids["_id"]), "left_semi").select("local_day")
     days = batch.select(_local_day()).union(replaced).distinct().checkpoint()
-    touched = days.withColumnRenamed("local_day", "_touched")
-    old = landed.join(touched, landed["local_day"].eqNullSafe(touched["_touched"]), "left_semi")
-    last = _days(spark, table).agg(F.max("step")).first()[0]
-    land(current_readings_all(_raw(old).unionByName(batch)), table, days, int(last.split("-")[0]) + 1 if last else 1)
+    old = landed(spark, table, [row.local_day for row in days.collect()])
+    last = days_of(spark, table).agg(F.max("step")).first()[0]
+    name = write_rows(current_readings_all(raw_rows(old).unionByName(batch)), table, int(last.split("-")[0]) + 1 if last else 1)
+    return name, days, old
+
+
+def merge(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` by id into a landed table, writing only the days it touches; returns the clean rows."""
+    name, days, _ = write_merged(spark, table, batch)
+    add_step(days, table, name)
     return read_clean(spark, table)
 
 
