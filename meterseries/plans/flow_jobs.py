@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterseries.functions.values import is_good, parse_value
 from meterseries.operators import flows as FL
-from meterseries.operators import graph
+from meterseries.operators import copies, graph
 from meterseries.plans import nodes
 from meterseries.sources.store import materialize, sink_table, write_version
 from meterseries.sources.tables import (read_day_values, read_flow_docs, read_rooms, read_saved_series,
@@ -637,3 +637,8 @@ def published_table(spark: SparkSession, root: str, table: str | None = None) ->
         F.col("pos").cast("long"), parse_value("value").alias("value"))
     return sink_table(rows, table or _new_table("result"))
 
+
+
+def copied_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of flows that are equal but for their node ids: ``context_id, copy_group, n_flows``."""
+    return copies.flow_copies(_latest(spark, root))

@@ -15,7 +15,7 @@ from meterseries.operators.current import CURRENT_READINGS_SQL
 from meterseries.operators.runs import failed_runs_hourly
 from meterseries.sources.store import write_version
 from meterseries.sources.tables import table_path
-from meterseries.streaming import feeds
+from meterseries.streaming import feeds, warnings
 from meterseries.workspace import new_location
 
 CLEAN = ["id", "entity_id", "value", "timestamp", "last_update"]
@@ -42,6 +42,15 @@ SELECT run_id, context_id, node_id, node_type, status, start_at, end_at FROM (
                                reported_at DESC NULLS LAST, (status = 'FAILED') DESC) AS rn FROM s)
 WHERE rn = 1"""
 
+OVERDUE_RUNS_SQL = _RUNS + """
+, per_run AS (
+  SELECT context_id, node_id, run_id, min(reported_at) + INTERVAL 1 HOUR AS due_at,
+         min(reported_at) FILTER (WHERE status IN ('SUCCESS', 'FAILED')) AS ended_at
+  FROM s GROUP BY ALL
+)
+SELECT * FROM per_run
+WHERE (ended_at IS NULL OR ended_at > due_at) AND due_at < (SELECT max(reported_at) FROM node_runs)"""
+
 FAILURES_PER_HOUR_SQL = _RUNS + """
 , last AS (
   SELECT * FROM (
@@ -102,3 +111,13 @@ def failures_per_hour(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or new_location(spark, "run_failures_hourly")
     failed = feeds.stream_failed_runs(spark, table_path(root, "node_runs"), f"{out}/changelog", f"{out}/checkpoint")
     return failed_runs_hourly(failed)
+
+
+#: Time after its first report in which a run should end.
+RUN_TIME_MS = 3_600_000
+
+
+def overdue_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Warnings about runs that report no end within an hour, raised from the streamed log."""
+    out = out or new_location(spark, "overdue_run_warnings")
+    return warnings.stream_overdue_runs(spark, table_path(root, "node_runs"), f"{out}/warnings", f"{out}/checkpoint", RUN_TIME_MS)

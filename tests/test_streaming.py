@@ -130,3 +130,49 @@ def test_folder_table_given_as_uri_and_late_repeats(spark, data_dir, scratch):
     assert out.count() == n
     rows.coalesce(1).write.mode("append").parquet(table)  # the same rows arrive again in a later run
     assert feeds.stream_dedupe(spark, table, f"{scratch}/out", f"{scratch}/state").count() == n
+
+
+def test_overdue_runs_warn_while_the_log_streams_in(spark, scratch):
+    """Reports made up for the test arrive in three files, and the job starts anew for each."""
+    from datetime import datetime, timezone
+
+    from meterseries.sources.tables import NODE_RUNS
+    from meterseries.streaming.warnings import stream_overdue_runs
+
+    def report(run: str, status: str, minute: int, second: int = 0) -> tuple:
+        at = datetime(2025, 7, 1, 8 + minute // 60, minute % 60, second, tzinfo=timezone.utc)
+        return run, "c", "n", "operator/add", status, None, "2025-07-01 16:00:00", None, at
+
+    def warned() -> dict:
+        found = stream_overdue_runs(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck", 3_600_000)
+        return {r.run_id: (r.due_at.timestamp() % 86400 // 60 - 480, r.ended_at and r.ended_at.timestamp() % 86400 // 60 - 480)
+                for r in found.collect()}
+
+    def arrive(rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, NODE_RUNS).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+
+    arrive([report("quick", "RUNNING", 0), report("quick", "success ", 5), report("slow", "RUNNING", 0), report("just", "RUNNING", 1),
+            report("just", "Failed", 61), report("open", "RUNNING", 50)])
+    assert warned() == {"slow": (60, None)}
+    arrive([report("slow", "SUCCESS", 90), report("quick", "RUNNING", 0), report("moved", "FAILED", 100)])
+    assert warned() == {"slow": (60, 90)}
+    # A repeat changes nothing; an end that comes late in the log, but was in time, takes its warning back.
+    arrive([report("other", "RUNNING", 150), report("slow", "SUCCESS", 90)])
+    assert warned() == {"slow": (60, 90), "open": (110, None)}
+    arrive([report("open", "SUCCESS", 70)])
+    assert warned() == {"slow": (60, 90)}
+    changes = spark.read.parquet(f"{scratch}/out").where("run_id = 'slow'").count()
+    assert changes == 2 and warned() == {"slow": (60, 90)}
+
+
+def test_overdue_runs_in_several_batches(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
+    os.makedirs(staging)
+    os.makedirs(source)
+    for p in split_table(os.path.join(root, "node_runs.parquet"), staging, 3):
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    from meterseries.streaming.warnings import stream_overdue_runs
+
+    got = stream_overdue_runs(spark, source, f"{scratch}/out", f"{scratch}/ck", 3_600_000, max_files_per_trigger=1)
+    assert diff_frames(got.toPandas(), stream_jobs.overdue_runs(spark, root).toPandas()) is None
