@@ -8,6 +8,7 @@ the document's links in time linear in what it returns.  Only
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Callable
 
@@ -16,11 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterseries.operators.flows import KINDS, flow_nodes_raw
+from meterseries.operators.flows import KINDS, as_long, flow_nodes_raw
 from meterseries.workspace import checkpoint_root
 
 
-ARROW = {"string": pa.string(), "int": pa.int32()}
+ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "array<string>": pa.list_(pa.string())}
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _operands(nodes: list[dict]) -> list[dict]:
     for node_id in sorted(depth, key=depth.get):
         node = by_id[node_id]
         if node["type"] == "filter/by_day":
-            yielded[node_id] = max(node["n_slices"] or 0, 0)
+            yielded[node_id] = len(node["slices"] or [])
         if node["type"] not in ("operator/add", "operator/minus", "sink"):
             continue
         found = [(p, k) for p in node["pre"] or [] for k in range(yielded.get(p, 0))]
@@ -96,16 +97,52 @@ def _operands(nodes: list[dict]) -> list[dict]:
     return rows
 
 
+def _computations(nodes: list[dict]) -> list[dict]:
+    """What each add and minus node computes, and the slices behind it, under names that equal computations share.
+
+    A name is made of the slice, or of the operation and its operands' names,
+    so ids and contexts don't matter.  ``level`` is 0 for slices, and above
+    that of all operands for nodes.
+    """
+    def name(*parts) -> str:
+        return hashlib.blake2b(repr(parts).encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+    by_id = {n["node_id"]: n for n in reversed(nodes)}
+    depth = {d["node_id"]: d["depth"] for d in _depths(nodes) if d["depth"] is not None}
+    yielded, rows = {}, []
+    for node_id in sorted(depth, key=depth.get):
+        node = by_id[node_id]
+        if node["type"] == "filter/by_day":
+            slices = [(0, name("slice", *s.values()), s) for s in node["slices"] or []]
+            rows.extend({"node_id": node_id, "type": "slice", "result": result, "level": 0, **s} for _, result, s in slices)
+            yielded[node_id] = [(0, result) for _, result, _ in slices]
+        operands = [x for p in node["pre"] or [] for x in yielded.get(p, [])]
+        if node["type"] == "sink":
+            yielded[node_id] = operands[:1]
+        if node["type"] in ("operator/add", "operator/minus"):
+            names = [result for _, result in operands]
+            level, result = 1 + max((at for at, _ in operands), default=0), name(node["type"], names)
+            yielded[node_id] = [(level, result)]
+            rows.append({"node_id": node_id, "type": node["type"], "result": result, "level": level, "operands": names})
+    return rows
+
+
 def _per_flow(latest: DataFrame, walk: Callable[[list[dict]], list[dict]], **fields: str) -> DataFrame:
     """``context_id`` and the ``fields`` (name and type) of each element that ``walk`` returns for a flow's nodes."""
+    def a_slice(output: Column) -> Column:
+        params = output["database"]["params"]
+        return F.struct(params["table"].alias("table_name"), params["where"]["entity_id"].alias("entity_id"),
+                        as_long(params["where"]["start"]).alias("start_ms"), as_long(params["where"]["end"]).alias("end_ms"))
+
     def entries(kind: str) -> Column:
         nodes = F.map_entries(F.col("flow.body")[kind])
         has_where = lambda o: o["database"]["params"]["where"].isNotNull()
         return F.coalesce(F.transform(nodes, lambda e: F.struct(
             e["key"].alias("node_id"), e["value"]["pre"].alias("pre"),
             F.when(F.lit(kind == "operator"), e["value"]["type"]).otherwise(kind).alias("type"),
-            F.size(F.filter(e["value"]["outputs"], has_where)).alias("n_slices"))),
-            F.array().cast("array<struct<node_id:string,pre:array<string>,type:string,n_slices:int>>"))
+            F.transform(F.filter(e["value"]["outputs"], has_where), a_slice).alias("slices"))),
+            F.array().cast("array<struct<node_id:string,pre:array<string>,type:string,slices:array<struct<"
+                           "table_name:string,entity_id:string,start_ms:bigint,end_ms:bigint>>>>"))
 
     element = pa.list_(pa.struct([(name, ARROW[kind]) for name, kind in fields.items()]))
     ddl = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
@@ -170,6 +207,17 @@ def run_operands(latest: DataFrame) -> DataFrame:
                      series="int")
 
 
+def computations(latest: DataFrame) -> DataFrame:
+    """Each add and minus node that yields a series when its flow runs from the sources, and each slice behind them.
+
+    ``context_id, node_id, type, result, level, operands, table_name,
+    entity_id, start_ms, end_ms``.  Nodes and slices with the same ``result``
+    are the same computation; ``operands`` names its operands' results.
+    """
+    return _per_flow(latest, _computations, node_id="string", type="string", result="string", level="int", operands="array<string>",
+                     table_name="string", entity_id="string", start_ms="long", end_ms="long")
+
+
 def run_order(latest: DataFrame) -> DataFrame:
     """A run order of every flow: ``context_id, step, node_id, depth``, predecessors first.
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterseries.functions.values import parse_value
+from meterseries.functions.values import format_value, parse_value
 from meterseries.operators.arithmetic import fold_series
 from meterseries.operators.flows import as_long, flow_inputs_raw, flow_nodes_raw, latest_flows, write_flows
-from meterseries.operators.graph import run_operands
+from meterseries.operators.graph import computations, run_operands
 from meterseries.operators.position import with_position
+from meterseries.operators.results import stale_results
 from meterseries.operators.slices import filter_entity, filter_time_range, select_entities, time_range
 from meterseries.plans.series_jobs import series_order
 from meterseries.sources.store import read_store, sink_table, store_series
@@ -220,7 +221,6 @@ def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> Data
     ``out`` before the next reads it.  Returns ``context_id, node_id, type,
     pos, value`` of every add, minus and sink node.
     """
-    spark = latest.sparkSession
     operands = _materialized(run_operands(latest))
     params = F.col("out.database.params")
     slices = _materialized(
@@ -230,6 +230,12 @@ def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> Data
         .select("context_id", "node_id", "series", params["table"].alias("table_name"), F.lit(True).alias("has_where"),
                 params["where"]["entity_id"].alias("entity_id"), as_long(params["where"]["start"]).alias("start_ms"),
                 as_long(params["where"]["end"]).alias("end_ms")))
+    return _run_layers(slices, operands, tables, out)
+
+
+def _run_layers(slices: DataFrame, operands: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Compute the slices, then the nodes of each depth from what lies below them."""
+    spark = slices.sparkSession
     columns = "context_id string, node_id string, series int, pos long, value double"
     (slice_rows(slices, tables, ["context_id", "node_id", "series"])
      .select("context_id", "node_id", "series", "pos", parse_value("value").alias("value"))
@@ -251,6 +257,59 @@ def run_flows(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> Data
             .select(*by, "type", "pos", "value"))
 
 
+def run_shared(latest: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Run every flow from the meter tables, computing and storing each distinct result once.
+
+    Equal slices, and add or minus nodes with equal operands in the same
+    order, are one computation, in whichever flow they occur.  Its series is
+    stored below ``<out>/store`` as the table ``result``.  Returns ``context_id,
+    node_id, result, result_context, result_node, n_nodes, total`` for every
+    add and minus node that yields a series: ``result_context`` and
+    ``result_node`` name the first node with that result, ``n_nodes`` counts
+    them, and ``total`` is the number of positions.
+    """
+    found = _materialized(computations(latest))
+    alone = F.lit("").alias("context_id")  # results belong to no flow
+    slices = _materialized(found.where("type = 'slice'").select(
+        alone, F.col("result").alias("node_id"), F.lit(0).alias("series"), "table_name", F.lit(True).alias("has_where"),
+        "entity_id", "start_ms", "end_ms").distinct())
+    nodes = found.where("type <> 'slice'")
+    operands = _materialized(nodes.select("result", "type", "level", "operands").distinct().select(
+        alone, F.col("result").alias("node_id"), "type", F.col("level").alias("depth"),
+        F.posexplode("operands").alias("operand", "pre_id"), F.lit(0).alias("series")))
+    series = _run_layers(slices, operands, tables, f"{out}/nodes")
+    store_series(series.select(F.col("node_id").alias("table_name"), "pos", "value"), f"{out}/store")
+    totals = read_store(latest.sparkSession, f"{out}/store").groupBy(F.col("table_name").alias("result")).agg(
+        F.count(F.lit(1)).alias("_total"))
+    first = nodes.groupBy("result").agg(F.min(F.struct("context_id", "node_id")).alias("_first"), F.count(F.lit(1)).alias("n_nodes"))
+    return nodes.join(first, "result").join(totals, "result", "left").select(
+        "context_id", "node_id", "result", F.col("_first.context_id").alias("result_context"),
+        F.col("_first.node_id").alias("result_node"), "n_nodes", F.coalesce("_total", F.lit(0)).alias("total"))
+
+
+def refresh_store(latest: DataFrame, tables: dict[str, DataFrame], saved: DataFrame, out: str) -> DataFrame:
+    """Compute outdated results anew and write the store with them at ``<out>/store``; ``saved`` stays as it is.
+
+    Due are the add and minus nodes whose inputs were corrected after their
+    run.  Only their flows run.  A result goes to the table that the node's
+    first output without a slice names; if several due nodes name one, the
+    first of them fills it.  Returns the new store: ``table_name, pos, value,
+    refreshed``.
+    """
+    node = ["context_id", "node_id"]
+    own = F.get(F.filter("node.outputs", lambda o: o["database"]["params"]["where"].isNull()), 0)["database"]["params"]["table"]
+    named = flow_nodes_raw(latest).where("kind = 'operator'").select(*node, own.alias("table_name")).where("table_name is not null")
+    runs = computations(latest).where("type <> 'slice'").select(*node)
+    due = _materialized(stale_results(latest, tables).where("stale").select(*node).join(runs, node, "left_semi").join(named, node)
+                        .groupBy("table_name").agg(F.min(F.struct(*node)).alias("_first")).select("table_name", "_first.*"))
+    series = run_flows(latest.join(due.select("context_id").distinct(), "context_id", "left_semi"), tables, f"{out}/nodes")
+    fresh = series.join(due, node).select("table_name", "pos", format_value("value").alias("value"), F.lit(True).alias("refreshed"))
+    kept = saved.join(due.select("table_name"), "table_name", "left_anti")
+    (kept.select("table_name", "pos", "value", F.lit(False).alias("refreshed")).unionByName(fresh)
+     .write.parquet(f"{out}/store"))
+    return latest.sparkSession.read.schema("table_name string, pos long, value string, refreshed boolean").parquet(f"{out}/store")
+
+
 def publish_sinks(series: DataFrame, store_root: str) -> None:
     """Store the series of each sink of :func:`run_flows` under a name made of its flow and node."""
     store_series(series.where("type = 'sink'").select(

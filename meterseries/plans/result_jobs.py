@@ -115,6 +115,18 @@ def results_from_sources(spark: SparkSession, root: str, out: str | None = None)
     return series.select("context_id", "node_id", "pos", "value")
 
 
+def shared_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run all flows, computing a result that several nodes have in common only once; says which nodes share which."""
+    shared = nodes.run_shared(_latest(spark, root), _tables(spark, root), out or new_location(spark, "shared_results"))
+    return shared.drop("result")
+
+
+def refreshed_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The result store with outdated results computed anew, written to a new place."""
+    return nodes.refresh_store(_latest(spark, root), _tables(spark, root), read_saved_series(spark, root),
+                               out or new_location(spark, "refreshed_store"))
+
+
 def mispaired(spark: SparkSession, root: str) -> DataFrame:
     """Add and minus nodes with the positions at which they combine values of different times."""
     return nodes.mispaired_positions(_latest(spark, root), _tables(spark, root))

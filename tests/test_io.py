@@ -84,3 +84,37 @@ def test_landed_table_is_partitioned_by_local_day(spark, data_dir, scratch):
     step, = [d for d in os.listdir(f"{scratch}/l/rows") if d.startswith("step=")]
     days = [d for d in os.listdir(f"{scratch}/l/rows/{step}/kind=clean") if d.startswith("local_day=")]
     assert len(days) > 100
+
+
+def test_stored_totals_follow_the_feed(spark, data_dir, scratch):
+    from meterseries.operators.current import current_readings
+    from meterseries.operators.rollups import daily_rollup, hourly_rollup
+    from meterseries.plans import totals
+
+    root = os.path.join(data_dir, "odd")
+    readings = scan_readings(spark, root)
+    changed = totals.totals_after_batch(spark, root, 1745000000000, scratch)
+    current = current_readings(readings)
+    expected = {("hour", r.entity_id, r.hour_start): (pytest.approx(r.value), r.n) for r in hourly_rollup(current).collect()}
+    expected |= {("day", r.entity_id, r.timestamp): (pytest.approx(r.value), r.n_readings) for r in daily_rollup(current).collect()}
+    assert {tuple(r[:3]): (r.value, r.n) for r in totals.read_totals(spark, scratch).collect()} == expected
+    assert 0 < changed.count() < len(expected)
+    late = readings.where(F.unix_millis("last_update") >= 1745000000000)
+    assert totals.refresh_totals(spark, scratch, late).count() == 0
+
+
+def test_latest_earlier_rows_in_small_stretches(spark):
+    """Hot stretches, ties and keys, with rows made up for the test, against a plain search."""
+    import random
+
+    from meterseries.operators.asof import join_latest
+
+    rng = random.Random(6)
+    left = [(i, rng.choice("ab"), rng.choice([0, rng.randint(0, 300)])) for i in range(300)]
+    right = [(i, rng.choice("ab"), rng.randint(0, 300)) for i in range(60)]
+    schema = "id long, k string, timestamp long"
+    for by in ([], ["k"]):
+        found = join_latest(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), 20, ["id"], by=by, stretch=7, large=5)
+        got = {r.id: r.latest and (r.latest.timestamp, r.latest.id) for r in found.collect()}
+        plain = {i: max(((t, j) for j, o, t in right if at - 20 <= t <= at and (not by or o == k)), default=None) for i, k, at in left}
+        assert got == plain and found.count() == len(left)

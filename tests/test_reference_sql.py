@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from frames import diff_frames
-from meterseries.plans import daily_jobs, feed_jobs, flow_jobs, ingest, result_jobs, run_jobs, series_jobs, stream_jobs
+from meterseries.plans import daily_jobs, feed_jobs, flow_jobs, ingest, result_jobs, run_jobs, series_jobs, stream_jobs, totals
 
 TABLES = ["readings", "day_values", "rooms", "flow_docs", "node_runs", "saved_series"]
 
@@ -43,6 +43,8 @@ CASES = [
     (feed_jobs.reconcile, feed_jobs.RECONCILE_SQL),
     (feed_jobs.heavy_hitters, feed_jobs.HEAVY_HITTERS_SQL),
     (feed_jobs.anomalies, feed_jobs.ANOMALIES_SQL),
+    (feed_jobs.readings_beside_intake, feed_jobs.BESIDE_INTAKE_SQL),
+    (totals.totals_after_batch, totals.REFRESHED_TOTALS_SQL),
     (daily_jobs.resolved_daily, daily_jobs.RESOLVED_DAILY_SQL),
     (daily_jobs.building_days, daily_jobs.BUILDING_DAYS_SQL),
     (daily_jobs.floor_shares, daily_jobs.FLOOR_SHARES_SQL),
@@ -62,6 +64,7 @@ CASES = [
     (stream_jobs.deduplicated_feed, stream_jobs.DEDUPLICATED_FEED_SQL),
     (stream_jobs.run_statuses, stream_jobs.RUN_STATUSES_SQL),
     (stream_jobs.failures_per_hour, stream_jobs.FAILURES_PER_HOUR_SQL),
+    (stream_jobs.overdue_runs, stream_jobs.OVERDUE_RUNS_SQL),
     (flow_jobs.fetched_documents, flow_jobs.FETCHED_DOCUMENTS_SQL),
     (flow_jobs.document_versions, flow_jobs.DOCUMENT_VERSIONS_SQL),
     (flow_jobs.outputs_table, flow_jobs.OUTPUTS_TABLE_SQL),
