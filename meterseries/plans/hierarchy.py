@@ -9,18 +9,18 @@ On a tree, that needs no equation solver.  Going up, each unit's best total
 given only what lies beneath it is a weighted mean of its own forecast and the
 sum of its children's best totals.  Going down, what a unit's final total
 differs from that sum is shared among the children by their number of rooms.
-Both are joins and sums over one row per unit and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterseries.functions.clock import DAY_MS, local_day_start
 from meterseries.operators.current import current_day_values
 from meterseries.plans.models import HOLDOUT_START_MS, forecast_errors, seasonal_forecast
 from meterseries.sources.tables import read_day_values, read_rooms
+from meterseries.workspace import checkpoint_root
 
 PATH = ["project_id", "build_id", "floor_id", "room_id"]
 FORECAST_DAYS = 28
@@ -55,38 +55,44 @@ def unit_forecasts(current_daily: DataFrame, rooms: DataFrame, start_ms: int = H
         (F.col("_sum") * F.col("n_rooms") / F.col("_rooms")).alias("value"))
     coming = F.explode(F.sequence(F.lit(start_ms), F.lit(start_ms + (days - 1) * DAY_MS), F.lit(DAY_MS))).alias("timestamp")
     wanted = units.select(*PATH, "n_rooms", name, coming)
-    found = seasonal_forecast(scaled.unionByName(wanted.select("entity_id", "timestamp", F.lit(None).cast("double").alias("value"))),
-                              start_ms, min_train_rows=1)
+    checkpoint_root(current_daily.sparkSession)
+    series = scaled.unionByName(wanted.select("entity_id", "timestamp", F.lit(None).cast("double").alias("value"))).checkpoint()
+    found = seasonal_forecast(series, start_ms, min_train_rows=1)
     return wanted.join(found, ["entity_id", "timestamp"]).select(*PATH, "timestamp", "n_rooms", F.col("forecast").alias("base"))
 
 
 def reconcile(units: DataFrame) -> DataFrame:
-    """Forecasts that add up: the path, ``timestamp, base, forecast`` for each row of :func:`unit_forecasts`."""
-    def level(depth: int) -> DataFrame:
-        """Units with ``depth`` ids."""
-        below = [F.col(c).isNull() for c in PATH[depth:]]
-        at = F.col(PATH[depth - 1]).isNotNull()
-        for condition in below:
-            at = at & condition
-        return units.where(at).select(*PATH[:depth], "timestamp", "n_rooms", "base")
-
-    best = {len(PATH): level(len(PATH)).withColumn("best", F.col("base"))}
-    for depth in range(len(PATH) - 1, 0, -1):
-        key, below = [*PATH[:depth], "timestamp"], len(PATH) - depth
-        children = best[depth + 1].groupBy(*key).agg(F.sum("best").alias("beneath"))
-        best[depth] = level(depth).join(children, key).withColumn("best", (below * F.col("beneath") + F.col("base")) / (below + 1))
-    done = {1: best[1].withColumn("forecast", F.col("best"))}
-    for depth in range(2, len(PATH) + 1):
-        key = [*PATH[:depth - 1], "timestamp"]
-        above = done[depth - 1].select(*key, (F.col("forecast") - F.col("beneath")).alias("_left"), F.col("n_rooms").alias("_rooms"))
-        done[depth] = best[depth].join(above, key).withColumn(
-            "forecast", F.col("best") + F.col("_left") * F.col("n_rooms") / F.col("_rooms"))
-    parts = [done[depth].select(*PATH[:depth], *(F.lit(None).cast("string").alias(c) for c in PATH[depth:]), "timestamp", "base",
-                                "forecast") for depth in done]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Forecasts that add up: the path, ``timestamp, base, forecast`` for each row of :func:`unit_forecasts`.
+
+    All rows of a project's day meet in one shuffle.  There, window sums go up
+    from the rooms to the project and down again.
+    """
+    project, building, floor = (Window.partitionBy(*PATH[:depth], "timestamp") for depth in (1, 2, 3))
+    no_building, no_floor, no_room = (F.col(c).isNull() for c in PATH[1:])
+
+    def own(column: str, unit: Column, among: WindowSpec) -> Column:
+        """What the row of the unit itself says, for all rows beneath it."""
+        return F.max(F.when(unit, F.col(column))).over(among)
+
+    rows = units.select("*", *(own(column, unit, among).alias(f"_{column}_{name}") for column in ("base", "n_rooms")
+                               for name, unit, among in (("p", no_building, project), ("b", ~no_building & no_floor, building),
+                                                         ("f", ~no_floor & no_room, floor)))).where(~no_room)
+    # Up: best totals of floors, buildings and projects.  A unit's total stands in each of its rooms' rows, so it is divided.
+    up = (("f", floor, F.col("base"), 1), ("b", building, F.col("_best_f") / F.col("_n_rooms_f"), 2),
+          ("p", project, F.col("_best_b") / F.col("_n_rooms_b"), 3))
+    for name, among, part, levels in up:
+        rows = rows.withColumn(f"_sum_{name}", F.sum(part).over(among)).withColumn(
+            f"_best_{name}", (levels * F.col(f"_sum_{name}") + F.col(f"_base_{name}")) / (levels + 1))
+    # Down: what a final total adds to the sum beneath it goes to the rooms in equal parts.
+    more = [(F.col("_best_p") - F.col("_sum_p")) / F.col("_n_rooms_p")]
+    for name in ("b", "f"):
+        more.append((F.col(f"_best_{name}") - F.col(f"_sum_{name}")) / F.col(f"_n_rooms_{name}") + more[-1])
+    rooms = rows.select(*PATH, "timestamp", (F.col("base") + more[-1]).alias("forecast"),
+                        *(F.col(f"_base_{name}").alias(f"_{depth}") for depth, name in enumerate("pbf")), F.col("base").alias("_3"))
+    unit_rows = _units(rooms, "timestamp", "forecast", "_0", "_1", "_2", "_3")
+    base = F.when(F.col(PATH[3]).isNotNull(), F.col("_3")).when(F.col(PATH[2]).isNotNull(), F.col("_2")) \
+        .when(F.col(PATH[1]).isNotNull(), F.col("_1")).otherwise(F.col("_0"))
+    return unit_rows.groupBy(*PATH, "timestamp").agg(F.max(base).alias("base"), F.sum("forecast").alias("forecast"))
 
 
 def hierarchy_forecast(spark: SparkSession, root: str) -> DataFrame:
