@@ -7,6 +7,8 @@ than the running stage, and plans stay short.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
 
 
+def _judged(docs: DataFrame, accepted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``accepted`` returns, each judged by its own text.
+
+    Ids may be missing or repeated, so ``accepted`` gets ids made of id and text.
+    """
+    own = F.xxhash64("doc_id", "text")
+    kept = accepted(docs.withColumn("doc_id", own)).select(F.col("doc_id").alias("kept_row"))
+    return docs.join(kept, own == F.col("kept_row"), "left_semi")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; those without letters or with too low a score go.
 
@@ -32,8 +44,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.fit(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    return _only(docs, found.where("accepted").select("doc_id"))
+    return _judged(docs, lambda rows: language.identify(rows, model).where("accepted"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +61,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't contain an item of the benchmark."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _only(docs, decontamination.overlaps(docs, items).where("item_id is null").select("doc_id"))
+    return _judged(docs, lambda rows: decontamination.overlaps(rows, items).where("item_id is null"))
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
