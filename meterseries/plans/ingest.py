@@ -20,7 +20,6 @@ newest step that has it.  No file is ever changed.
 from __future__ import annotations
 
 import uuid
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +73,10 @@ def days_of(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(DAYS_DDL).parquet(f"{table}/days")
 
 
-def landed(spark: SparkSession, table: str, days: list[date | None] | None = None) -> DataFrame:
-    """The landed rows, each day from the newest step that has it; with ``days``, only the folders of those days."""
+def landed(spark: SparkSession, table: str) -> DataFrame:
+    """The landed rows, each day from the newest step that has it."""
     newest = days_of(spark, table).groupBy(F.col("local_day").alias("_day")).agg(F.max("step").alias("_step"))
     rows = spark.read.schema(LANDED_DDL).parquet(f"{table}/rows")
-    if days is not None:
-        among = F.col("local_day").isin([day for day in days if day is not None])
-        rows = rows.where(among | F.col("local_day").isNull() if None in days else among)
     return rows.join(newest, (rows["step"] == newest["_step"]) & rows["local_day"].eqNullSafe(newest["_day"]), "left_semi")
 
 
@@ -120,7 +116,9 @@ def write_merged(spark: SparkSession, table: str, batch: DataFrame) -> tuple[str
     ids = batch.select(F.col("id").alias("_id"))
     replaced = before.join(ids, before["id"].eqNullSafe(ids["_id"]), "left_semi").select("local_day")
     days = batch.select(_local_day()).union(replaced).distinct().checkpoint()
-    old = landed(spark, table, [row.local_day for row in days.collect()])
+    touched = [row.local_day for row in days.collect()]
+    among = F.col("local_day").isin([day for day in touched if day is not None])
+    old = before.where(among | F.col("local_day").isNull() if None in touched else among)
     last = days_of(spark, table).agg(F.max("step")).first()[0]
     name = write_rows(current_readings_all(raw_rows(old).unionByName(batch)), table, int(last.split("-")[0]) + 1 if last else 1)
     return name, days, old
