@@ -158,20 +158,28 @@ def reconcile_daily(current: DataFrame, day_values_all: DataFrame) -> DataFrame:
             .select("entity_id", "timestamp", "feed_value", "day_value", "diff"))
 
 
+def delivered_daily(day_values: DataFrame) -> DataFrame:
+    """The delivered value of each meter and local day: ``entity_id, day_start, value``.
+
+    It is in the latest row for that day; if that row is bad, the day has no value.
+    Rows that sit some hours after midnight count for their own day.
+    """
+    days = day_values.withColumn("day_start", local_day_start("timestamp"))
+    return (latest_per_key(days, ["entity_id", "day_start"], day_order()).where(is_good("value"))
+            .select("entity_id", "day_start", parse_value("value").alias("value")))
+
+
 def filled_daily(day_values: DataFrame, readings_by_day: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each room's daily series without missing days: ``room_id, day_start, value, source``.
 
     A room's series runs from the first to the last local day with a good
     delivered value.  ``source`` tells where a day's value is from:
-    ``delivered`` (the latest row of ``day_values`` for that day), ``feed``
-    (``readings_by_day``, see :func:`daily_rollup`) or ``none`` (NULL).  Rows
-    that sit some hours after midnight count for their own day.
+    ``delivered`` (see :func:`delivered_daily`), ``feed`` (``readings_by_day``,
+    see :func:`daily_rollup`) or ``none`` (NULL).
     """
     key = ["room_id", "day_start"]
-    days = day_values.withColumn("day_start", local_day_start("timestamp"))
-    delivered = (latest_per_key(days, ["entity_id", "day_start"], day_order()).where(is_good("value"))
-                 .join(rooms.select(F.col("room_id").alias("entity_id")), "entity_id", "left_semi")
-                 .select(F.col("entity_id").alias("room_id"), "day_start", parse_value("value").alias("_delivered")))
+    delivered = (delivered_daily(day_values).join(rooms.select(F.col("room_id").alias("entity_id")), "entity_id", "left_semi")
+                 .select(F.col("entity_id").alias("room_id"), "day_start", F.col("value").alias("_delivered")))
     feed = readings_by_day.select(F.col("entity_id").alias("room_id"), F.col("timestamp").alias("day_start"),
                                   F.col("value").alias("_feed"))
     span = delivered.groupBy("room_id").agg(F.min("day_start").alias("_from"), F.max("day_start").alias("_to"))
