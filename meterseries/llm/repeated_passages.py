@@ -108,7 +108,7 @@ def _gather_minimizers(shards: int):
     return gather
 
 
-def _parcels(values: np.ndarray, docs: np.ndarray, shards: int) -> pa.Table:
+def _parcels(values: np.ndarray, docs: np.ndarray, tags: np.ndarray, shards: int) -> pa.Table:
     """A shard's findings about documents, in one row per group of documents and not one per document."""
     group = docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20) if len(docs) else np.zeros(0, np.uint64)
     group = (group % np.uint64(shards)).astype(np.int32)
@@ -117,19 +117,23 @@ def _parcels(values: np.ndarray, docs: np.ndarray, shards: int) -> pa.Table:
     parts = [order[a:b] for a, b in zip(edge[:-1], edge[1:])]
     return pa.table({"parcel": pa.array([group[x[0]] for x in parts], pa.int32()),
                      "values": pa.array([values[x].tobytes() for x in parts], pa.binary()),
-                     "docs": pa.array([docs[x].tobytes() for x in parts], pa.binary())})
+                     "docs": pa.array([docs[x].tobytes() for x in parts], pa.binary()),
+                     "tags": pa.array([tags[x].tobytes() if len(tags) else b"" for x in parts], pa.binary())})
 
 
 def _by_document(table: pa.Table) -> pa.Table:
-    """All findings about each document: ``owner, found``."""
-    values, docs = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("values", "docs"))
+    """All findings about each document: ``owner, found``, and ``tags`` with the text that each is about, if they have one."""
+    values, docs, tags = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
+                          for c, t in (("values", np.int64), ("docs", np.int64), ("tags", np.int32)))
     order = np.argsort(docs, kind="stable")
     first = _starts(docs[order])
-    return pa.table({"owner": docs[order][first], "found": lists(values[order], np.diff(np.append(first, len(docs))), pa.int64())})
+    size = np.diff(np.append(first, len(docs)))
+    return pa.table({"owner": docs[order][first], "found": lists(values[order], size, pa.int64()),
+                     "tags": lists(tags[order], size, pa.int32()) if len(tags) else lists(tags, np.zeros(len(size), int), pa.int32())})
 
 
-def _shared_minimizers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Minimizers of a shard that more than one document has, with the documents."""
+def _shared_minimizers(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimizers of a shard that more than one document has, with the documents; whichever text they are in."""
     values, docs = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("values", np.uint64), ("docs", np.int64)))
     settled = np.repeat(table.column("settled").to_numpy(), [len(x) // 8 for x in table.column("values").to_pylist()])
     done_values, done_docs = values[settled], docs[settled]
@@ -143,13 +147,13 @@ def _shared_minimizers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         shared = (docs[first] != docs[first + size - 1]) | (np.maximum.reduceat(known, first) > 0)
         keep = np.repeat(shared, size)
         plain, docs = plain[keep], docs[keep]
-    return np.concatenate([plain, done_values]).view(np.int64), np.concatenate([docs, done_docs])
+    return np.concatenate([plain, done_values]).view(np.int64), np.concatenate([docs, done_docs]), np.zeros(0, np.int32)
 
 
 # -- stretches of text around shared minimizers -----------------------------------------------------------------
 
 _STRETCHES = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("sizes", pa.binary()), ("anchors", pa.binary()),
-                        ("docs", pa.binary()), ("places", pa.binary()), ("settled", pa.binary())])
+                        ("docs", pa.binary()), ("tags", pa.binary()), ("places", pa.binary()), ("settled", pa.binary())])
 
 
 def _stretch_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -158,12 +162,17 @@ def _stretch_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     return mix((sums[starts + sizes] - sums[starts]) * down[starts] + sizes.astype(np.uint64))
 
 
+def text_tags(tokens: Tokens) -> np.ndarray:
+    """A number for each row's words, which tells texts with the same id apart."""
+    return _stretch_hashes((tokens.hashes >> np.uint64(32)).astype(np.uint32), tokens.first[:-1], tokens.counts).astype(np.int32)
+
+
 def _gather_stretches(shards: int):
     def gather(batches):
         held: list[tuple] = []
 
         def flush():
-            words, sizes, anchors, docs, places = (np.concatenate(x) for x in zip(*held))
+            words, sizes, anchors, docs, tags, places = (np.concatenate(x) for x in zip(*held))
             held.clear()
             starts = np.cumsum(sizes) - sizes
             same = _stretch_hashes(words, starts, sizes)
@@ -182,8 +191,8 @@ def _gather_stretches(shards: int):
                 sent = at[~copy[at]]
                 gone = at[copy[at]]
                 for column, value in zip(rows, (int(shard[a]), words[ranges(starts[sent], sizes[sent])].tobytes(), sizes[sent].astype(np.int32).tobytes(),
-                                                anchors[sent].tobytes(), docs[sent].tobytes(), places[sent].astype(np.int32).tobytes(),
-                                                np.stack([docs[gone], places[gone], places[gone] + sizes[gone]]).tobytes())):
+                                                anchors[sent].tobytes(), docs[sent].tobytes(), tags[sent].tobytes(), places[sent].astype(np.int32).tobytes(),
+                                                np.stack([docs[gone], tags[gone], places[gone] << 32 | places[gone] + sizes[gone]]).tobytes())):
                     column.append(value)
             yield batch(_STRETCHES, *rows)
 
@@ -205,7 +214,8 @@ def _gather_stretches(shards: int):
             start, length = at[first[hit]], size[hit] + WINDOW - 1
             words = (tokens.hashes >> np.uint64(32)).astype(np.uint32)
             row = rows[first[hit]]
-            held.append((words[ranges(start, length)], length, least[first[hit]], block.column("doc_id").to_numpy()[row], start - tokens.first[row]))
+            held.append((words[ranges(start, length)], length, least[first[hit]], block.column("doc_id").to_numpy()[row],
+                         text_tags(tokens)[row], start - tokens.first[row]))
             if sum(len(h[0]) for h in held) >= GATHER:
                 yield from flush()
         if held:
@@ -292,13 +302,14 @@ def earliest_owner(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, doc
     return ranges(starts, windows), result
 
 
-def _search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Word ranges to remove (start and end in one number), as far as this shard can tell, with their documents."""
-    words, sizes, anchors, docs, places = (
+def _search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word ranges to remove (start and end in one number), as far as this shard can tell, with their documents and texts."""
+    words, sizes, anchors, docs, tags, places = (
         np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-        for c, t in (("words", np.uint32), ("sizes", np.int32), ("anchors", np.uint64), ("docs", np.int64), ("places", np.int32)))
+        for c, t in (("words", np.uint32), ("sizes", np.int32), ("anchors", np.uint64), ("docs", np.int64), ("tags", np.int32), ("places", np.int32)))
     done = [np.frombuffer(x, np.int64).reshape(3, -1) for x in table.column("settled").to_pylist()]
-    owner, begin, end = ([x[k] for x in done] for k in range(3))
+    owner, about, cuts = ([x[k] for x in done] for k in range(3))
+    places = places.astype(np.int64)
     if len(docs):
         sizes = sizes.astype(np.int64)
         starts = np.cumsum(sizes) - sizes
@@ -310,8 +321,8 @@ def _search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         later = docs[order] > docs[lead][group]
         gone = order[later]
         owner.append(docs[gone])
-        begin.append(places[gone].astype(np.int64))
-        end.append(places[gone] + sizes[gone])
+        about.append(tags[gone])
+        cuts.append(places[gone] << 32 | places[gone] + sizes[gone])
         # A window can only occur in another stretch with the same minimizer.
         alone = np.bincount(np.unique(anchors[lead], return_inverse=True)[1])
         company = alone[np.unique(anchors[lead], return_inverse=True)[1]] > 1
@@ -335,10 +346,10 @@ def _search_shard(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
                 low, high = (np.searchsorted(twin_group, asked[part], side) for side in ("left", "right"))
                 twin = twins[ranges(low, high - low)]
                 owner.append(docs[twin])
-                begin.append(places[twin] + np.repeat(a, high - low))
-                end.append(places[twin] + np.repeat(b, high - low))
-    owner, begin, end = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owner, begin, end))
-    return begin << 32 | end, owner
+                about.append(tags[twin])
+                cuts.append(places[twin] + np.repeat(a, high - low) << 32 | places[twin] + np.repeat(b, high - low))
+    owner, about, cuts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owner, about, cuts))
+    return cuts, owner, about.astype(np.int32)
 
 
 # -- removal ---------------------------------------------------------------------------------------------------
@@ -347,11 +358,12 @@ def _remove(batches):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
     for block in text_blocks(batches):
         total, removed, kept = [], [], []
-        for text, cuts in zip(block.column("text"), block.column("found")):
+        own = text_tags(Tokens(block.column("text"), WORDS))
+        for text, cuts, tags, tag in zip(block.column("text"), block.column("found"), block.column("tags"), own):
             words = (text.as_py() or "").encode().split()
             total.append(len(words))
             if cuts.is_valid:
-                cuts = np.asarray(cuts.values)
+                cuts = np.asarray(cuts.values)[np.asarray(tags.values) == tag]
                 change = np.bincount(cuts >> 32, minlength=len(words) + 1) - np.bincount(cuts & 0xFFFFFFFF, minlength=len(words) + 1)
                 words = list(compress(words, (np.cumsum(change)[:-1] == 0).tolist()))
             removed.append(total[-1] - len(words))
@@ -366,24 +378,25 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     counts is whether the other document has the passage in the input, not
     whether it keeps it.  ``kept`` has the remaining words, joined by one space.
 
-    Null texts have no words.  Rows that repeat an id are the same document.
+    Null texts have no words.  Rows that repeat an id are the same document,
+    and with several texts under one id, each row keeps what no smaller id has.
     Rows without an id are left as they are, and remove nothing from others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shards = max(1, -(-total_bytes(texts) // SHARD_BYTES))
 
     def per_document(packed: DataFrame, find) -> DataFrame:
-        return (packed.groupBy("shard").applyInArrow(lambda t: _parcels(*find(t), shards), "parcel int, values binary, docs binary")
-                .groupBy("parcel").applyInArrow(_by_document, "owner long, found array<long>"))
+        return (packed.groupBy("shard").applyInArrow(lambda t: _parcels(*find(t), shards), "parcel int, values binary, docs binary, tags binary")
+                .groupBy("parcel").applyInArrow(_by_document, "owner long, found array<long>, tags array<int>"))
 
     def with_texts(found: DataFrame, how: str) -> DataFrame:
         # Null-safe in both joins, so that the plan is the same for the texts and Spark shuffles them once.
-        return texts.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), how).select("doc_id", "text", "found")
+        return texts.join(found, F.col("doc_id").eqNullSafe(F.col("owner")), how).select("doc_id", "text", "found", "tags")
 
     shared = per_document(texts.where("doc_id is not null").mapInArrow(
         _gather_minimizers(shards), "shard int, settled boolean, values binary, docs binary"), _shared_minimizers)
     cuts = per_document(with_texts(shared, "inner").mapInArrow(
-        _gather_stretches(shards), "shard int, words binary, sizes binary, anchors binary, docs binary, places binary, settled binary"),
+        _gather_stretches(shards), "shard int, words binary, sizes binary, anchors binary, docs binary, tags binary, places binary, settled binary"),
         _search_shard)
     return with_texts(cuts, "left").mapInArrow(_remove, "doc_id long, n_words long, n_removed long, kept binary")
 

@@ -62,17 +62,17 @@ def near_groups(rows: list[tuple], similarity: int = 85) -> dict:
 
 
 def without_passages(rows: list[tuple], window: int = 13) -> dict:
-    """Kept words of each document after removing the windows that start in a document with a smaller id."""
-    words = {doc_id: re.findall(WORD, text or "") for doc_id, text, *_ in rows}
+    """Kept words of each id and text after removing the windows that start in a document with a smaller id."""
+    words = [(doc_id, text, re.findall(WORD, text or "")) for doc_id, text, *_ in rows]
     first = defaultdict(lambda: float("inf"))
-    for i, w in words.items():
+    for i, _, w in words:
         for j in range(len(w) - window + 1):
             first[tuple(w[j:j + window])] = min(first[tuple(w[j:j + window])], i)
     kept = {}
-    for i, w in words.items():
+    for i, text, w in words:
         gone = set()
         for j in range(len(w) - window + 1):
             if first[tuple(w[j:j + window])] < i:
                 gone.update(range(j, j + window))
-        kept[i] = " ".join(x for j, x in enumerate(w) if j not in gone)
+        kept[i, text] = " ".join(x for j, x in enumerate(w) if j not in gone)
     return kept

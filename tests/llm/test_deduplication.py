@@ -56,15 +56,18 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_repeated_passages_match_brute_force(spark):
     rows = documents(2)
+    # Further texts under ids that are taken: another document's text, alone and with more around it.
+    rows += [(i, text, *rows[i][2:]) for i in (3, 20, 41, 70) for text in (rows[i - 1][1], f"front {rows[i + 9][1]} back", "short")]
     expected = without_passages([r for r in rows if r[0] is not None])
     found = repeated_passages.without_repeated_passages(frame(spark, rows)).collect()
     assert len(found) == len(rows)
     for r in found:
         if r.doc_id is not None:
-            assert bytes(r.kept).decode() == expected[r.doc_id]
-            assert r.n_words - r.n_removed == len(expected[r.doc_id].split())
+            assert r.n_words - r.n_removed == len(bytes(r.kept).split())
         else:
             assert r.n_removed == 0
+    plain = sorted((i, expected[i, text]) for i, text, *_ in rows if i is not None)
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found if r.doc_id is not None) == plain
     assert sum(r.n_removed > 0 for r in found) > 20
 
 
