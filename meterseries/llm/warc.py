@@ -4,10 +4,13 @@ The writer gives every record a gzip member of its own, as crawlers do.  The
 reader streams an archive and checks each record.  When a check fails it
 searches on for the next gzip member or ``WARC/`` version line that starts a
 sound record, goes on from there, and reports the bytes between as a gap.
+Members may hold many records: they are unpacked piece by piece, and damage in
+one costs only the records that it touches or that can't be unpacked after it.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import posixpath
@@ -26,6 +29,8 @@ from meterseries.workspace import new_location
 ARCHIVE_BYTES = 64 << 20
 REVISIT_MIN_BYTES = 100
 CHUNK = 256 << 10
+#: Packed bytes that are unpacked in one go.
+PIECE = 16 << 10
 #: A record larger than this is taken for damage.
 MAX_RECORD = 1 << 30
 
@@ -137,6 +142,15 @@ def _parse(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
 
 
+def _digests(head: dict[str, str], block: bytes) -> list[str]:
+    """The block's digest in each way of writing it; empty if the headers name none that is known here."""
+    name = head.get("warc-block-digest", "").partition(":")[0].lower()
+    if name not in ("sha1", "sha256"):
+        return []
+    digest = hashlib.new(name, block)
+    return [digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower()]
+
+
 def _checked(record: bytes | bytearray) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record at the start of ``record``; raises ValueError if a check fails."""
     end = record.find(_HEAD_END)
@@ -150,28 +164,95 @@ def _checked(record: bytes | bytearray) -> tuple[dict[str, str], bytes, int]:
     if bytes(record[stop:stop + 4]) != _HEAD_END:
         raise ValueError("record is cut short or has a wrong length")
     block = bytes(record[end + 4:stop])
-    name, _, digest = head.get("warc-block-digest", "").partition(":")
-    if name == "sha256" and hashlib.sha256(block).hexdigest() != digest:
+    digests = _digests(head, block)
+    if digests and head["warc-block-digest"].partition(":")[2].lower() not in digests:
         raise ValueError("wrong block digest")
     return head, block, stop + 4
 
 
-def _member(window: _Window) -> tuple[bytes, int]:
-    """The content of the gzip member at the window's start, and its size in the file."""
-    engine, parts, fed, made = zlib.decompressobj(31), [], 0, 0
-    while not engine.eof:
-        if window.fill(fed + 1) <= fed:
-            raise ValueError("gzip member is cut short")
-        piece = bytes(window.data[fed:fed + CHUNK])
+def _before_damage(engine, piece: bytes) -> bytes:
+    """What can be unpacked of a damaged piece: in small steps, then byte by byte."""
+    content, at, step = b"", 0, 64
+    while at < len(piece):
+        before = engine.copy()
         try:
-            parts.append(engine.decompress(piece))
-        except zlib.error as error:
-            raise ValueError(f"gzip: {error}") from None
-        made += len(parts[-1])
-        if made > MAX_RECORD:
-            raise ValueError("record is too large")
-        fed += len(piece)
-    return b"".join(parts), fed - len(engine.unused_data)
+            content += engine.decompress(piece[at:at + step])
+            at += step
+        except zlib.error:
+            if step == 1:
+                break
+            engine, step = before, 1
+    return content
+
+
+class _Unpacked:
+    """The content of the gzip member at a window's start, as a stream.
+
+    The window keeps the packed bytes until :meth:`settle` says that their
+    content is done with, so a search can begin again behind a damaged place.
+    ``marks`` pairs amounts of content with positions in the archive.
+    """
+
+    def __init__(self, window: _Window):
+        self.window, self.engine, self.problem = window, zlib.decompressobj(31), None
+        self.marks = [(0, window.start)]
+
+    def read(self, size: int) -> bytes:
+        made, at = self.marks[-1]
+        while not self.engine.eof and self.problem is None:
+            skip = at - self.window.start
+            self.window.fill(skip + PIECE)
+            piece = bytes(self.window.data[skip:skip + PIECE])
+            if not piece:
+                self.problem = "gzip member is cut short"
+                break
+            before = self.engine.copy()
+            try:
+                content = self.engine.decompress(piece, 4 * CHUNK)
+                at += len(piece) - len(self.engine.unconsumed_tail) - len(self.engine.unused_data)
+            except zlib.error as error:
+                content, self.problem = _before_damage(before, piece), f"gzip: {error}"
+            if content:
+                self.marks.append((made + len(content), at))
+                return content
+        self.marks.append((made, at))
+        return b""
+
+    def settle(self, content: int) -> None:
+        while len(self.marks) > 1 and self.marks[1][0] <= content:
+            del self.marks[0]
+        self.window.drop(self.marks[0][1] - self.window.start)
+
+    def end_of(self, content: int) -> int:
+        return next((at for made, at in self.marks if made >= content), self.marks[-1][1])
+
+
+def _member(window: _Window) -> Iterator[tuple[int, dict[str, str] | None, bytes, int, str | None]]:
+    """Records of the gzip member at the window's start, which is taken; raises ValueError where damage ends it.
+
+    The window then stands behind the last sound record.  The last record
+    waits for the member's checksum, unless it has a digest of its own.
+    """
+    at, member, last, damage = window.start, _Unpacked(window), None, None
+    for place, head, block, lost, problem in read_records(member, packed=False):
+        if last:
+            yield last
+            last = None
+        if head is None:
+            member.settle(place)
+            damage = window.start, place + lost, problem
+            continue
+        if damage:
+            yield damage[0], None, b"", member.end_of(damage[1]) - damage[0], damage[2]
+            damage = None
+        member.settle(place)
+        last = at, head, block, 0, None
+    if last and (member.problem is None or _digests(last[1], b"")):
+        yield last
+        member.settle(member.marks[-1][0])
+    if member.problem or damage:
+        raise ValueError(member.problem or damage[2])
+    window.drop(member.marks[-1][1] - window.start)
 
 
 def _plain(window: _Window) -> tuple[dict[str, str], bytes, int]:
@@ -189,35 +270,36 @@ def _plain(window: _Window) -> tuple[dict[str, str], bytes, int]:
     return _checked(window.data)
 
 
-def read_records(stream) -> Iterator[tuple[int, dict[str, str] | None, bytes, int, str | None]]:
+def read_records(stream, packed: bool = True) -> Iterator[tuple[int, dict[str, str] | None, bytes, int, str | None]]:
     """Records of one archive, plain or gzipped: ``offset, headers, block, gap_bytes, problem``.
 
     A damaged stretch gives one item without headers: where it starts, how
     many bytes it has, and which check failed first.  Reading goes on with
-    the next sound record after it.  An empty archive gives nothing.
+    the next sound record after it.  An empty archive gives nothing.  Records
+    of a gzip member have the member's offset; a gap between them covers the
+    packed bytes in which it lies.  ``packed=False`` looks for plain records only.
     """
     window, gap, problem = _Window(stream), None, None
     while window.fill(len(VERSION)):
-        at, found = window.start, []
+        at = window.start
         try:
-            if window.data[:3] == MEMBER:
-                content, size = _member(window)
-                view = content
-                while view:
-                    head, block, used = _checked(view)
-                    found.append((head, block))
-                    view = view[used:]
-            elif window.data[:len(VERSION)] == VERSION:
+            if packed and window.data[:3] == MEMBER:
+                for item in _member(window):
+                    if gap is not None:
+                        yield gap, None, b"", at - gap, problem
+                        gap = None
+                    yield item
+                continue
+            if window.data[:len(VERSION)] == VERSION:
                 head, block, size = _plain(window)
-                found.append((head, block))
             else:
                 raise ValueError("no record starts here")
         except ValueError as error:
             if gap is None:
-                gap, problem = at, str(error)
+                gap, problem = window.start, str(error)
             window.drop(1)
             while True:  # on to the next place where a record may start
-                near = [x for x in (window.data.find(MEMBER), window.data.find(VERSION)) if x >= 0]
+                near = [x for x in (window.data.find(MEMBER) if packed else -1, window.data.find(VERSION)) if x >= 0]
                 if near:
                     window.drop(min(near))
                     break
@@ -230,8 +312,7 @@ def read_records(stream) -> Iterator[tuple[int, dict[str, str] | None, bytes, in
         if gap is not None:
             yield gap, None, b"", at - gap, problem
             gap = None
-        for head, block in found:
-            yield at, head, block, 0, None
+        yield at, head, block, 0, None
         window.drop(size)
     if gap is not None:
         yield gap, None, b"", window.start - gap, problem

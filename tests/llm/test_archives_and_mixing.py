@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 import sys
 
 import pytest
@@ -41,6 +42,30 @@ def test_records_after_damage_are_recovered(zipped):
     assert gaps == [(start, len(records[3])), (sum(map(len, records[:7])), len(records[7]) - 20)]
 
 
+def test_damage_in_a_member_of_many_records_costs_only_what_it_touches():
+    rng = random.Random(1)
+    bodies = [rng.randbytes(20_000) for _ in range(60)]  # hardly gets smaller, so places in the archive can be told
+    records = [warc.record_bytes(i, "u", b, hashlib.sha256(b).hexdigest(), None) for i, b in enumerate(bodies)]
+    after = gzip.compress(warc.record_bytes(60, "u", b"next member", "", None))
+
+    def read(archive):
+        found = list(warc.read_records(io.BytesIO(archive)))
+        return [int(h["x-page-id"]) for _, h, *_ in found if h], [(at, size) for at, h, _, size, _ in found if h is None]
+
+    # Deliberately damaged: one byte of record 40, in members that are merely wrapped and in packed ones.
+    plain, packed = (bytearray(gzip.compress(b"".join(records), level)) for level in (0, 6))
+    assert read(plain + after) == (list(range(61)), []) == read(packed + after)
+    at = plain.index(bodies[40][5000:5050])
+    plain[at] ^= 255
+    ids, gaps = read(plain + after)
+    assert ids == [i for i in range(61) if i != 40]
+    assert gaps[0][0] <= at < sum(gaps[0]) and sum(size for _, size in gaps) < 150_000
+    ids, gaps = read(packed[:len(packed) * 2 // 3] + b"\0" * 5000 + packed[len(packed) * 2 // 3 + 5000:] + after)
+    assert ids[:39] == list(range(39)) and ids[-1] == 60 and gaps
+    ids, gaps = read(packed[:-300_000])
+    assert ids[:44] == list(range(44)) and len(gaps) == 1 and sum(gaps[0]) == len(packed) - 300_000
+
+
 def test_pages_survive_the_round_trip(spark, scratch):
     long = "<p>" + "é" * 100 + "</p>"
     pages = [(1, "http://a", long), (2, "http://b b\r\n", long), (3, None, None), (4, "u", "short"), (5, "u", "short"),
