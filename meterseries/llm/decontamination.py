@@ -12,6 +12,7 @@ moved around.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,18 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterseries.llm.frames import batch, total_bytes
+from meterseries.llm.frames import batch, stored, total_bytes
 from meterseries.llm.words import PLAIN_WORDS, Tokens, full_runs, ranges, runs, text_blocks
 
 MIN_TILE = 5
 COVERAGE = 0.6
-#: Benchmark text that a task holds at a time; larger benchmarks are searched slice by slice.
+#: Benchmark text in a slice; larger benchmarks are searched slice by slice, and this many slices in one pass over the documents.
 SLICE_BYTES = 16 << 20
+SLICES_PER_PASS = 4
 
 
 @dataclass
 class _Seeds:
-    """Every run of ``tile`` words in a slice of the items, sorted by hash."""
+    """Every run of ``tile`` words in a slice of the items, sorted by hash; ``short`` has the items with fewer words."""
 
     ids: list
     sizes: np.ndarray
@@ -38,6 +40,7 @@ class _Seeds:
     item: np.ndarray
     at: np.ndarray
     maybe: np.ndarray
+    short: dict
 
     @classmethod
     def of(cls, items: list, tile: int) -> _Seeds:
@@ -47,8 +50,19 @@ class _Seeds:
         order = np.argsort(keys, kind="stable")
         maybe = np.zeros(1 << max(10, min(26, int(len(keys) * 32).bit_length())), bool)
         maybe[keys >> np.uint64(65 - len(maybe).bit_length())] = True
+        short: dict = {}
+        for k, key in _short_texts(tokens, tile):
+            short.setdefault(key, []).append(items[k]["item_id"])
         return cls([r["item_id"] for r in items], tokens.counts, keys[order], item[order],
-                   (at - tokens.first[item])[order], maybe)
+                   (at - tokens.first[item])[order], maybe, short)
+
+
+def _short_texts(tokens: Tokens, tile: int) -> Iterator[tuple[int, tuple[int, int]]]:
+    """Rows of 1 to ``tile`` - 1 words, with their number of words and a hash of them all."""
+    for n in range(1, tile):
+        rows = np.flatnonzero(tokens.counts == n)
+        if len(rows):
+            yield from ((row, (n, key)) for row, key in zip(rows.tolist(), runs(tokens.hashes, n)[tokens.first[rows]].tolist()))
 
 
 def tile_matches(doc_at: np.ndarray, item_at: np.ndarray, tile: int) -> list[tuple[int, int, int]]:
@@ -91,19 +105,20 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
     words`` in the document's words).  A document that covers no item has one
     row, with a null ``item_id`` and ``coverage`` 0.
 
-    Null and empty texts cover nothing.  Items of fewer than ``tile`` words are
-    too short to tell a leak from chance and are passed over.  With several
-    slices of items, rows that repeat a document id are returned once.
+    Null and empty texts cover nothing.  Items of fewer than ``tile`` words
+    occur in many texts by chance, so they count only where they are the whole
+    document.  Each row is judged by itself, also if its id is null or repeated.
     """
     slices = max(1, -(-total_bytes(items) // SLICE_BYTES))
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()),
-                        ("tiles", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())])))])
+    item = pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()),
+                      ("tiles", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())])))])
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("items", pa.list_(item))])
     rows = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
 
-    def search(seeds: _Seeds):
-        shift = np.uint64(65 - len(seeds.maybe).bit_length())
-
+    def search(slice_of_items, last: bool):
         def find(batches):
+            seeds = slice_of_items.value
+            shift = np.uint64(65 - len(seeds.maybe).bit_length())
             for block in text_blocks(batches):
                 tokens = Tokens(block.column("text"), PLAIN_WORDS)
                 at, counts = full_runs(tokens.first, tile)
@@ -111,7 +126,9 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
                 hit = np.flatnonzero(seeds.maybe[keys >> shift])
                 low, high = (np.searchsorted(seeds.keys, keys[hit], side) for side in ("left", "right"))
                 hit, low, high = hit[high > low], low[high > low], high[high > low]
-                covered: list = [[] for _ in range(block.num_rows)]
+                covered = block.column("items").to_pylist()
+                for k, key in _short_texts(tokens, tile) if seeds.short else ():
+                    covered[k] += [{"item_id": i, "coverage": 1.0, "tiles": [{"start": 0, "words": key[0]}]} for i in seeds.short.get(key, ())]
                 if len(hit):
                     row = np.repeat(np.arange(block.num_rows), counts)[hit]
                     entry, times = ranges(low, high - low), high - low
@@ -127,26 +144,24 @@ def overlaps(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE, tile
                         tiles = tile_matches(doc_at[a:b], item_at[a:b], tile)
                         share = sum(t[2] for t in tiles) / size
                         if share >= coverage:
-                            covered[row[a]].append((seeds.ids[item[a]], float(share), [{"start": t[0], "words": t[2]} for t in sorted(tiles)]))
-                owner = np.repeat(np.arange(block.num_rows), [max(1, len(x)) for x in covered])
-                yield batch(schema, block.column("doc_id").take(pa.array(owner)), *map(list, zip(*(y for x in covered for y in x or [(None, 0.0, [])]))))
+                            covered[row[a]].append({"item_id": seeds.ids[item[a]], "coverage": float(share),
+                                                    "tiles": [{"start": t[0], "words": t[2]} for t in sorted(tiles)]})
+                yield batch(schema, block.column("doc_id"), pa.nulls(block.num_rows, pa.string()) if last else block.column("text"), covered)
 
         return find
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    found = None
+    kind = "array<struct<item_id:long,coverage:double,tiles:array<struct<start:int,words:int>>>>"
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"),
+                        F.array().cast(kind).alias("items"))
     for k in range(slices):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
-        one = texts.mapInArrow(search(_Seeds.of(part, tile)),
-                               "doc_id long, item_id long, coverage double, tiles array<struct<start:int,words:int>>")
-        found = one if found is None else found.unionByName(one)
-    if slices > 1:
-        item = F.struct("item_id", "coverage", "tiles")
-        found = (found.groupBy("doc_id").agg(F.collect_set(F.when(F.col("item_id").isNotNull(), item)).alias("items"))
-                 .select("doc_id", F.explode_outer("items").alias("item"))
-                 .select("doc_id", "item.item_id", F.coalesce("item.coverage", F.lit(0.0)).alias("coverage"),
-                         F.coalesce("item.tiles", F.array().cast("array<struct<start:int,words:int>>")).alias("tiles")))
-    return found
+        seeds = docs.sparkSession.sparkContext.broadcast(_Seeds.of(part, tile))
+        found = found.mapInArrow(search(seeds, k == slices - 1), f"doc_id long, text string, items {kind}")
+        if (k + 1) % SLICES_PER_PASS == 0 and k + 1 < slices:
+            found = stored(found)  # so that no task holds more slices
+    return found.select("doc_id", F.explode_outer("items").alias("item")).select(
+        "doc_id", "item.item_id", F.coalesce("item.coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce("item.tiles", F.array().cast("array<struct<start:int,words:int>>")).alias("tiles"))
 
 
 def leaked_benchmarks(spark: SparkSession, warehouse: str) -> DataFrame:

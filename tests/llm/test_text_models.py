@@ -123,13 +123,15 @@ def test_leaks_are_found_even_reordered(spark):
 def test_all_items_of_a_document_are_found(spark, monkeypatch):
     rng = random.Random(12)
     items = [prose(rng, 30) for _ in range(9)]
-    docs = spark.createDataFrame([(1, " ".join([prose(rng, 20), *items[2:7], prose(rng, 20)])), (2, items[4]), (3, prose(rng, 90)), (4, None)],
+    docs = spark.createDataFrame([(1, " ".join([prose(rng, 20), *items[2:7], prose(rng, 20)])), (2, items[4]), (3, prose(rng, 90)), (4, None),
+                                  (None, "clean"), (None, items[0]), (2, "clean"), (5, "So, short!"), (5, "so short"), (6, "it is so short")],
                                  "doc_id long, text string")
-    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (20, "so short")], "item_id long, text string")
     for size in (decontamination.SLICE_BYTES, 400):  # the benchmark at once, and in several slices
         monkeypatch.setattr(decontamination, "SLICE_BYTES", size)
         found = decontamination.overlaps(docs, bench).collect()
-        assert sorted((r.doc_id, -1 if r.item_id is None else r.item_id) for r in found) == [*((1, i) for i in range(2, 7)), (2, 4), (3, -1), (4, -1)]
+        assert sorted((r.doc_id or 0, -1 if r.item_id is None else r.item_id) for r in found) == [
+            (0, -1), (0, 0), *((1, i) for i in range(2, 7)), (2, -1), (2, 4), (3, -1), (4, -1), (5, 20), (5, 20), (6, -1)]
         assert all((r.coverage > 0.9 and r.tiles) if r.item_id is not None else (r.coverage, r.tiles) == (0, []) for r in found)
 
 
