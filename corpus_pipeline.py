@@ -19,12 +19,6 @@ from meterseries.workspace import new_location
 SIMILARITY = 80
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the one column of ``ids``; null ids match each other."""
-    ids = ids.toDF("kept_doc_id")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
-
-
 def _judged(docs: DataFrame, accepted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents that ``accepted`` returns, each judged by its own text.
 
@@ -54,8 +48,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return _only(docs, near_duplicates.near_duplicates(docs, SIMILARITY).where("kept").select("doc_id"))
+    """One document of each group of near duplicates: the one with the smallest id, or one without an id if none has one.
+
+    Texts with the same id are told apart.  Of rows with the same id and text, one stays.
+    """
+    own = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.near_duplicates(docs.withColumn("doc_id", own), SIMILARITY).select("doc_id", "component_id")
+    ids = docs.select(own.alias("kept_row"), "doc_id").distinct()
+    first = (groups.toDF("row", "component").join(ids, F.col("row") == F.col("kept_row"))
+             .groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
+             .select(F.col("least.row").alias("kept_row")))
+    return docs.withColumn("kept_row", own).join(first, "kept_row", "left_semi").dropDuplicates(["kept_row", "doc_id"]).drop("kept_row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
