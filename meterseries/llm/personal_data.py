@@ -243,7 +243,10 @@ _FORM = {"email": re.compile(r"[^\s@]+@[^\s@]+\.\w+"), "ip": re.compile(r"\d{1,3
 
 
 def tagged_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
-    """Spans in a sequence of tags that have the rough form of their kind and touch no known span."""
+    """Spans in a sequence of tags that have the rough form of their kind and touch no known span.
+
+    A card number with a wrong check digit is no card number, however it is written.
+    """
     kind = (tags + 1) // 2
     change = np.flatnonzero(np.diff(np.concatenate([[0], kind, [0]])) | np.concatenate([(tags % 2 == 1), [False]]))
     found = []
@@ -252,6 +255,8 @@ def tagged_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
             name = KINDS[kind[a] - 1]
             m = _FORM[name].fullmatch(text[a:b].strip())
             start = int(a) + len(text[a:b]) - len(text[a:b].lstrip())
+            if m and name == "card" and not _luhn(_DIGIT.sub("", m[0])):
+                continue
             if m and all(start + len(m[0]) <= s or e <= start for _, s, e in known):
                 found.append((name, start, start + len(m[0])))
     return found

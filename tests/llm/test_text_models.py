@@ -104,6 +104,14 @@ def test_tagger_learns_the_spans_and_keeps_the_patterns(spark):
     assert personal_data.fit(docs.where("false")) is None
 
 
+def test_added_cards_have_a_right_check_digit():
+    """Made-up numbers in a form that the patterns don't know."""
+    for number, right in (("4111.1111.1111.1111", True), ("4111.1111.1111.1112", False)):
+        tags = np.full(len(number), 2 * personal_data.KINDS.index("card") + 2, np.int8)
+        tags[0] -= 1
+        assert personal_data.tagged_spans(number, tags, []) == [("card", 0, len(number))] * right
+
+
 def test_leaks_are_found_even_reordered(spark):
     rng = random.Random(8)
     items = [prose(rng, 40) for _ in range(12)]
