@@ -16,10 +16,10 @@ rows that arrive days late still replace older versions.  After every
 ``SNAPSHOT_EVERY`` batches, the current table is written as a snapshot, and
 only the snapshot and the batches after it are read from then on.
 
-*Deduplication* uses Spark's state store: ``dropDuplicates`` on all columns,
-without a watermark, so a repeat is dropped however late it comes.  The state
-holds a key per distinct row, spread over the shuffle partitions; for a large
-feed, use the RocksDB state store, which keeps it on disk.
+*Deduplication* compares each micro-batch with the rows written before, so a
+repeat is dropped however late it comes, and no state is kept beside the
+output.  Repeats have equal timestamps, so only rows from the batch's span of
+time are read again.  A replayed batch writes only what is still missing.
 """
 
 from __future__ import annotations
@@ -120,11 +120,22 @@ def stream_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     Rows equal in all six columns (NULLs equal) are repeats.
     """
-    cols = [f.name for f in READINGS.fields]
-    stream = file_stream(spark, source, READINGS, max_files_per_trigger).dropDuplicates(cols)
-    query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    if path_kind(spark, f"{out}/_spark_metadata"):
+        raise ValueError(f"{out} was written by Spark's file sink, whose log hides other files; use a new folder and checkpoint")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(READINGS.names)
+        if path_kind(spark, out):
+            first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
+            at = F.col("timestamp")
+            old = batch.sparkSession.read.schema(READINGS).parquet(out).where(at.between(first, last) | at.isNull())
+            rows = (batch.withColumn("_old", F.lit(False)).unionByName(old.withColumn("_old", F.lit(True)))
+                    .groupBy(*READINGS.names).agg(F.max("_old").alias("_old")).where(~F.col("_old")).drop("_old"))
+        rows.write.mode("append").parquet(out)
+
+    stream = file_stream(spark, source, READINGS, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
     return spark.read.schema(READINGS).parquet(out)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -100,6 +101,27 @@ def test_dedupe_keeps_each_distinct_row_once(spark, data_dir, scratch):
     assert out.exceptAll(expected).count() == 0
 
 
+def test_dedupe_needs_no_state_beside_its_output(spark, scratch):
+    """Late repeats with missing values, and a batch that is replayed after half of it was written; all rows are made up."""
+    at = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    rows = [(1, "a", None, 5, at, None), (1, "a", None, 5, None, None), (2, None, "1", None, at, "x"), (3, "b", "2", 900, at, "x")]
+    source, out, ck = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ck"
+
+    def arrive(new: list[tuple]) -> list[str]:
+        spark.createDataFrame(new, READINGS).coalesce(1).write.mode("append").parquet(source)
+        return sorted(repr(tuple(r)) for r in feeds.stream_dedupe(spark, source, out, ck).collect())
+
+    def wanted(*kept: tuple) -> list[str]:
+        return sorted(repr(tuple(r)) for r in spark.createDataFrame(list(kept), READINGS).collect())
+
+    assert arrive(rows[:3] + rows[:1]) == wanted(*rows[:3])
+    assert arrive(rows) == wanted(*rows)
+    assert not os.path.exists(f"{ck}/state")
+    late = [(4, "c", "3", 7, at, "x"), (5, "c", "4", 8, at, "x")]
+    spark.createDataFrame(late[:1], READINGS).write.mode("append").parquet(out)
+    assert arrive(late) == wanted(*rows, *late)
+
+
 def test_run_status_upsert_equals_batch_rule(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
