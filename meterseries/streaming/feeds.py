@@ -16,6 +16,8 @@ rows that arrive days late still replace older versions.  After every
 ``SNAPSHOT_EVERY`` batches, the current table is written as a snapshot, and
 only the snapshot and the batches after it are read from then on.
 
+A changelog that is one whole batch is the current table already.
+
 *Deduplication* compares each micro-batch with the rows written before, so a
 repeat is dropped however late it comes, and no state is kept beside the
 output.  Repeats have equal timestamps, so only rows from the batch's span of
@@ -65,13 +67,18 @@ def run_to_end(query) -> None:
 
 def changelog_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[Column], table: str,
                      checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None,
-                     trigger_once: bool = True) -> None:
-    """Upsert a stream into the changelog at ``table`` by ``keys``; run until the source is drained."""
+                     trigger_once: bool = True) -> bool:
+    """Upsert a stream into the changelog at ``table`` by ``keys``; run until the source is drained.
+
+    True if the changelog is just the first batch, written once, so that its rows are the current ones.
+    """
+    new, written = path_kind(stream.sparkSession, table) is None, []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         best = latest_per_key(rows, list(keys), tuple(order))
         best.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
+        written.append(batch_id)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             current = current_from_changelog(batch.sparkSession, table, keys, order, best.schema, before=batch_id)
             # A replayed batch appends the same rows again, which changes nothing.
@@ -80,15 +87,19 @@ def changelog_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[Col
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     run_to_end(writer.start())
+    return new and written == [0]
 
 
 def current_from_changelog(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[Column],
-                           schema: T.StructType, before: int | None = None) -> DataFrame:
+                           schema: T.StructType, before: int | None = None, one_batch: bool = False) -> DataFrame:
     """The best row per key over every batch of a changelog.
 
     Starts from the newest complete snapshot (that of a batch number below
-    ``before``, if given) and reads only the batches after it.
+    ``before``, if given) and reads only the batches after it.  With
+    ``one_batch`` (see :func:`changelog_stream`), the rows are read as they are.
     """
+    if one_batch:
+        return spark.read.schema(schema).parquet(f"{table}/batch_id=0")
     complete = [int(posixpath.dirname(path).rpartition("=")[2])
                 for path in matching_paths(spark, f"{table}-snapshots/upto=*/_SUCCESS")]
     newest = max((n for n in complete if before is None or n < before), default=None)
@@ -110,8 +121,8 @@ def stream_current_readings(spark: SparkSession, source: str, table: str, checkp
     or bad; callers parse and filter.
     """
     stream = file_stream(spark, source, READINGS, max_files_per_trigger)
-    changelog_stream(stream, ["id"], reading_order(), table, checkpoint)
-    return current_from_changelog(spark, table, ["id"], reading_order(), READINGS)
+    one_batch = changelog_stream(stream, ["id"], reading_order(), table, checkpoint)
+    return current_from_changelog(spark, table, ["id"], reading_order(), READINGS, one_batch=one_batch)
 
 
 def stream_dedupe(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -158,8 +169,8 @@ def stream_run_status(spark: SparkSession, source: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert run reports by run_id; return each run's chosen report (status normalised)."""
     stream = file_stream(spark, source, NODE_RUNS, max_files_per_trigger)
-    changelog_stream(stream, ["run_id"], report_order(), table, checkpoint, prepare=with_status)
-    return current_from_changelog(spark, table, ["run_id"], report_order(), NODE_RUNS)
+    one_batch = changelog_stream(stream, ["run_id"], report_order(), table, checkpoint, prepare=with_status)
+    return current_from_changelog(spark, table, ["run_id"], report_order(), NODE_RUNS, one_batch=one_batch)
 
 
 def _latest_report() -> tuple[Column, ...]:
@@ -170,6 +181,6 @@ def stream_failed_runs(spark: SparkSession, source: str, table: str, checkpoint:
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each failed run's latest FAILED report from the log stream; return them."""
     stream = file_stream(spark, source, NODE_RUNS, max_files_per_trigger)
-    changelog_stream(stream, ["run_id"], _latest_report(), table, checkpoint,
-                     prepare=lambda b: with_status(b).where(F.col("status") == "FAILED"))
-    return current_from_changelog(spark, table, ["run_id"], _latest_report(), NODE_RUNS)
+    one_batch = changelog_stream(stream, ["run_id"], _latest_report(), table, checkpoint,
+                                 prepare=lambda b: with_status(b).where(F.col("status") == "FAILED"))
+    return current_from_changelog(spark, table, ["run_id"], _latest_report(), NODE_RUNS, one_batch=one_batch)

@@ -122,6 +122,17 @@ def test_dedupe_needs_no_state_beside_its_output(spark, scratch):
     assert arrive(late) == wanted(*rows, *late)
 
 
+def test_one_batch_is_the_current_table(spark, scratch):
+    """Its rows are the best per id already, so reading them needs no shuffle; further batches are resolved."""
+    at = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    first = [(1, "a", "1", 5, None, None), (1, "a", "2", 5, at, None), (2, "a", "7", 6, at, None), (2, "a", "7", 6, at, None)]
+    for rows, values, shuffled in ((first, {1: "2", 2: "7"}, False), ([(2, "a", "8", 6, at, None)], {1: "2", 2: "8"}, True)):
+        spark.createDataFrame(rows, READINGS).write.mode("append").parquet(f"{scratch}/source")
+        cur = feeds.stream_current_readings(spark, f"{scratch}/source", f"{scratch}/log", f"{scratch}/ck")
+        assert sorted((r.id, r.value) for r in cur.collect()) == sorted(values.items())
+        assert ("Exchange" in cur._jdf.queryExecution().executedPlan().toString()) == shuffled
+
+
 def test_run_status_upsert_equals_batch_rule(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     staging, source = os.path.join(scratch, "staging"), os.path.join(scratch, "source")
